@@ -60,15 +60,14 @@ def ordered_index(df: DataFrame, order: Sequence[str | Column], name: str = "row
     return index_rows(df.orderBy(*_as_cols(order)), name=name, start=start)
 
 
-def _segments(tagged: DataFrame, keys: Sequence[str], measure: Column | None):
+def _segments(tagged: DataFrame, keys: Sequence[str], measures: Sequence[str]):
     aggs = [F.count(F.lit(1)).alias("__n"), F.min(_LOCAL).alias("__first")]
-    if measure is not None:
-        aggs.append(F.sum(measure).alias("__sum"))
+    aggs += [F.sum(m).alias(f"__sum_{m}") for m in measures]
     seg = tagged.groupBy(_PID, *keys).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     seg = seg.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    if measure is not None:
-        seg = seg.withColumn("__sumoff", F.sum("__sum").over(before))
+    for m in measures:
+        seg = seg.withColumn(f"__off_{m}", F.sum(f"__sum_{m}").over(before))
     return seg
 
 
@@ -79,6 +78,12 @@ def _join_segments(tagged: DataFrame, seg: DataFrame, keys: Sequence[str]) -> Da
     return joined.drop(*[f"__s_{k}" for k in keys], f"__s_{_PID}")
 
 
+def _with_global_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    if keys:
+        return df, list(keys)
+    return df.withColumn("__all", F.lit(0)), ["__all"]
+
+
 def segmented_index(
     df: DataFrame,
     keys: Sequence[str],
@@ -87,29 +92,34 @@ def segmented_index(
     start: int = 1,
 ) -> DataFrame:
     """``row_number()`` per key in ``order``, skew-safe (NULL keys form one group)."""
+    df, keys = _with_global_key(df, keys)
     tagged = _tag_partitions(freeze(df.orderBy(*_as_cols(list(keys)), *_as_cols(order))))
-    seg = _segments(tagged, keys, None)
+    seg = _segments(tagged, keys, [])
     out = _join_segments(tagged, seg, keys)
     value = F.lit(start) + F.col("__s___off") + F.col(_LOCAL) - F.col("__s___first")
-    return out.withColumn(name, value.cast("long")).drop(
-        _PID, _LOCAL, "__s___n", "__s___first", "__s___off"
-    )
+    dropped = [c for c in out.columns if c.startswith("__s_") or c in (_PID, _LOCAL, "__all")]
+    return out.withColumn(name, value.cast("long")).drop(*dropped)
 
 
 def segmented_running_sum(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    value: str,
-    name: str = "running",
+    values: Sequence[str],
+    suffix: str = "_running",
 ) -> DataFrame:
-    """Running ``sum(value)`` per key in ``order`` (inclusive of the current row), skew-safe."""
+    """Running ``sum`` of each of ``values`` per key in ``order`` (current row included), skew-safe.
+
+    With no keys the sums run over the whole frame.  Adds ``<value><suffix>`` columns.
+    """
+    df, keys = _with_global_key(df, keys)
     tagged = _tag_partitions(freeze(df.orderBy(*_as_cols(list(keys)), *_as_cols(order))))
     local = Window.partitionBy(_PID, *keys).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, 0)
-    tagged = tagged.withColumn("__local_sum", F.sum(value).over(local))
-    seg = _segments(tagged, keys, F.col(value))
+    tagged = tagged.withColumns({f"__loc_{v}": F.sum(v).over(local) for v in values})
+    seg = _segments(tagged, keys, values)
     out = _join_segments(tagged, seg, keys)
-    total = F.coalesce(F.col("__s___sumoff"), F.lit(0).cast(out.schema[value].dataType)) + F.col("__local_sum")
-    return out.withColumn(name, total).drop(
-        _PID, _LOCAL, "__local_sum", "__s___n", "__s___first", "__s___off", "__s___sum", "__s___sumoff"
-    )
+    for v in values:
+        zero = F.lit(0).cast(out.schema[v].dataType)
+        out = out.withColumn(v + suffix, F.coalesce(F.col(f"__s___off_{v}"), zero) + F.col(f"__loc_{v}"))
+    dropped = [c for c in out.columns if c.startswith("__s_") or c.startswith("__loc_") or c in (_PID, _LOCAL, "__all")]
+    return out.drop(*dropped)
