@@ -11,9 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-POS_INF = F.lit(float("inf"))
-NEG_INF = F.lit(float("-inf"))
-NAN = F.lit(float("nan"))
+
+
+def _pos_inf() -> Column:
+    return F.lit(float("inf"))
+
+
+def _neg_inf() -> Column:
+    return F.lit(float("-inf"))
+
+
+def _nan() -> Column:
+    return F.lit(float("nan"))
+
 
 # Doubles at or beyond 2**52 in magnitude are already whole numbers.
 _WHOLE = 4503599627370496.0
@@ -31,7 +41,7 @@ def ieee_div(num, den) -> Column:
         F.when(n.isNull() | d.isNull(), F.lit(None).cast("double"))
         .when(
             d == 0.0,
-            F.when(F.isnan(n), NAN).when(n > 0.0, POS_INF).when(n < 0.0, NEG_INF).otherwise(NAN),
+            F.when(F.isnan(n), _nan()).when(n > 0.0, _pos_inf()).when(n < 0.0, _neg_inf()).otherwise(_nan()),
         )
         .otherwise(n / d)
     )
