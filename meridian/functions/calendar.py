@@ -28,10 +28,29 @@ def ts_literal(value: dt.datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'")
 
 
+def _micros_of_day(ts: Column) -> Column:
+    """Microseconds since midnight of a TIMESTAMP_NTZ, read from its fields (no time zone involved)."""
+    secs = F.date_part(F.lit("SECOND"), ts).cast("decimal(10,6)")
+    whole = (F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60) * 1_000_000
+    return whole + (secs * 1_000_000).cast("long")
+
+
+def micros_between(start, end) -> Column:
+    """Exact microseconds from ``start`` to ``end`` for wall-clock timestamps.
+
+    Spark's ``timestampdiff`` would first cast TIMESTAMP_NTZ through the session
+    time zone, where a daylight-saving change shifts the result by an hour.
+    """
+    a = _col(start).cast("timestamp_ntz")
+    b = _col(end).cast("timestamp_ntz")
+    days = F.datediff(b.cast("date"), a.cast("date")).cast("long")
+    return days * _DAY_US + _micros_of_day(b) - _micros_of_day(a)
+
+
 def whole_days(start, end) -> Column:
     """Elapsed 24-hour days from ``start`` to ``end``, floored toward minus infinity."""
-    us = F.timestamp_diff("MICROSECOND", _col(start).cast("timestamp_ntz"), _col(end).cast("timestamp_ntz"))
-    return F.floor(us / F.lit(_DAY_US)).cast("long")
+    us = micros_between(start, end)
+    return F.floor(us / F.lit(float(_DAY_US))).cast("long")
 
 
 def to_timestamp_text(col, fmt: str | None = None) -> Column:

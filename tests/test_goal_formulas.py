@@ -99,3 +99,16 @@ def test_submission_status(spark):
     df = spark.createDataFrame(pairs, "s string, m string")
     got = [r[0] for r in df.select(submission_status("s", "m")).collect()]
     assert got == ["Draft", "On Progress", "Complete", None]
+
+
+def test_whole_days_ignore_the_session_time_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2021, 3, 13, 23, 30, 0, 250000), dt.datetime(2021, 3, 14, 23, 30))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        assert df.select(whole_days("a", "b")).first()[0] == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
