@@ -47,6 +47,9 @@ def gram_moments(
     def partial(batches):
         import pandas as pd
 
+        # Combine every Arrow batch of the task before emitting, so each task
+        # sends one d*d partial per group to the shuffle.
+        acc: dict = {}
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -56,8 +59,10 @@ def gram_moments(
                     x = np.hstack([np.ones((len(part), 1)), x])
                 y = part["y"].to_numpy(dtype=float)
                 vec = np.concatenate([(x.T @ x).ravel(), x.T @ y, [y @ y, float(len(part))]])
-                key = None if g == -(2**62) else int(g)
-                yield pd.DataFrame({"g": [key] * size, "i": np.arange(size), "v": vec})
+                acc[g] = acc[g] + vec if g in acc else vec
+        for g, vec in acc.items():
+            key = None if g == -(2**62) else int(g)
+            yield pd.DataFrame({"g": [key] * size, "i": np.arange(size), "v": vec})
 
     sums = (
         rows.mapInPandas(partial, "g long, i long, v double")

@@ -25,12 +25,12 @@ PROGRESS_COLUMNS = (
 def kpi_progress_rows(roster: DataFrame, goals: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every roster row paired with each of its goals rows, scored, numbered, goal-less names dropped.
 
-    Rows are numbered from 0 before goals without a name are dropped, so the
-    numbers may have gaps; the numbering uses per-partition offsets, not a
-    single-task window.
+    Goal rows are numbered from 0 on their narrow scored projection, before
+    the join and before goals without a name are dropped, so numbers may have
+    gaps; the numbering uses per-partition offsets, not a single-task window.
     """
     moment = parse_as_of(as_of)
-    scored = score_goals(goals, moment).select(
+    scored = score_goals(goals, moment).where(F.col("owner_id").isNotNull()).select(
         F.col("owner_id").alias("__owner"),
         F.col("goal_type").alias("kpi_category"),
         F.col("goal_name").alias("kpi_name"),
@@ -38,9 +38,9 @@ def kpi_progress_rows(roster: DataFrame, goals: DataFrame, as_of=DEFAULT_AS_OF)
         F.col("_progress").alias("percentage"),
         F.col("status_cap11").alias("kpi_status"),
     )
-    paired = roster.join(scored, roster["employee_id"] == scored["__owner"], "inner").drop("__owner")
-    numbered = index_rows(paired, name="no", start=0)
-    kept = numbered.where(F.col("kpi_name").isNotNull())
+    numbered = index_rows(scored, name="no", start=0)
+    paired = roster.join(numbered, roster["employee_id"] == numbered["__owner"], "inner").drop("__owner")
+    kept = paired.where(F.col("kpi_name").isNotNull())
     return kept.withColumns(
         {
             "percentage": finite_or_null("percentage"),
