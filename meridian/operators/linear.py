@@ -32,6 +32,11 @@ class Moments:
         return Moments(xtx, np.concatenate([[sum_y], self.xty]), self.yty, self.n)
 
 
+def without_bias(m: Moments) -> Moments:
+    """The moments of the same rows without the leading constant column."""
+    return Moments(m.xtx[1:, 1:], m.xty[1:], m.yty, m.n)
+
+
 def gram_moments(
     df: DataFrame, features: str, label: str, dim: int, bias: bool = False, group: str | None = None
 ) -> dict:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +32,17 @@ def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The frame is persisted first so that the checkpoint write reuses the rows
+    computed by the materialising action instead of computing them twice; the
+    cached copy is released once the checkpoint files exist.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    frozen = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return frozen
 
 
 def _tag_partitions(frozen: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from meridian.operators.linear import (
     restore_score,
     solve_min_norm,
     solve_ridge,
+    without_bias,
 )
 from meridian.sources.sinks import export_delimited, export_text_lines
 from meridian.sources.tables import read_table
@@ -129,10 +130,18 @@ def grade_bayes_fit(students: DataFrame, alpha: float = 1.0, bias: bool = True)
 VARIANTS = (("linear", "ols", False, 0.0), ("ridge", "ridge", False, 0.5), ("ridge_bias", "ridge", True, 0.5), ("bayes_bias", "ridge", True, 1.0))
 
 
-def _variant_weights(d: GradeDesign) -> dict[str, tuple[np.ndarray, bool]]:
-    train = d.frame.where(F.col("split") == "train")
-    plain = gram_moments(train, "features", "target", d.dim, bias=False)
-    with_bias = gram_moments(train, "features", "target", d.dim, bias=True)
+def _split_moments(d: GradeDesign) -> dict:
+    """Moments (with a bias column) of the train and test rows from one grouped pass."""
+    rows = d.frame.where(F.col("split").isin("train", "test")).withColumn(
+        "__g", F.when(F.col("split") == "train", F.lit(0)).otherwise(F.lit(1))
+    )
+    return gram_moments(rows, "features", "target", d.dim, bias=True, group="__g")
+
+
+def _variant_weights(d: GradeDesign, moments: dict | None = None) -> dict[str, tuple[np.ndarray, bool]]:
+    moments = moments if moments is not None else _split_moments(d)
+    with_bias = {None: moments[0]}
+    plain = {None: without_bias(moments[0])}
     out = {}
     for name, kind, bias, pen in VARIANTS:
         out[name] = (_fit(d, kind, bias, pen, with_bias if bias else plain), bias)
@@ -142,10 +151,9 @@ def _variant_weights(d: GradeDesign) -> dict[str, tuple[np.ndarray, bool]]:
 def grade_model_comparison(students: DataFrame) -> DataFrame:
     """Test RMSE (standardised units) of each variant, from one moment pass over the test rows."""
     d = design(students)
-    weights = _variant_weights(d)
-    test = d.frame.where(F.col("split") == "test")
-    tm = gram_moments(test, "features", "target", d.dim, bias=True)
-    m = tm.get(None)
+    moments = _split_moments(d)
+    weights = _variant_weights(d, moments)
+    m = moments.get(1)
     rows = []
     for name, (w, bias) in weights.items():
         if m is None or m.n == 0:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators.features import Standardizer, assemble, collect_levels, holdout_split, one_hot_columns
-from meridian.operators.linear import gram_moments, linear_score, residual_sse, solve_min_norm, solve_ridge
+from meridian.operators.linear import gram_moments, linear_score, residual_sse, solve_min_norm, solve_ridge, without_bias
 from meridian.operators.metrics import (
     classification_report,
     column_stats,
@@ -123,10 +123,11 @@ VARIANTS = (("linear", False, None), ("ridge", False, 0.5), ("ridge_bias", True,
 def income_model_comparison(census: DataFrame) -> DataFrame:
     """Test RMSE of four linear variants on the standardised label, from moment passes only."""
     frame, dim, _, _ = income_design(census)
-    train = frame.where(F.col("split") == "train")
-    plain = gram_moments(train, "features", "zlabel", dim)[None]
-    biased = gram_moments(train, "features", "zlabel", dim, bias=True)[None]
-    test = gram_moments(frame.where(F.col("split") == "test"), "features", "zlabel", dim, bias=True).get(None)
+    coded = frame.withColumn("__g", F.when(F.col("split") == "train", F.lit(0)).otherwise(F.lit(1)))
+    moments = gram_moments(coded, "features", "zlabel", dim, bias=True, group="__g")
+    biased = moments[0]
+    plain = without_bias(biased)
+    test = moments.get(1)
     out = []
     for name, bias, pen in VARIANTS:
         m = biased if bias else plain

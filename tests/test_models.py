@@ -190,3 +190,18 @@ def test_income_threshold_classifier_against_numpy(spark, small_dir):
     assert len(got) == len(want)
     assert np.allclose(got.loc[want.index, "score"].to_numpy(), want.to_numpy(), atol=1e-8)
     assert ((got.score > 0.75).astype(int) == got.predicted).all()
+    # four linear variants on the standardised label, test RMSE in standardised units
+    ytr = lab.label.iloc[:cut].to_numpy()
+    m_, s_ = ytr.mean(), ytr.std(ddof=1)
+    ztr, zte = (ytr - m_) / s_, (lab.label.iloc[cut:].to_numpy() - m_) / s_
+    btr = np.hstack([np.ones((len(xtr), 1)), xtr])
+    bte = np.hstack([np.ones((len(xte), 1)), xte])
+    fits = {
+        "linear": (xte, np.linalg.pinv(xtr) @ ztr),
+        "ridge": (xte, np.linalg.solve(xtr.T @ xtr + 0.5 * np.eye(xtr.shape[1]), xtr.T @ ztr)),
+        "ridge_bias": (bte, np.linalg.solve(btr.T @ btr + 0.5 * np.eye(btr.shape[1]), btr.T @ ztr)),
+        "bayes_bias": (bte, np.linalg.solve(btr.T @ btr + np.eye(btr.shape[1]), btr.T @ ztr)),
+    }
+    cmp_ = income.run_income_model_comparison(spark, small_dir).toPandas().set_index("model")
+    for name, (x, w) in fits.items():
+        assert cmp_.loc[name, "rmse"] == pytest.approx(np.sqrt(np.mean((x @ w - zte) ** 2)), rel=1e-6), name
