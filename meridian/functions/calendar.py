@@ -103,3 +103,33 @@ def month_name_of(value: dt.date | dt.datetime) -> str:
 
 def date_literal(value: dt.date) -> Column:
     return F.lit(value).cast("date")
+
+
+def period_bounds(as_of: dt.datetime, kind: str, start: dt.datetime | None = None) -> tuple[dt.datetime, dt.datetime]:
+    """Half-open ``[lo, hi)`` timestamp range of a reporting period.
+
+    ``month_to_date``: first of the month to the end of ``as_of``'s day;
+    ``reporting_month``: like month to date, but all of the previous month when
+    run on day 1; ``calendar_year``: the year of ``as_of``; ``fixed``: ``start``
+    to the end of ``as_of``'s day.
+    """
+    end_of_day = dt.datetime.combine(as_of.date() + dt.timedelta(days=1), dt.time())
+    if kind == "month_to_date":
+        return dt.datetime(as_of.year, as_of.month, 1), end_of_day
+    if kind == "reporting_month":
+        lo, hi = reporting_month(as_of)
+        return dt.datetime.combine(lo, dt.time()), dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
+    if kind == "calendar_year":
+        return dt.datetime(as_of.year, 1, 1), dt.datetime(as_of.year + 1, 1, 1)
+    if kind == "fixed":
+        if start is None:
+            raise ValueError("a fixed period needs a start")
+        return start, end_of_day
+    raise ValueError(f"unknown period kind: {kind}")
+
+
+def in_period(col, as_of: dt.datetime, kind: str, start: dt.datetime | None = None) -> Column:
+    """Filter expression for a period; a plain range on the raw column, so it pushes into the scan."""
+    lo, hi = period_bounds(as_of, kind, start)
+    c = _col(col)
+    return (c >= ts_literal(lo)) & (c < ts_literal(hi))

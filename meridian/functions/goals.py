@@ -92,11 +92,16 @@ def goal_status(ratio) -> Column:
     )
 
 
-def update_flag(ts, as_of_month_name: str) -> Column:
-    """``Updated`` when the month name of ``ts`` equals the run month's name (year ignored), else ``Active``."""
-    return F.when(F.date_format(_col(ts), "MMMM") == F.lit(as_of_month_name), F.lit("Updated")).otherwise(
-        F.lit("Active")
-    )
+def update_flag(ts, as_of_month_name: str, match_year: int | None = None) -> Column:
+    """``Updated`` when the month name of ``ts`` equals the run month's name, else ``Active``.
+
+    Months are compared by name, so by default the year is ignored; pass
+    ``match_year`` to also require the update to fall in that year.
+    """
+    same = F.date_format(_col(ts), "MMMM") == F.lit(as_of_month_name)
+    if match_year is not None:
+        same = same & (F.year(_col(ts)) == match_year)
+    return F.when(same, F.lit("Updated")).otherwise(F.lit("Active"))
 
 
 def submission_status(self_state, manager_state) -> Column:

@@ -146,3 +146,25 @@ def row_slice(df: DataFrame, order: Sequence[str], start: int, stop: int) -> Dat
     return top.withColumn("position", (F.row_number().over(w) - 1).cast("long")).where(
         F.col("position") >= start
     )
+
+
+def align_columns(left: DataFrame, right: DataFrame, row_id: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Attach ``right``'s columns to ``left`` by an explicit row identity (never by position)."""
+    cols = [c for c in (columns or right.columns) if c != row_id]
+    return left.join(right.select(row_id, *cols), row_id, "left")
+
+
+def value_counts(df: DataFrame, col: str, name: str = "rows") -> DataFrame:
+    """Rows per non-null value of ``col``."""
+    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
+
+
+def rating_pivot(df: DataFrame, keys: Sequence[str], order: str, value: str, orders: Sequence[int]) -> DataFrame:
+    """Mean ``value`` per ``keys`` with one column per listed ``order`` value (named ``q<order>``)."""
+    wide = df.where(F.col(order).isin(*orders)).groupBy(*keys).pivot(order, list(orders)).agg(F.avg(value))
+    return wide.select(*keys, *[F.col(str(o)).cast("double").alias(f"q{o}") for o in orders])
+
+
+def prefixed_url(prefix: str, id_col: str) -> Column:
+    """``prefix`` followed by the id in decimal."""
+    return F.concat(F.lit(prefix), F.col(id_col).cast("string"))

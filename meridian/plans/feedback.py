@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.operators.relational import split_by_null
+from meridian.operators.relational import rating_pivot, split_by_null
 from meridian.sources.tables import read_table
 
 # Rated questions summarised in the sheet.
@@ -19,14 +19,8 @@ def feedback_rating_summary(ratings: DataFrame, questions=RATED_QUESTIONS) -> Da
     so Spark needs no extra pass to discover them, and one join attaches them.
     """
     _, rated = split_by_null(ratings, "rating")
-    means = (
-        rated.where(F.col("question_order").isin(*questions))
-        .groupBy("reviewee_id")
-        .pivot("question_order", list(questions))
-        .agg(F.avg("rating"))
-    )
-    means = means.select(
-        F.col("reviewee_id").alias("__rid"), *[F.col(str(q)).cast("double").alias(f"q{q}") for q in questions]
+    means = rating_pivot(rated, ["reviewee_id"], "question_order", "rating", questions).withColumnRenamed(
+        "reviewee_id", "__rid"
     )
     keys = rated.select("reviewee_id", "reviewee_name", "reviewee_email", "reviewer").distinct()
     return keys.join(means, keys["reviewee_id"] == means["__rid"], "left").drop("__rid")

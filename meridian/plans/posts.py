@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meridian.functions.calendar import date_literal, month_name, month_name_of, parse_as_of, reporting_month, week_of_month
 from meridian.operators.numbering import ordered_index
 from meridian.plans import DEFAULT_AS_OF
+from meridian.sources.sinks import period_overwrite, summary_update
 from meridian.sources.tables import read_table
 
 DEFAULT_AUTHOR = "admin.korporat@corp.example"
@@ -73,6 +74,26 @@ def post_label_summary(
     return stacked.select("r.content_label", F.lit(column).alias("column"), F.col("r.posts").cast("long").alias("posts"))
 
 
+def publish_monthly_post_report(report: DataFrame, table_path: str, as_of=DEFAULT_AS_OF) -> str:
+    """Replace only the reporting month's slice of the post report table at ``table_path``."""
+    lo, _ = reporting_month(parse_as_of(as_of))
+    return period_overwrite(report.withColumn("report_month", F.lit(lo.strftime("%Y-%m"))), table_path, ["report_month"])
+
+
+def publish_post_label_summary(
+    spark: SparkSession, counts: DataFrame, summary_path: str | None, out_path: str
+) -> DataFrame:
+    """Upsert this month's counts into the running summary, writing the new version to ``out_path``.
+
+    The summary has one row per content label and one column per month
+    (``Actual No Post in <Month>``); other months are kept, a new month's
+    column is added, and the stored summary being read is never overwritten.
+    """
+    column = counts.select("column").first()[0]
+    current = spark.read.parquet(summary_path) if summary_path else None
+    return summary_update(spark, current, counts, "content_label", column, "posts", out_path)
+
+
 def run_monthly_post_report(
     spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, author: str = DEFAULT_AUTHOR, prefix: str = DEFAULT_URL_PREFIX
 ) -> DataFrame:

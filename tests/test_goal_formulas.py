@@ -112,3 +112,31 @@ def test_whole_days_ignore_the_session_time_zone(spark):
         assert df.select(whole_days("a", "b")).first()[0] == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_period_bounds():
+    from meridian.functions.calendar import period_bounds
+
+    run = dt.datetime(2021, 9, 1, 22)
+    assert period_bounds(run, "month_to_date") == (dt.datetime(2021, 9, 1), dt.datetime(2021, 9, 2))
+    assert period_bounds(run, "reporting_month") == (dt.datetime(2021, 8, 1), dt.datetime(2021, 9, 1))
+    assert period_bounds(run, "calendar_year") == (dt.datetime(2021, 1, 1), dt.datetime(2022, 1, 1))
+    assert period_bounds(run, "fixed", dt.datetime(2021, 3, 5)) == (dt.datetime(2021, 3, 5), dt.datetime(2021, 9, 2))
+
+
+def test_update_flag_by_month_name_or_year(spark):
+    from meridian.functions.goals import update_flag
+
+    df = spark.createDataFrame([(dt.datetime(2021, 6, 3),), (dt.datetime(2020, 6, 3),), (None,)], "ts timestamp_ntz")
+    assert [r[0] for r in df.select(update_flag("ts", "June")).collect()] == ["Updated", "Updated", "Active"]
+    assert [r[0] for r in df.select(update_flag("ts", "June", match_year=2021)).collect()] == ["Updated", "Active", "Active"]
+
+
+def test_value_counts_and_alignment(spark):
+    from meridian.operators.relational import align_columns, value_counts
+
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, None)], "id long, v string")
+    assert {r["v"]: r["rows"] for r in value_counts(df, "v").collect()} == {"a": 2}
+    other = spark.createDataFrame([(3, 30.0), (1, 10.0)], "id long, x double")
+    got = {r["id"]: r["x"] for r in align_columns(df, other, "id").collect()}
+    assert got == {1: 10.0, 2: None, 3: 30.0}

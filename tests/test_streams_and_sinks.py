@@ -156,3 +156,25 @@ def test_headerless_census_file_with_banner(spark, tmp_out, small_dir):
     back = csv_headerless(spark, path, schema, skip_first_line=True)
     assert back.count() == census.count()
     assert back.where(F.col("income").startswith(" ")).count() == census.count()
+
+
+def test_post_report_slice_replaced_and_summary_upserted(spark, small_dir, tmp_out):
+    from meridian.plans.posts import (author_month_posts, monthly_post_report, publish_monthly_post_report,
+                                      publish_post_label_summary)
+
+    posts = read_table(spark, small_dir, "posts")
+    table = os.path.join(tmp_out, "post_report")
+    may = monthly_post_report(posts, "2022-05-20 00:00:00")
+    june = monthly_post_report(posts, "2022-06-15 00:00:00")
+    publish_monthly_post_report(may, table, "2022-05-20 00:00:00")
+    publish_monthly_post_report(june, table, "2022-06-15 00:00:00")
+    publish_monthly_post_report(june.limit(1), table, "2022-06-15 00:00:00")
+    stored = spark.read.parquet(table)
+    assert stored.where("report_month = '2022-05'").count() == may.count()
+    assert stored.where("report_month = '2022-06'").count() == min(1, june.count())
+    c1 = post_label_summary(author_month_posts(posts, "2022-05-20 00:00:00"), "2022-05-20 00:00:00")
+    s1 = publish_post_label_summary(spark, c1, None, os.path.join(tmp_out, "sum1"))
+    c2 = post_label_summary(author_month_posts(posts, "2022-06-15 00:00:00"), "2022-06-15 00:00:00")
+    s2 = publish_post_label_summary(spark, c2, os.path.join(tmp_out, "sum1"), os.path.join(tmp_out, "sum2"))
+    assert set(s2.columns) == {"content_label", "Actual No Post in May", "Actual No Post in June"}
+    assert s1.count() == 3 and s2.count() == 3
