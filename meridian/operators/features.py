@@ -62,13 +62,16 @@ def collect_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     pairs = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])).alias("p")
     ).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
-    counts = {r["c"]: r["n"] for r in pairs.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = {c: n for c, n in counts.items() if n > MAX_LEVELS_PER_COLUMN}
-    if too_many:
-        raise ValueError(f"too many levels to one-hot encode: {too_many}")
+    # One bounded collect: at most the limit per column plus one, so an
+    # unexpectedly wide column is detected without pulling it to the driver.
+    cap = MAX_LEVELS_PER_COLUMN * len(cols) + 1
+    rows = pairs.limit(cap).collect()
     levels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in pairs.collect():
+    for r in rows:
         levels[r["c"]].append(r["v"])
+    too_many = {c: len(v) for c, v in levels.items() if len(v) > MAX_LEVELS_PER_COLUMN}
+    if too_many or len(rows) == cap:
+        raise ValueError(f"too many levels to one-hot encode: {too_many or 'over the total limit'}")
     return {c: sorted(v) for c, v in levels.items()}
 
 
