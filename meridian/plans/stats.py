@@ -91,9 +91,10 @@ WITH ok AS (
   FROM e
 )
 SELECT payload_id, period_year, fetched_at, idx,
-  CASE WHEN regexp_full_match(u, '-?(0|[1-9][0-9]*)(\.0+)?') THEN CAST(CAST(u AS DOUBLE) AS BIGINT) END AS user_id,
-  CASE WHEN regexp_full_match(w, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(w AS DOUBLE) END AS weight,
-  CASE WHEN regexp_full_match(p, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(p AS DOUBLE) END AS percentage
+  CASE WHEN regexp_full_match(trim(u), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        AND CAST(trim(u) AS DOUBLE) = floor(CAST(trim(u) AS DOUBLE)) THEN CAST(CAST(trim(u) AS DOUBLE) AS BIGINT) END AS user_id,
+  CASE WHEN regexp_full_match(trim(w), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(w) AS DOUBLE) END AS weight,
+  CASE WHEN regexp_full_match(trim(p), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(p) AS DOUBLE) END AS percentage
 FROM t
 """
 

@@ -27,17 +27,22 @@ ENVELOPE = T.StructType(
 ROW_ARRAY = T.ArrayType(T.StringType())
 ROW_OBJECT = T.MapType(T.StringType(), T.StringType())
 
-# A JSON number (optionally quoted by the sender): sign, digits, fraction, exponent.
-_DECIMAL = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_INTEGRAL = r"^-?(0|[1-9][0-9]*)(\.0+)?$"
+# A decimal number as text (a JSON number, or a string holding one): optional sign,
+# digits with an optional fraction, optional exponent; surrounding blanks allowed.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def numeric_text_to_double(text: Column) -> Column:
-    return F.when(text.rlike(_DECIMAL), text.cast("double"))
+    """Decimal text to double; NaN / Infinity words, booleans and other text give NULL."""
+    t = F.trim(text)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
 
 
 def numeric_text_to_long(text: Column) -> Column:
-    return F.when(text.rlike(_INTEGRAL), F.regexp_extract(text, r"^(-?[0-9]+)", 1).try_cast("long"))
+    """Decimal text with an integral value (``12``, ``12.0``, ``1.2e1``) to long, else NULL."""
+    t = F.trim(text)
+    d = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,9)"))
+    return F.when(d == F.floor(d), d.try_cast("long"))
 
 
 def unwrap_rows(

@@ -178,3 +178,27 @@ def test_post_report_slice_replaced_and_summary_upserted(spark, small_dir, tmp_o
     s2 = publish_post_label_summary(spark, c2, os.path.join(tmp_out, "sum1"), os.path.join(tmp_out, "sum2"))
     assert set(s2.columns) == {"content_label", "Actual No Post in May", "Actual No Post in June"}
     assert s1.count() == 3 and s2.count() == 3
+
+
+def test_payload_numbers_and_quarantine(spark):
+    # payloads below are made up for the test, including the malformed ones
+    rows = [
+        (1, 2021, 3, '{"query_result": {"data": {"rows": [{"User ID": 7, "Total Parent Weight": "12.5", '
+                     '"Total Parent Percentage": null}, {"User ID": "8.0", "Total Parent Weight": " 3 ", '
+                     '"Total Parent Percentage": "NaN"}, {"User ID": "x", "Total Parent Weight": true, '
+                     '"Total Parent Percentage": 1e2}, {"User ID": 9.5}]}}}'),
+        (2, 2021, 4, '{"job": {"status": 4, "error": "query timed out"}}'),
+        (3, 2021, 3, None),
+        (4, 2021, 3, '{"query_result": {"data": {"rows": {"User ID": 1}}}}'),
+        (5, 2021, 3, 'not json'),
+    ]
+    df = spark.createDataFrame(
+        [(pid, 1, y, None, st, p) for pid, y, st, p in rows],
+        "payload_id long, query_id long, period_year int, fetched_at timestamp_ntz, job_status int, payload string",
+    )
+    good, bad = stat_payload_rows_with_quarantine(df)
+    got = [(r["user_id"], r["weight"], r["percentage"]) for r in good.orderBy("element_index").collect()]
+    assert got == [(7, 12.5, None), (8, 3.0, None), (None, None, 100.0), (None, None, None)]
+    assert {r["payload_id"]: r["reason"] for r in bad.collect()} == {
+        2: "failed fetch", 3: "missing payload", 4: "rows is not an array", 5: "no rows array",
+    }
