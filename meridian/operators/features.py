@@ -115,3 +115,17 @@ class Standardizer:
 def assemble(df: DataFrame, raw: Sequence[tuple[str, Column]]) -> DataFrame:
     """Add raw feature columns (numeric casts and one-hot indicators) by name."""
     return df.withColumns({name: expr for name, expr in raw})
+
+
+def stratified_folds(df: DataFrame, label: str, id_col: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Add ``fold``: within each class, rows in md5 order are dealt to folds 0..k-1 in turn.
+
+    Every fold gets each class in proportion (sizes differ by at most one per
+    class).  Per-class numbering is skew-safe, so a dominant class is spread
+    over many tasks.
+    """
+    from meridian.operators.numbering import segmented_index
+
+    keyed = df.withColumn("__h", seeded_hash(seed, id_col))
+    ranked = segmented_index(keyed, [label], ["__h", id_col], name="__r", start=0)
+    return ranked.withColumn("fold", F.pmod(F.col("__r"), F.lit(k)).cast("int")).drop("__h", "__r")

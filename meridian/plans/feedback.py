@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meridian.operators.relational import rating_pivot, split_by_null
 from meridian.sources.tables import read_table

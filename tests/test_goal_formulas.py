@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from meridian.functions.calendar import reporting_month, week_of_month, whole_days
 from meridian.functions.goals import submission_status

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
 import os
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from meridian.plans import approx, classifiers, daily, goals, grades, images, ledger, progress
 from meridian.sources.tables import read_table

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from meridian.plans import activity, classifiers, convnet_scoring, goals, images, progress, roster
 from meridian.sources.tables import read_table

@@ -205,3 +205,14 @@ def test_income_threshold_classifier_against_numpy(spark, small_dir):
     cmp_ = income.run_income_model_comparison(spark, small_dir).toPandas().set_index("model")
     for name, (x, w) in fits.items():
         assert cmp_.loc[name, "rmse"] == pytest.approx(np.sqrt(np.mean((x @ w - zte) ** 2)), rel=1e-6), name
+
+
+def test_stratified_folds_balance_each_class(spark):
+    from meridian.operators.features import stratified_folds
+
+    rows = [(i, 1 if i % 4 == 0 else 0) for i in range(103)]
+    df = spark.createDataFrame(rows, "id long, label int")
+    got = stratified_folds(df, "label", "id", k=5).toPandas()
+    counts = got.groupby(["label", "fold"]).size().unstack()
+    assert (counts.max(axis=1) - counts.min(axis=1) <= 1).all()
+    assert len(got) == 103
