@@ -61,7 +61,10 @@ def daily_org_report_run(
     spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, cycle_id: int = DEFAULT_COACHING_CYCLE,
     out_dir: str | None = None,
 ) -> DataFrame:
-    return write_reports(spark, org_report_tables(spark, base_dir, as_of, cycle_id), out_dir or job_dir(spark, "org-reports"))
+    tables = org_report_tables(spark, base_dir, as_of, cycle_id)
+    written = write_reports(spark, tables, out_dir or job_dir(spark, "org-reports"))
+    tables["org_roster"].unpersist()
+    return written
 
 
 def goal_review_report_tables(

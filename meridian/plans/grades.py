@@ -295,7 +295,7 @@ def run_ridge_alpha_cv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_grade_prediction_export(spark: SparkSession, base_dir: str, export_path: str | None = None) -> DataFrame:
     """Score unlabeled students and export ``student_id<TAB>predicted_g3`` lines (fails if the path exists)."""
-    preds = grade_predictions(read_table(spark, base_dir, "student_records")).persist()
+    preds = grade_predictions(read_table(spark, base_dir, "student_records"))
     export_text_lines(preds, ["student_id", "predicted_g3"], export_path or job_dir(spark, "grade-predictions"))
     return preds
 
@@ -304,7 +304,7 @@ def run_grade_test_predictions_export(
     spark: SparkSession, base_dir: str, sep: str = ",", export_path: str | None = None
 ) -> DataFrame:
     """Export test truth beside each variant's prediction as delimited text with a header."""
-    preds = grade_test_predictions(read_table(spark, base_dir, "student_records")).persist()
+    preds = grade_test_predictions(read_table(spark, base_dir, "student_records"))
     export_delimited(preds, export_path or job_dir(spark, "grade-test-predictions"), sep=sep)
     return preds
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.context import job_dir
-from meridian.operators.numbering import segmented_index, segmented_running_sum
+from meridian.operators.numbering import freeze, segmented_index, segmented_running_sum
 from meridian.sources.sinks import report_overwrite
 from meridian.sources.tables import read_table
 
@@ -50,10 +50,11 @@ def authorize_calls_with_quarantine(companies: DataFrame, calls: DataFrame) -> t
         .when(action.isin("transfer", "redeem"), is_founder)
         .otherwise(F.lit(False))
     )
-    checked = joined.withColumn("authorized", allowed)
     reason = F.when(~known, F.lit("unknown company")).when(~action.isin(*ACTIONS), F.lit("unknown action"))
-    quarantine = checked.where(reason.isNotNull()).select(*calls.columns, reason.alias("reason"))
-    return checked.drop("__company"), quarantine
+    checked = joined.withColumns({"authorized": allowed, "reason": reason})
+    quarantine = checked.where(F.col("reason").isNotNull()).select(*calls.columns, "reason")
+    keep = [*calls.columns, "system_address", "origin_token_count", "authorized"]
+    return checked.select(*keep), quarantine
 
 
 def authorize_calls(companies: DataFrame, calls: DataFrame) -> DataFrame:
@@ -171,7 +172,9 @@ class LedgerState:
     def __init__(self, companies: DataFrame, calls: DataFrame):
         self.companies = companies
         checked, self.quarantine = authorize_calls_with_quarantine(companies, calls)
-        self.checked = checked.persist()
+        # Materialised once in the checkpoint folder: every derived table reads it,
+        # and a lost executor re-reads it instead of re-running the join.
+        self.checked = freeze(checked)
         self.register = proposal_register(self.checked)
         self.tally = proposal_tally(self.checked, self.register, companies)
         self.mints = approved_issuance(self.checked, self.tally)
@@ -229,7 +232,6 @@ def rebuild_ledger_state(spark: SparkSession, companies: DataFrame, calls: DataF
     for name, df in state.tables().items():
         path = report_overwrite(df, f"{out_dir.rstrip('/')}/{name}")
         written.append((name, spark.read.parquet(path).count(), path))
-    state.checked.unpersist()
     return spark.createDataFrame(written, "table string, rows long, path string")
 
 

@@ -43,7 +43,6 @@ def ledger_balance_stream(stream: DataFrame, companies: DataFrame, state_dir: st
         history = freeze(history.dropDuplicates(["call_id"]))
         state = LedgerState(companies, history)
         balances.append(token_balances(state.legs), batch_id)
-        state.checked.unpersist()
 
     query = (
         stream.dropDuplicates(["call_id"])
