@@ -52,9 +52,14 @@ def _tag_partitions(frozen: DataFrame) -> DataFrame:
     )
 
 
-def index_rows(df: DataFrame, name: str = "row_index", start: int = 0) -> DataFrame:
-    """Number rows ``start, start+1, ...`` without gaps, in the frame's current order."""
-    tagged = _tag_partitions(freeze(df))
+def index_rows(df: DataFrame, name: str = "row_index", start: int = 0, scan_layout: bool = False) -> DataFrame:
+    """Number rows ``start, start+1, ...`` without gaps, in the frame's current order.
+
+    ``scan_layout=True`` declares that ``df`` is a shuffle-free derivation
+    (filters, projections) of a file scan: its partitions and row order are
+    then reproduced exactly on recomputation, so the checkpoint is skipped.
+    """
+    tagged = _tag_partitions(df if scan_layout else freeze(df))
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))

@@ -22,7 +22,7 @@ PROGRESS_COLUMNS = (
 )
 
 
-def kpi_progress_rows(roster: DataFrame, goals: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def kpi_progress_rows(roster: DataFrame, goals: DataFrame, as_of=DEFAULT_AS_OF, numbered: bool = True) -> DataFrame:
     """Every roster row paired with each of its goals rows, scored, numbered, goal-less names dropped.
 
     Goal rows are numbered from 0 on their narrow scored projection, before
@@ -38,8 +38,9 @@ def kpi_progress_rows(roster: DataFrame, goals: DataFrame, as_of=DEFAULT_AS_OF)
         F.col("_progress").alias("percentage"),
         F.col("status_cap11").alias("kpi_status"),
     )
-    numbered = index_rows(scored, name="no", start=0)
-    paired = roster.join(numbered, roster["employee_id"] == numbered["__owner"], "inner").drop("__owner")
+    if numbered:
+        scored = index_rows(scored, name="no", start=0, scan_layout=True)
+    paired = roster.join(scored, roster["employee_id"] == scored["__owner"], "inner").drop("__owner")
     kept = paired.where(F.col("kpi_name").isNotNull())
     return kept.withColumns(
         {
@@ -93,9 +94,14 @@ def mtd_update_flags(roster: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF)
     )
 
 
-def load_progress_rows(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def load_progress_rows(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, numbered: bool = True) -> DataFrame:
     roster = load_org_roster(spark, base_dir, as_of)
-    return kpi_progress_rows(roster, read_table(spark, base_dir, "goals"), as_of)
+    return kpi_progress_rows(roster, read_table(spark, base_dir, "goals"), as_of, numbered)
+
+
+def _unnumbered_monthly(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
+    outside, _ = board_split(load_progress_rows(spark, base_dir, as_of, numbered=False))
+    return outside
 
 
 def run_monthly_kpi_progress(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -107,17 +113,18 @@ def run_board_predefined_kpi_progress(spark: SparkSession, base_dir: str, as_of=
 
 
 def run_kpi_updaters_this_month(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return kpi_updaters_this_month(run_monthly_kpi_progress(spark, base_dir, as_of), as_of)
+    return kpi_updaters_this_month(_unnumbered_monthly(spark, base_dir, as_of), as_of)
 
 
 def run_kpi_update_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return kpi_update_history(run_monthly_kpi_progress(spark, base_dir, as_of))
+    return kpi_update_history(_unnumbered_monthly(spark, base_dir, as_of))
 
 
 def run_mtd_update_flags(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     roster = load_org_roster(spark, base_dir, as_of)
-    history = kpi_update_history(monthly_kpi_progress(kpi_progress_rows(roster, read_table(spark, base_dir, "goals"), as_of)))
-    return mtd_update_flags(roster, history, as_of)
+    rows = kpi_progress_rows(roster, read_table(spark, base_dir, "goals"), as_of, numbered=False)
+    outside, _ = board_split(rows)
+    return mtd_update_flags(roster, kpi_update_history(outside), as_of)
 
 
 # DuckDB statement of the KPI rows at the default moment, without the open row number.

@@ -170,3 +170,13 @@ def test_management_chain_with_cycle_and_dangling_superior(spark):
     assert got[3] == (2, 1, 0)
     assert got[5] == (0, 5, 0)
     assert got[6][:2] == (None, None) and got[8][:2] == (None, None)
+
+
+def test_scan_layout_numbering_is_stable(spark, small_dir):
+    from meridian.sources.tables import read_table
+
+    goals = read_table(spark, small_dir, "goals").where("owner_id IS NOT NULL").select("goal_id", "owner_id", "goal_name")
+    a = index_rows(goals, "n", 0, scan_layout=True).toPandas()
+    b = index_rows(goals, "n", 0, scan_layout=True).toPandas()
+    assert sorted(a.n) == list(range(len(a)))
+    assert a.sort_values("n").reset_index(drop=True).equals(b.sort_values("n").reset_index(drop=True))
