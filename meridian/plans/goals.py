@@ -199,3 +199,31 @@ WITH g AS (
 SELECT owner_id, count(goal_id) AS goals, sum(w) AS weight, sum(r) AS running, sum(c) AS completed
 FROM g GROUP BY 1
 """
+
+
+def directorate_progress_trend(goals: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per (directorate, month of last update): distinct goals updated and their mean finite progress.
+
+    Progress is averaged per goal first (a goal's follower rows repeat it),
+    then over goals, so fan-out does not weight a goal more.
+    """
+    scored = score_goals(goals, as_of).where(F.col("last_updated_at").isNotNull())
+    per_goal = scored.groupBy(
+        "directorate", F.trunc(F.col("last_updated_at").cast("date"), "month").alias("month"), "goal_id"
+    ).agg(F.avg(finite_or_null("_progress")).alias("p"))
+    return per_goal.groupBy("directorate", "month").agg(
+        F.count("goal_id").alias("goals"), F.avg("p").alias("mean_progress")
+    )
+
+
+def run_directorate_progress_trend(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return directorate_progress_trend(read_table(spark, base_dir, "goals"), as_of)
+
+
+DIRECTORATE_PROGRESS_TREND_SQL = GOAL_SCORING_SQL + """
+, pg AS (
+  SELECT directorate, CAST(date_trunc('month', last_updated_at) AS DATE) AS month, goal_id,
+         avg(CASE WHEN isfinite(p) THEN p END) AS p
+  FROM s WHERE last_updated_at IS NOT NULL GROUP BY 1, 2, 3)
+SELECT directorate, month, count(goal_id) AS goals, avg(p) AS mean_progress FROM pg GROUP BY 1, 2
+"""

@@ -91,3 +91,26 @@ SELECT reviewee_directorate, count(DISTINCT employee_id) AS employees,
        count(DISTINCT CASE WHEN manager_progress = 'Done' THEN employee_id END) AS manager_done
 FROM r GROUP BY 1
 """
+
+
+def reviewer_backlog(assignments: DataFrame, cycle_id: int = DEFAULT_REVIEW_CYCLE) -> DataFrame:
+    """Manager reviews per reviewer in a cycle: assigned, done and still open (any other state)."""
+    mgr = assignments.where((F.col("cycle_id") == cycle_id) & (F.col("type") == "manager_review"))
+    return mgr.groupBy("reviewer_id", "reviewer_name").agg(
+        F.count(F.lit(1)).alias("assigned"),
+        F.count(F.when(F.col("state") == "done", True)).alias("done"),
+        F.count(F.when(~F.col("state").eqNullSafe("done"), True)).alias("open"),
+    )
+
+
+def run_reviewer_backlog(spark: SparkSession, base_dir: str, cycle_id: int = DEFAULT_REVIEW_CYCLE) -> DataFrame:
+    return reviewer_backlog(read_table(spark, base_dir, "review_assignments"), cycle_id)
+
+
+REVIEWER_BACKLOG_SQL = """
+SELECT reviewer_id, reviewer_name, count(*) AS assigned,
+  count(*) FILTER (WHERE state = 'done') AS done,
+  count(*) FILTER (WHERE state IS DISTINCT FROM 'done') AS open
+FROM review_assignments WHERE cycle_id = 103 AND type = 'manager_review'
+GROUP BY 1, 2
+"""

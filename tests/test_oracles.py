@@ -51,6 +51,8 @@ CASES = [
     (adhoc.run_parameterized_report_query, adhoc.PARAMETERIZED_REPORT_QUERY_SQL),
     (streams.run_post_engagement_stream, streams.POST_ENGAGEMENT_SQL),
     (streams.run_activity_daily_stream, streams.ACTIVITY_DAILY_SQL),
+    (reviews.run_reviewer_backlog, reviews.REVIEWER_BACKLOG_SQL),
+    (goals.run_directorate_progress_trend, goals.DIRECTORATE_PROGRESS_TREND_SQL),
 ]
 
 
