@@ -33,20 +33,46 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
 
 
 class ChangeLog:
-    """Append-only log of keyed rows, one slice per micro-batch."""
+    """Append-only log of keyed rows, one partition per micro-batch, with optional snapshots.
+
+    ``compact`` writes the current keyed table as a snapshot tagged with the
+    last batch it covers; later reads take the newest snapshot plus only the
+    batches after it, which partition pruning selects from the log, so read
+    cost stays bounded as the stream runs.  Nothing is ever deleted.
+    """
 
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path
         self.keys = list(keys)
+        self.snapshots = f"{path}_snapshots"
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
+        df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH_COL).parquet(self.path)
 
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Newest row per key (rows of a replayed batch are identical and collapse)."""
+    def _log(self, spark: SparkSession, schema: T.StructType) -> DataFrame | None:
         try:
             log = spark.read.parquet(self.path)
         except Exception:
+            return None
+        upto = self._snapshot_batch(spark)
+        cols = [*schema.fieldNames(), BATCH_COL]
+        recent = log.where(F.col(BATCH_COL) > upto) if upto is not None else log
+        if upto is not None:
+            snap = spark.read.parquet(f"{self.snapshots}/upto={upto}").withColumn(BATCH_COL, F.lit(upto).cast("long"))
+            return snap.select(*cols).unionByName(recent.select(*cols))
+        return recent.select(*cols)
+
+    def _snapshot_batch(self, spark: SparkSession) -> int | None:
+        try:
+            marks = spark.read.parquet(self.snapshots).select("upto").distinct().collect()
+        except Exception:
+            return None
+        return max((r["upto"] for r in marks), default=None)
+
+    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Newest row per key (rows of a replayed batch are identical and collapse)."""
+        log = self._log(spark, schema)
+        if log is None:
             return spark.createDataFrame([], schema)
         values = [c for c in schema.fieldNames() if c not in self.keys]
         best = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v"))
@@ -54,12 +80,23 @@ class ChangeLog:
 
     def current_groups(self, spark: SparkSession, group: Sequence[str], schema: T.StructType) -> DataFrame:
         """All rows of the newest batch per ``group`` (for jobs that rewrite a whole group at once)."""
-        try:
-            log = spark.read.parquet(self.path)
-        except Exception:
+        log = self._log(spark, schema)
+        if log is None:
             return spark.createDataFrame([], schema)
         return _latest_groups(log, group, schema)
 
+    def compact(self, spark: SparkSession, schema: T.StructType, grouped_by: Sequence[str] | None = None) -> int | None:
+        """Snapshot the current table; returns the last batch id it covers (None when empty)."""
+        try:
+            last = spark.read.parquet(self.path).agg(F.max(BATCH_COL)).first()[0]
+        except Exception:
+            return None
+        if last is None or last == self._snapshot_batch(spark):
+            return last
+        table = self.current_groups(spark, grouped_by, schema) if grouped_by else self.current(spark, schema)
+        table.write.mode("errorifexists").parquet(f"{self.snapshots}/upto={int(last)}")
+        return int(last)
+
 
 def _latest_groups(log: DataFrame, group: Sequence[str], schema: T.StructType) -> DataFrame:
     latest = log.groupBy(*group).agg(F.max(BATCH_COL).alias("__b"))

@@ -44,6 +44,7 @@ def goal_latest_update_stream(stream: DataFrame, state_dir: str) -> DataFrame:
         log.append(batch.withColumn("followers", F.array_sort("followers")), batch_id)
 
     run_to_completion(start_update_stream(agg, f"{state_dir}/checkpoint", sink))
+    log.compact(spark, GOAL_STATE_SCHEMA)
     return log.current(spark, GOAL_STATE_SCHEMA)
 
 
@@ -73,6 +74,7 @@ def activity_daily_stream(stream: DataFrame, state_dir: str) -> DataFrame:
     )
     log = ChangeLog(f"{state_dir}/activity_log", ["activity_date", "directorate"])
     run_to_completion(start_update_stream(agg, f"{state_dir}/checkpoint", log.append))
+    log.compact(spark, ACTIVITY_SCHEMA)
     return log.current(spark, ACTIVITY_SCHEMA)
 
 
@@ -101,6 +103,7 @@ def post_engagement_stream(stream: DataFrame, state_dir: str) -> DataFrame:
     )
     log = ChangeLog(f"{state_dir}/posts_log", ["month", "label"])
     run_to_completion(start_update_stream(agg, f"{state_dir}/checkpoint", log.append))
+    log.compact(spark, POST_SCHEMA)
     return log.current(spark, POST_SCHEMA)
 
 
@@ -139,6 +142,7 @@ def stat_payload_stream_ingest(stream: DataFrame, state_dir: str) -> DataFrame:
     q2 = start_update_stream(best, f"{state_dir}/checkpoint", log.append)
     run_to_completion(q1)
     run_to_completion(q2)
+    log.compact(spark, STATS_SCHEMA)
     return log.current(spark, STATS_SCHEMA)
 
 

@@ -52,6 +52,7 @@ def ledger_balance_stream(stream: DataFrame, companies: DataFrame, state_dir: st
         .start()
     )
     run_to_completion(query)
+    balances.compact(spark, BALANCE_SCHEMA, grouped_by=["company"])
     return balances.current_groups(spark, ["company"], BALANCE_SCHEMA)
 
 
