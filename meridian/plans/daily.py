@@ -13,6 +13,7 @@ from meridian.context import job_dir
 from meridian.plans import DEFAULT_AS_OF
 from meridian.plans.activity import activity_mtd_extract, activity_report
 from meridian.plans.coaching import DEFAULT_COACHING_CYCLE, coaching_report
+from meridian.plans.feedback import feedback_rating_summary, unrated_feedback_answers
 from meridian.plans.goals import objective_extract, objective_status_report
 from meridian.plans.progress import (
     board_predefined_kpi_progress,
@@ -94,3 +95,13 @@ def daily_goal_review_report_run(
 ) -> DataFrame:
     tables = goal_review_report_tables(spark, base_dir, as_of, review_cycle)
     return write_reports(spark, tables, out_dir or job_dir(spark, "goal-review-reports"))
+
+
+def daily_feedback_report_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feedback rating summary and the unrated answers, each replacing its table."""
+    ratings = read_table(spark, base_dir, "feedback_ratings")
+    tables = {
+        "feedback_summary": feedback_rating_summary(ratings),
+        "unrated_answers": unrated_feedback_answers(ratings),
+    }
+    return write_reports(spark, tables, out_dir or job_dir(spark, "feedback-reports"))

@@ -220,3 +220,32 @@ def test_change_log_compaction_keeps_the_table(spark, tmp_out):
     after = sorted(tuple(r) for r in log.current(spark, schema).collect())
     assert before == [(1, 11), (2, 20)]
     assert after == [(1, 11), (2, 20), (3, 30)]
+
+
+def test_csv_sources_round_trip(spark, small_dir, tmp_out):
+    from pyspark.sql import types as T
+
+    from meridian.plans.images import binary_feature_matrix
+    from meridian.sources.delimited import csv_scan, numeric_matrix_scan
+
+    rows = binary_feature_matrix(read_table(spark, small_dir, "embeddings")).where("label IS NOT NULL")
+    flat = rows.select(*[F.col("features")[i].alias(f"f{i}") for i in range(30)], F.col("label").cast("double"))
+    path = os.path.join(tmp_out, "matrix")
+    flat.write.option("header", False).csv(path)
+    back = numeric_matrix_scan(spark, path, 30)
+    assert back.count() == rows.count()
+    assert back.agg(F.sum("label")).first()[0] == rows.agg(F.sum("label")).first()[0]
+    hpath = os.path.join(tmp_out, "with_header")
+    flat.write.option("header", True).csv(hpath)
+    schema = T.StructType([T.StructField(c, T.DoubleType()) for c in flat.columns])
+    assert csv_scan(spark, hpath, schema).count() == rows.count()
+
+
+def test_feedback_run_writes_both_tables(spark, small_dir, tmp_out):
+    from meridian.plans.daily import daily_feedback_report_run
+
+    out = {r["table"]: r["rows"] for r in daily_feedback_report_run(spark, small_dir, os.path.join(tmp_out, "fb")).collect()}
+    ratings = read_table(spark, small_dir, "feedback_ratings")
+    assert out["unrated_answers"] == ratings.where("rating IS NULL").count()
+    assert out["feedback_summary"] == ratings.where("rating IS NOT NULL").select(
+        "reviewee_id", "reviewee_name", "reviewee_email", "reviewer").distinct().count()
