@@ -17,11 +17,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Only a local-mode session without one gets a fresh private folder, so tests
     and laptops work while a cluster always uses the shared location.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get(_CHECKPOINT_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a context handle (Spark Connect) use the setting as is.
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running meridian jobs")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(

@@ -1,9 +1,9 @@
 """A small convolutional network evaluated batch-wise inside Spark tasks.
 
 The network (3x3 convolution, ReLU, 2x2 max pooling, batch normalisation,
-dense softmax) is a list of NumPy weight arrays shipped once per executor as a
-broadcast variable.  ``mapInPandas`` feeds Arrow batches of images to a
-vectorised forward pass, so Python runs once per batch, never per row.
+dense softmax) is a handful of small NumPy weight arrays shipped with each
+task.  ``mapInPandas`` feeds Arrow batches of images to a vectorised forward
+pass, so Python runs once per batch, never per row.
 """
 
 from __future__ import annotations

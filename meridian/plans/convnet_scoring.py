@@ -4,7 +4,7 @@ The network's convolution filters are fixed by a seed; its batch-norm
 statistics are Spark aggregates over the pooled activations of all images and
 its dense softmax layer is trained with MLlib's multinomial logistic
 regression.  Scoring then runs the whole network batch-wise in
-``mapInPandas`` with the weights broadcast once.
+``mapInPandas`` with the small weight arrays shipped in each task.
 """
 
 from __future__ import annotations
@@ -25,12 +25,11 @@ BATCH_ROWS = 1024
 
 
 def _activations(images: DataFrame, net: ConvNet, upto: str, out: str) -> DataFrame:
-    spark = images.sparkSession
-    bnet = spark.sparkContext.broadcast(net)
     h, w, c = net.shape
+    # The network is a few kilobytes of weights, shipped once per task in the closure.
+    model = net
 
     def forward(batches):
-        model = bnet.value
         for pdf in batches:
             if pdf.empty:
                 continue
