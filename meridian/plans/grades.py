@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from meridian.context import job_dir
 from meridian.operators.features import (
-    Standardizer,
     assemble,
     collect_levels,
     holdout_split,
@@ -50,10 +49,11 @@ CV_ALPHAS = (2.0, 1.0, 0.8, 0.1, 0.5)
 class GradeDesign:
     """Encoded, standardised students with the statistics used to build them."""
 
-    frame: DataFrame  # student_id, split, features, target, g3
+    frame: DataFrame  # student_id, split, position, features, target, g3
     names: list[str]
     target_mean: float
     target_std: float
+    raw: dict  # raw moments with a constant column: {0: train rows, 1: test rows}
 
     @property
     def dim(self) -> int:
@@ -73,22 +73,53 @@ def raw_features(df: DataFrame, levels: dict[str, list[str]]) -> tuple[DataFrame
     return assemble(df, renamed), names
 
 
+def moment_statistics(m: Moments) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """(feature means, sample deviations, target mean, target deviation) from raw moments with a constant column.
+
+    Deviations that vanish up to rounding are reported as 0 (the feature is
+    then standardised to 0).
+    """
+    n = m.xtx[0, 0]
+    mean = m.xtx[0, 1:] / n
+    var = (np.diag(m.xtx)[1:] - n * mean**2) / (n - 1) if n > 1 else np.zeros_like(mean)
+    var = np.where(var > 1e-12 * (mean**2 + 1.0), var, 0.0)
+    my = m.xty[0] / n
+    vy = (m.yty - n * my * my) / (n - 1) if n > 1 else 0.0
+    return mean, np.sqrt(var), float(my), float(math.sqrt(max(vy, 0.0)))
+
+
+def _standardise(col: str, mean: float, std: float):
+    if std == 0 or math.isnan(std):
+        return F.lit(0.0)
+    return (F.col(col).cast("double") - F.lit(float(mean))) / F.lit(float(std))
+
+
 def design(students: DataFrame, seed: int = SEED) -> GradeDesign:
-    """Encode every student with levels and moments of the training rows only."""
+    """Encode every student with levels and moments of the training rows only.
+
+    Three passes: the md5-ordered split, the training levels, and one grouped
+    moment pass over train and test rows that yields the standardisation
+    statistics and every fit's Gram matrix at once.
+    """
     split = split_students(students, seed)
     rows = students.join(split, "student_id", "left").withColumn("split", F.coalesce("split", F.lit("score")))
     train = rows.where(F.col("split") == "train")
     levels = collect_levels(train, CATEGORICAL)
     raw, names = raw_features(rows, levels)
     cols = [f"__f{i}" for i in range(len(names))]
-    std = Standardizer.fit(raw.where(F.col("split") == "train"), cols + [TARGET])
-    feats = F.array(*[std.column(i) for i in range(len(cols))])
-    target = std.column(len(cols))
+    coded = raw.where(F.col("split").isin("train", "test")).select(
+        F.when(F.col("split") == "train", F.lit(0)).otherwise(F.lit(1)).alias("__g"),
+        F.array(*cols).alias("__z"), TARGET,
+    )
+    moments = gram_moments(coded, "__z", TARGET, len(names), bias=True, group="__g")
+    mean, std, my, sy = moment_statistics(moments[0])
+    feats = F.array(*[_standardise(c, mean[i], std[i]) for i, c in enumerate(cols)])
     frame = raw.select(
         "student_id", "split", "position", feats.alias("features"),
-        F.when(F.col(TARGET).isNotNull(), target).cast("double").alias("target"), F.col(TARGET).alias("g3"),
+        F.when(F.col(TARGET).isNotNull(), _standardise(TARGET, my, sy)).cast("double").alias("target"),
+        F.col(TARGET).alias("g3"),
     )
-    return GradeDesign(frame, names, float(std.means[-1]), float(std.stds[-1]))
+    return GradeDesign(frame, names, my, sy, moments)
 
 
 def student_grade_features(students: DataFrame, seed: int = SEED) -> DataFrame:
@@ -100,8 +131,11 @@ def student_grade_features(students: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def _fit(d: GradeDesign, kind: str, bias: bool, penalty: float = 0.0, moments: dict | None = None) -> np.ndarray:
-    m = moments if moments is not None else gram_moments(d.frame.where(F.col("split") == "train"), "features", "target", d.dim, bias)
-    mm: Moments = m[None] if None in m else next(iter(m.values()))
+    if moments is None:
+        std = _split_moments(d)[0]
+        mm = std if bias else without_bias(std)
+    else:
+        mm = moments[None] if None in moments else next(iter(moments.values()))
     return solve_min_norm(mm) if kind == "ols" else solve_ridge(mm, penalty)
 
 
@@ -131,11 +165,13 @@ VARIANTS = (("linear", "ols", False, 0.0), ("ridge", "ridge", False, 0.5), ("rid
 
 
 def _split_moments(d: GradeDesign) -> dict:
-    """Moments (with a bias column) of the train and test rows from one grouped pass."""
-    rows = d.frame.where(F.col("split").isin("train", "test")).withColumn(
-        "__g", F.when(F.col("split") == "train", F.lit(0)).otherwise(F.lit(1))
-    )
-    return gram_moments(rows, "features", "target", d.dim, bias=True, group="__g")
+    """Standardised moments (with a bias column) of the train and test rows, from the design's raw moments."""
+    tr = d.raw[0]
+    out = {0: _standardised_moments(tr.xtx, tr.xty, tr.yty, tr.xtx, tr.xty, tr.yty)}
+    if 1 in d.raw:
+        te = d.raw[1]
+        out[1] = _standardised_moments(tr.xtx, tr.xty, tr.yty, te.xtx, te.xty, te.yty)
+    return out
 
 
 def _variant_weights(d: GradeDesign, moments: dict | None = None) -> dict[str, tuple[np.ndarray, bool]]:
