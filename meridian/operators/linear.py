@@ -9,6 +9,7 @@ Scoring is a JVM-side dot product with the weights as a literal array.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -122,3 +123,63 @@ def restore_score(z: Column, mean: float, std: float) -> Column:
     fl = F.floor(v)
     rounded = F.when(v - fl > 0.5, F.ceil(v)).otherwise(fl)
     return F.when(rounded < 0, F.lit(0)).otherwise(rounded).cast("long")
+
+
+def moment_statistics(m: Moments) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """(feature means, sample deviations, target mean, target deviation) from raw moments with a constant column.
+
+    Deviations that vanish up to rounding are reported as 0 (the feature is
+    then standardised to 0).
+    """
+    n = m.xtx[0, 0]
+    mean = m.xtx[0, 1:] / n
+    var = (np.diag(m.xtx)[1:] - n * mean**2) / (n - 1) if n > 1 else np.zeros_like(mean)
+    var = np.where(var > 1e-12 * (mean**2 + 1.0), var, 0.0)
+    my = m.xty[0] / n
+    vy = (m.yty - n * my * my) / (n - 1) if n > 1 else 0.0
+    return mean, np.sqrt(var), float(my), float(math.sqrt(max(vy, 0.0)))
+
+
+def standardise(col: str, mean: float, std: float):
+    if std == 0 or math.isnan(std):
+        return F.lit(0.0)
+    return (F.col(col).cast("double") - F.lit(float(mean))) / F.lit(float(std))
+
+
+def standardised_moments_raw(tr_xtx, tr_xty, tr_yty, xtx, xty, yty) -> Moments:
+    """Moments (with a bias column) of rows standardised by the training rows' statistics.
+
+    Raw moments carry a leading constant column: ``xtx[0,0] = n``, ``xtx[0,1:] = sum z``,
+    ``xty[0] = sum y``.
+    """
+    n_t = tr_xtx[0, 0]
+    mean = tr_xtx[0, 1:] / n_t
+    var = (np.diag(tr_xtx)[1:] - n_t * mean**2) / (n_t - 1)
+    var = np.where(var > 1e-12 * (mean**2 + 1.0), var, 0.0)
+    sd = np.sqrt(var)
+    inv = np.where(sd > 0, 1.0 / np.where(sd > 0, sd, 1.0), 0.0)
+    my = tr_xty[0] / n_t
+    sy = math.sqrt((tr_yty - n_t * my * my) / (n_t - 1))
+    n = xtx[0, 0]
+    sz = xtx[0, 1:]
+    zz = xtx[1:, 1:]
+    sum_y = xty[0]
+    zy = xty[1:]
+    cx = zz - np.outer(mean, sz) - np.outer(sz, mean) + n * np.outer(mean, mean)
+    xx = inv[:, None] * cx * inv[None, :]
+    sum_x = inv * (sz - n * mean)
+    xy = inv * (zy - my * sz - mean * sum_y + n * mean * my) / sy
+    sum_ys = (sum_y - n * my) / sy
+    yy = (yty - 2 * my * sum_y + n * my * my) / (sy * sy)
+    d = xx.shape[0]
+    g = np.empty((d + 1, d + 1))
+    g[0, 0] = n
+    g[0, 1:] = sum_x
+    g[1:, 0] = sum_x
+    g[1:, 1:] = xx
+    return Moments(g, np.concatenate([[sum_ys], xy]), yy, int(round(n)))
+
+
+def standardised_moments(train: Moments, rows: Moments) -> Moments:
+    """Moments of ``rows`` standardised with the statistics of ``train`` (both raw, with a constant column)."""
+    return standardised_moments_raw(train.xtx, train.xty, train.yty, rows.xtx, rows.xty, rows.yty)

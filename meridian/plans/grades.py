@@ -24,13 +24,16 @@ from meridian.operators.features import (
     one_hot_columns,
 )
 from meridian.operators.linear import (
-    Moments,
     gram_moments,
     linear_score,
+    moment_statistics,
     residual_sse,
     restore_score,
     solve_min_norm,
     solve_ridge,
+    standardise,
+    standardised_moments,
+    standardised_moments_raw,
     without_bias,
 )
 from meridian.sources.sinks import export_delimited, export_text_lines
@@ -73,27 +76,6 @@ def raw_features(df: DataFrame, levels: dict[str, list[str]]) -> tuple[DataFrame
     return assemble(df, renamed), names
 
 
-def moment_statistics(m: Moments) -> tuple[np.ndarray, np.ndarray, float, float]:
-    """(feature means, sample deviations, target mean, target deviation) from raw moments with a constant column.
-
-    Deviations that vanish up to rounding are reported as 0 (the feature is
-    then standardised to 0).
-    """
-    n = m.xtx[0, 0]
-    mean = m.xtx[0, 1:] / n
-    var = (np.diag(m.xtx)[1:] - n * mean**2) / (n - 1) if n > 1 else np.zeros_like(mean)
-    var = np.where(var > 1e-12 * (mean**2 + 1.0), var, 0.0)
-    my = m.xty[0] / n
-    vy = (m.yty - n * my * my) / (n - 1) if n > 1 else 0.0
-    return mean, np.sqrt(var), float(my), float(math.sqrt(max(vy, 0.0)))
-
-
-def _standardise(col: str, mean: float, std: float):
-    if std == 0 or math.isnan(std):
-        return F.lit(0.0)
-    return (F.col(col).cast("double") - F.lit(float(mean))) / F.lit(float(std))
-
-
 def design(students: DataFrame, seed: int = SEED) -> GradeDesign:
     """Encode every student with levels and moments of the training rows only.
 
@@ -113,10 +95,10 @@ def design(students: DataFrame, seed: int = SEED) -> GradeDesign:
     )
     moments = gram_moments(coded, "__z", TARGET, len(names), bias=True, group="__g")
     mean, std, my, sy = moment_statistics(moments[0])
-    feats = F.array(*[_standardise(c, mean[i], std[i]) for i, c in enumerate(cols)])
+    feats = F.array(*[standardise(c, mean[i], std[i]) for i, c in enumerate(cols)])
     frame = raw.select(
         "student_id", "split", "position", feats.alias("features"),
-        F.when(F.col(TARGET).isNotNull(), _standardise(TARGET, my, sy)).cast("double").alias("target"),
+        F.when(F.col(TARGET).isNotNull(), standardise(TARGET, my, sy)).cast("double").alias("target"),
         F.col(TARGET).alias("g3"),
     )
     return GradeDesign(frame, names, my, sy, moments)
@@ -166,12 +148,7 @@ VARIANTS = (("linear", "ols", False, 0.0), ("ridge", "ridge", False, 0.5), ("rid
 
 def _split_moments(d: GradeDesign) -> dict:
     """Standardised moments (with a bias column) of the train and test rows, from the design's raw moments."""
-    tr = d.raw[0]
-    out = {0: _standardised_moments(tr.xtx, tr.xty, tr.yty, tr.xtx, tr.xty, tr.yty)}
-    if 1 in d.raw:
-        te = d.raw[1]
-        out[1] = _standardised_moments(tr.xtx, tr.xty, tr.yty, te.xtx, te.xty, te.yty)
-    return out
+    return {g: standardised_moments(d.raw[0], m) for g, m in d.raw.items()}
 
 
 def _variant_weights(d: GradeDesign, moments: dict | None = None) -> dict[str, tuple[np.ndarray, bool]]:
@@ -248,8 +225,8 @@ def ridge_alpha_cv(students: DataFrame, k: int = 5, alphas=CV_ALPHAS, seed: int
         if vm is None:
             continue
         tr_xtx, tr_xty, tr_yty = total - vm.xtx, total_xty - vm.xty, total_yty - vm.yty
-        train_std = _standardised_moments(tr_xtx, tr_xty, tr_yty, tr_xtx, tr_xty, tr_yty)
-        valid_std = _standardised_moments(tr_xtx, tr_xty, tr_yty, vm.xtx, vm.xty, vm.yty)
+        train_std = standardised_moments_raw(tr_xtx, tr_xty, tr_yty, tr_xtx, tr_xty, tr_yty)
+        valid_std = standardised_moments_raw(tr_xtx, tr_xty, tr_yty, vm.xtx, vm.xty, vm.yty)
         for a in alphas:
             w = solve_ridge(train_std, a)
             results[a].append(math.sqrt(max(residual_sse(valid_std, w), 0.0) / valid_std.n))
@@ -257,40 +234,6 @@ def ridge_alpha_cv(students: DataFrame, k: int = 5, alphas=CV_ALPHAS, seed: int
     return students.sparkSession.createDataFrame(out, "alpha double, mean_rmse double")
 
 
-def _standardised_moments(tr_xtx, tr_xty, tr_yty, xtx, xty, yty) -> Moments:
-    """Moments (with a bias column) of rows standardised by the training rows' statistics.
-
-    Raw moments carry a leading constant column: ``xtx[0,0] = n``, ``xtx[0,1:] = sum z``,
-    ``xty[0] = sum y``.
-    """
-    n_t = tr_xtx[0, 0]
-    mean = tr_xtx[0, 1:] / n_t
-    var = (np.diag(tr_xtx)[1:] - n_t * mean**2) / (n_t - 1)
-    var = np.where(var > 1e-12 * (mean**2 + 1.0), var, 0.0)
-    sd = np.sqrt(var)
-    inv = np.where(sd > 0, 1.0 / np.where(sd > 0, sd, 1.0), 0.0)
-    my = tr_xty[0] / n_t
-    sy = math.sqrt((tr_yty - n_t * my * my) / (n_t - 1))
-    n = xtx[0, 0]
-    sz = xtx[0, 1:]
-    zz = xtx[1:, 1:]
-    sum_y = xty[0]
-    zy = xty[1:]
-    cx = zz - np.outer(mean, sz) - np.outer(sz, mean) + n * np.outer(mean, mean)
-    xx = inv[:, None] * cx * inv[None, :]
-    sum_x = inv * (sz - n * mean)
-    xy = inv * (zy - my * sz - mean * sum_y + n * mean * my) / sy
-    sum_ys = (sum_y - n * my) / sy
-    yy = (yty - 2 * my * sum_y + n * my * my) / (sy * sy)
-    d = xx.shape[0]
-    g = np.empty((d + 1, d + 1))
-    g[0, 0] = n
-    g[0, 1:] = sum_x
-    g[1:, 0] = sum_x
-    g[1:, 1:] = xx
-    return Moments(g, np.concatenate([[sum_ys], xy]), yy, int(round(n)))
-
-
 def student_kfold_assignment(students: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
     ordered = split_students(students, seed)
     n = ordered.count()

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.operators.features import Standardizer, assemble, collect_levels, holdout_split, one_hot_columns
+from meridian.operators.features import assemble, collect_levels, holdout_split, one_hot_columns
+from meridian.operators.linear import moment_statistics, standardise, standardised_moments
 from meridian.operators.linear import gram_moments, linear_score, residual_sse, solve_min_norm, solve_ridge, without_bias
 from meridian.operators.metrics import (
     classification_report,
@@ -49,10 +50,13 @@ def census_column_stats(census: DataFrame) -> DataFrame:
     return column_stats(census, NUMERIC)
 
 
-def income_design(census: DataFrame, seed: int = SEED) -> tuple[DataFrame, int, float, float]:
+def income_design(census: DataFrame, seed: int = SEED):
     """Labelled rows split 80/20, encoded with levels of all labelled rows, standardised on train rows.
 
-    Returns (frame with record_id, split, features, label, zlabel; dimension; label mean; label deviation).
+    One grouped moment pass over the raw encoded rows gives the training
+    statistics and the train / test moments every fit needs.  Returns
+    (frame with record_id, split, features, label, zlabel; dimension;
+    standardised moments {0: train, 1: test}; label mean; label deviation).
     """
     labeled = census_income_rows(census).where(F.col("label").isNotNull())
     split = holdout_split(labeled.select("record_id"), "record_id", seed).select("record_id", "split")
@@ -61,19 +65,28 @@ def income_design(census: DataFrame, seed: int = SEED) -> tuple[DataFrame, int,
     raw = [(c, F.col(c).cast("double")) for c in NUMERIC] + one_hot_columns(levels)
     staged = assemble(rows, [(f"__f{i}", e) for i, (_, e) in enumerate(raw)])
     cols = [f"__f{i}" for i in range(len(raw))]
-    std = Standardizer.fit(staged.where(F.col("split") == "train"), cols + ["label"])
+    coded = staged.select(
+        F.when(F.col("split") == "train", F.lit(0)).otherwise(F.lit(1)).alias("__g"), F.array(*cols).alias("__z"), "label"
+    )
+    rawm = gram_moments(coded, "__z", "label", len(cols), bias=True, group="__g")
+    tr = rawm[0]
+    std = {g: standardised_moments(tr, m) for g, m in rawm.items()}
+    mean, sd, my, sy = moment_statistics(tr)
     frame = staged.select(
-        "record_id", "split", F.array(*[std.column(i) for i in range(len(cols))]).alias("features"),
-        "label", std.column(len(cols)).alias("zlabel"),
+        "record_id", "split", F.array(*[standardise(c, mean[i], sd[i]) for i, c in enumerate(cols)]).alias("features"),
+        "label", standardise("label", my, sy).alias("zlabel"),
     )
-    return frame, len(cols), float(std.means[-1]), float(std.stds[-1])
+    return frame, len(cols), std, my, sy
 
 
 def scored_rows(census: DataFrame, seed: int = SEED) -> DataFrame:
-    """Train and test rows with the least-squares score (no bias, raw 0/1 label) and the thresholded class."""
-    frame, dim, _, _ = income_design(census, seed)
-    m = gram_moments(frame.where(F.col("split") == "train"), "features", "label", dim)[None]
-    w = solve_min_norm(m)
+    """Train and test rows with the least-squares score (no bias, raw 0/1 label) and the thresholded class.
+
+    On the training rows the standardised features sum to zero, so the fit to
+    the raw label is the fit to the standardised label scaled by its deviation.
+    """
+    frame, dim, std, _, sy = income_design(census, seed)
+    w = solve_min_norm(without_bias(std[0])) * sy
     score = linear_score("features", w)
     return frame.select(
         "record_id", "split", score.alias("score"),
@@ -122,9 +135,7 @@ VARIANTS = (("linear", False, None), ("ridge", False, 0.5), ("ridge_bias", True,
 
 def income_model_comparison(census: DataFrame) -> DataFrame:
     """Test RMSE of four linear variants on the standardised label, from moment passes only."""
-    frame, dim, _, _ = income_design(census)
-    coded = frame.withColumn("__g", F.when(F.col("split") == "train", F.lit(0)).otherwise(F.lit(1)))
-    moments = gram_moments(coded, "features", "zlabel", dim, bias=True, group="__g")
+    _, dim, moments, _, _ = income_design(census)
     biased = moments[0]
     plain = without_bias(biased)
     test = moments.get(1)
