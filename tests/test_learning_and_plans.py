@@ -78,3 +78,18 @@ def test_reports_avoid_single_partition_windows(spark, small_dir):
         for i, line in enumerate(lines):
             if "Exchange SinglePartition" in line:
                 assert "HashAggregate(keys=[__pid" in lines[i + 1], lines[i + 1]
+
+
+@pytest.mark.parametrize("job", [goals.run_directorate_risk_counts, roster.run_org_roster_report,
+                                 progress.run_mtd_update_flags, activity.run_activity_report])
+def test_reports_join_on_keys_only(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_flagship_reads_only_needed_goal_columns(spark, small_dir):
+    plan = _plan(goals.run_directorate_risk_counts(spark, small_dir))
+    goal_scans = [line for line in plan.splitlines() if "goals.parquet" in line or ("FileScan" in line and "goal_id" in line)]
+    assert goal_scans
+    for line in goal_scans:
+        assert "description" not in line and "followers" not in line
