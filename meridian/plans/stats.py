@@ -105,3 +105,22 @@ SELECT period_year, user_id, weight, percentage, fetched_at FROM (
   SELECT *, row_number() OVER (PARTITION BY period_year, user_id ORDER BY fetched_at DESC, payload_id DESC, idx DESC) AS rn
   FROM x WHERE user_id IS NOT NULL) WHERE rn = 1
 """
+
+
+def publish_goal_stats(
+    spark: SparkSession, payloads: DataFrame, current_path: str | None, out_path: str, quarantine_path: str
+) -> DataFrame:
+    """Merge newly fetched payloads into the keyed statistics table and quarantine unusable fetches.
+
+    The merged table (newest fetch per (period_year, user_id), with its
+    tie-breakers) is written to ``out_path`` as a new version, so the stored
+    table being merged is never overwritten while read; rerunning with the
+    same inputs yields the same table.  Unusable payloads go to
+    ``quarantine_path`` with their reason.
+    """
+    rows, quarantine = stat_payload_rows_with_quarantine(payloads)
+    incoming = newest_per_user_year(rows)
+    merged = merge_goal_stats(spark.read.parquet(current_path), incoming) if current_path else incoming
+    merged.write.mode("errorifexists").parquet(out_path)
+    quarantine.write.mode("errorifexists").parquet(quarantine_path)
+    return spark.read.parquet(out_path)
