@@ -216,3 +216,26 @@ def test_stratified_folds_balance_each_class(spark):
     counts = got.groupby(["label", "fold"]).size().unstack()
     assert (counts.max(axis=1) - counts.min(axis=1) <= 1).all()
     assert len(got) == 103
+
+
+def test_income_report_and_confusion_agree_with_scores(spark, small_dir):
+    rows = income.scored_rows(read_census(spark, small_dir)).toPandas()
+    conf = income.run_income_confusion_matrix(spark, small_dir).toPandas()
+    for (split, label, pred), n in conf.set_index(["split", "label", "predicted"])["rows"].items():
+        part = rows[rows.split == split]
+        assert n == ((part.label == label) & (part.predicted == pred)).sum()
+    test = rows[rows.split == "test"]
+    rep = income.run_income_classification_report(spark, small_dir).toPandas().set_index("row_label")
+    tp = ((test.label == 1) & (test.predicted == 1)).sum()
+    pp, ap = (test.predicted == 1).sum(), (test.label == 1).sum()
+    assert rep.loc["1", "precision"] == pytest.approx(tp / pp if pp else 0.0)
+    assert rep.loc["1", "recall"] == pytest.approx(tp / ap if ap else 0.0)
+    assert rep.loc["accuracy", "support"] == len(test)
+    acc = income.run_income_classifier_accuracy(spark, small_dir).first()
+    assert acc["accuracy"] == pytest.approx((test.label == test.predicted).mean())
+
+
+def read_census(spark, base):
+    from meridian.sources.tables import read_table
+
+    return read_table(spark, base, "census_records")
