@@ -64,11 +64,17 @@ def test_reports_have_no_python_udfs(spark, small_dir, job):
 
 
 def test_scans_prune_columns_and_push_filters(spark, small_dir):
-    df = activity.run_activity_report(spark, small_dir)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(activity_date)" in text or "activity_date" in text
-    scan = [line for line in text.splitlines() if "activity_counts" in line]
-    assert scan and all("create_goal" not in line for line in scan)
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = _plan(activity.run_activity_report(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    scan = [line for line in text.splitlines() if "activity_counts.parquet" in line]
+    assert scan
+    for line in scan:
+        assert "FileScan parquet [user_id" in line and "create_goal" not in line
+        assert "GreaterThanOrEqual(activity_date" in line and "LessThanOrEqual(activity_date" in line
 
 
 def test_reports_avoid_single_partition_windows(spark, small_dir):
