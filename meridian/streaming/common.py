@@ -85,14 +85,20 @@ class ChangeLog:
             return spark.createDataFrame([], schema)
         return _latest_groups(log, group, schema)
 
-    def compact(self, spark: SparkSession, schema: T.StructType, grouped_by: Sequence[str] | None = None) -> int | None:
-        """Snapshot the current table; returns the last batch id it covers (None when empty)."""
+    def compact(
+        self, spark: SparkSession, schema: T.StructType, grouped_by: Sequence[str] | None = None, min_new_batches: int = 1
+    ) -> int | None:
+        """Snapshot the current table once ``min_new_batches`` batches arrived since the last snapshot.
+
+        Returns the last batch id covered by the newest snapshot (None when there is none).
+        """
         try:
             last = spark.read.parquet(self.path).agg(F.max(BATCH_COL)).first()[0]
         except Exception:
             return None
-        if last is None or last == self._snapshot_batch(spark):
-            return last
+        covered = self._snapshot_batch(spark)
+        if last is None or (covered is not None and last - covered < min_new_batches) or (covered is None and last + 1 < min_new_batches):
+            return covered
         table = self.current_groups(spark, grouped_by, schema) if grouped_by else self.current(spark, schema)
         table.write.mode("errorifexists").parquet(f"{self.snapshots}/upto={int(last)}")
         return int(last)

@@ -10,6 +10,9 @@ from meridian.context import job_dir
 from meridian.plans.stats import stat_payload_rows_with_quarantine
 from meridian.streaming.common import ChangeLog, run_to_completion, start_update_stream, table_stream
 
+# Snapshot a keyed table once this many micro-batches arrived since the last snapshot.
+COMPACT_EVERY = 8
+
 GOAL_STATE_SCHEMA = T.StructType(
     [
         T.StructField("goal_id", T.LongType()),
@@ -44,7 +47,7 @@ def goal_latest_update_stream(stream: DataFrame, state_dir: str) -> DataFrame:
         log.append(batch.withColumn("followers", F.array_sort("followers")), batch_id)
 
     run_to_completion(start_update_stream(agg, f"{state_dir}/checkpoint", sink))
-    log.compact(spark, GOAL_STATE_SCHEMA)
+    log.compact(spark, GOAL_STATE_SCHEMA, min_new_batches=COMPACT_EVERY)
     return log.current(spark, GOAL_STATE_SCHEMA)
 
 
@@ -74,7 +77,7 @@ def activity_daily_stream(stream: DataFrame, state_dir: str) -> DataFrame:
     )
     log = ChangeLog(f"{state_dir}/activity_log", ["activity_date", "directorate"])
     run_to_completion(start_update_stream(agg, f"{state_dir}/checkpoint", log.append))
-    log.compact(spark, ACTIVITY_SCHEMA)
+    log.compact(spark, ACTIVITY_SCHEMA, min_new_batches=COMPACT_EVERY)
     return log.current(spark, ACTIVITY_SCHEMA)
 
 
@@ -103,7 +106,7 @@ def post_engagement_stream(stream: DataFrame, state_dir: str) -> DataFrame:
     )
     log = ChangeLog(f"{state_dir}/posts_log", ["month", "label"])
     run_to_completion(start_update_stream(agg, f"{state_dir}/checkpoint", log.append))
-    log.compact(spark, POST_SCHEMA)
+    log.compact(spark, POST_SCHEMA, min_new_batches=COMPACT_EVERY)
     return log.current(spark, POST_SCHEMA)
 
 
@@ -142,7 +145,7 @@ def stat_payload_stream_ingest(stream: DataFrame, state_dir: str) -> DataFrame:
     q2 = start_update_stream(best, f"{state_dir}/checkpoint", log.append)
     run_to_completion(q1)
     run_to_completion(q2)
-    log.compact(spark, STATS_SCHEMA)
+    log.compact(spark, STATS_SCHEMA, min_new_batches=COMPACT_EVERY)
     return log.current(spark, STATS_SCHEMA)
 
 

@@ -19,6 +19,7 @@ from meridian.operators.numbering import freeze
 from meridian.plans.ledger import LedgerState, token_balances
 from meridian.sources.tables import read_table
 from meridian.streaming.common import BATCH_COL, ChangeLog, run_to_completion, table_stream
+from meridian.streaming.keyed import COMPACT_EVERY
 
 BALANCE_SCHEMA = T.StructType(
     [
@@ -52,7 +53,7 @@ def ledger_balance_stream(stream: DataFrame, companies: DataFrame, state_dir: st
         .start()
     )
     run_to_completion(query)
-    balances.compact(spark, BALANCE_SCHEMA, grouped_by=["company"])
+    balances.compact(spark, BALANCE_SCHEMA, grouped_by=["company"], min_new_batches=COMPACT_EVERY)
     return balances.current_groups(spark, ["company"], BALANCE_SCHEMA)
 
 
