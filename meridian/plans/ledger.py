@@ -304,3 +304,39 @@ LEDGER_OVERDRAFTS_SQL = LEDGER_BASE_SQL + """
 SELECT company, seq, token_id, holder, CAST(-amount AS DECIMAL(38,0)) AS amount, CAST(after AS DECIMAL(38,0)) AS balance_after
 FROM run WHERE amount < 0 AND after < 0
 """
+
+
+def token_holder_concentration(legs: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` largest positive holders of each token with their share of outstanding supply.
+
+    Holders are ranked per (company, token_id) by balance, then address, with
+    the skew-safe per-key numbering; the limit is the report's purpose.  The
+    share is NULL when the token's supply is not positive.
+    """
+    balances = token_balances(legs).where(F.col("balance") > 0)
+    ranked = segmented_index(
+        balances, ["company", "token_id"], [F.col("balance").desc(), F.col("holder")], name="rank", start=1
+    ).where(F.col("rank") <= top)
+    supply = token_supply(legs).select(F.col("company").alias("__c"), F.col("token_id").alias("__t"), "supply")
+    cond = (ranked["company"] == supply["__c"]) & ranked["token_id"].eqNullSafe(supply["__t"])
+    out = ranked.join(supply, cond, "left")
+    share = F.when(F.col("supply") > 0, F.col("balance").cast("double") / F.col("supply").cast("double"))
+    return out.select("company", "token_id", "rank", "holder", "balance", share.alias("share"))
+
+
+def run_token_holder_concentration(spark: SparkSession, base_dir: str, top: int = 3) -> DataFrame:
+    return token_holder_concentration(load_state(spark, base_dir).legs, top)
+
+
+TOKEN_HOLDER_CONCENTRATION_SQL = LEDGER_BASE_SQL + """
+, bal AS (SELECT company, token_id, holder, CAST(sum(amount) AS DECIMAL(38,0)) AS balance FROM legs GROUP BY 1, 2, 3),
+sup AS (SELECT company, token_id,
+          coalesce(sum(CASE WHEN kind = 'mint' THEN amount END), 0) + coalesce(sum(CASE WHEN kind = 'redeem' THEN amount END), 0) AS supply
+        FROM legs GROUP BY 1, 2),
+rk AS (SELECT *, row_number() OVER (PARTITION BY company, token_id ORDER BY balance DESC, holder) AS rank
+       FROM bal WHERE balance > 0)
+SELECT rk.company, rk.token_id, rk.rank, rk.holder, rk.balance,
+  CASE WHEN sup.supply > 0 THEN CAST(rk.balance AS DOUBLE) / CAST(sup.supply AS DOUBLE) END AS share
+FROM rk LEFT JOIN sup ON sup.company = rk.company AND sup.token_id IS NOT DISTINCT FROM rk.token_id
+WHERE rk.rank <= 3
+"""

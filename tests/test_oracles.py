@@ -53,6 +53,7 @@ CASES = [
     (streams.run_activity_daily_stream, streams.ACTIVITY_DAILY_SQL),
     (reviews.run_reviewer_backlog, reviews.REVIEWER_BACKLOG_SQL),
     (goals.run_directorate_progress_trend, goals.DIRECTORATE_PROGRESS_TREND_SQL),
+    (ledger.run_token_holder_concentration, ledger.TOKEN_HOLDER_CONCENTRATION_SQL),
 ]
 
 
