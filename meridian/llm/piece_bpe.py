@@ -26,6 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.llm.joins import read_table
+from meridian.llm.pretokens import ChunkEncoder
 
 #: The pattern that splits texts for the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,9 +34,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Byte b is written as the character with this code plus b: letters that no normaliser or splitter treats apart.
 _FIRST_CHARACTER = 0x4E00
 
-#: Distinct pre-tokens whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
-
 
 def _varint(value: int) -> bytes:
     out = bytearray()
@@ -56,10 +54,10 @@ def _field(number: int, value: int | float | bytes) -> bytes:
 
 def as_characters(raw: bytes) -> str:
     """The text in which each byte is one character."""
-    return "".join(map(_CHARACTERS.__getitem__, raw))
+    return raw.decode("latin-1").translate(_CHARACTERS)
 
 
-_CHARACTERS = [chr(_FIRST_CHARACTER + b) for b in range(256)]
+_CHARACTERS = {b: _FIRST_CHARACTER + b for b in range(256)}
 
 
 def read_ranks(text: str) -> list[bytes]:
@@ -86,33 +84,23 @@ def serialise_model(vocabulary: list[bytes]) -> bytes:
 
 
 class PieceEncoder:
-    """Encodes whole texts to ranks and decodes them, with a bounded memory of pre-tokens."""
+    """Encodes whole texts to ranks and decodes them."""
 
     def __init__(self, model: bytes, vocabulary: list[bytes], pattern: str = SPLIT_PATTERN):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.vocabulary, self.pattern = vocabulary, regex.compile(pattern)
-        self.whole = {token: np.array([i], dtype=np.uint32) for i, token in enumerate(vocabulary)}
-        self.known: dict[str, np.ndarray] = {}
+        self.whole = {token: [i] for i, token in enumerate(vocabulary)}
+        self.encode = ChunkEncoder(hashlib.sha256(model + pattern.encode()).hexdigest(), self.encode_strings).encode
 
-    def _learn(self, words: list[str]) -> None:
-        raw = [word.encode("utf-8", "replace") for word in words]
+    def encode_strings(self, strings: list[str]) -> list[list[int]]:
+        """Ids of each string, pre-token by pre-token."""
+        words = [self.pattern.findall(string) for string in strings]
+        distinct = {word: word.encode("utf-8", "replace") for found in words for word in found}
         # a pre-token that is itself in the vocabulary is that token, whatever its merges
-        split = [i for i, r in enumerate(raw) if r not in self.whole]
-        ids = self.pieces.encode([as_characters(raw[i]) for i in split], num_threads=1)
-        self.known.update((words[i], self.whole[r]) for i, r in enumerate(raw) if r in self.whole)
-        self.known.update((words[i], np.array(x, dtype=np.uint32)) for i, x in zip(split, ids))
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a text; none for a null or empty one."""
-        words = self.pattern.findall(text or "")
-        if not words:
-            return np.empty(0, dtype=np.uint32)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = [word for word in set(words) if word not in self.known]
-        if new:
-            self._learn(new)
-        return np.concatenate([self.known[word] for word in words])
+        ids = {word: self.whole[raw] for word, raw in distinct.items() if raw in self.whole}
+        rest = [word for word in distinct if word not in ids]
+        ids.update(zip(rest, self.pieces.encode([as_characters(distinct[word]) for word in rest], num_threads=1)))
+        return [[i for word in found for i in ids[word]] for found in words]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
