@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.joins import read_table
@@ -118,11 +118,10 @@ def train_ranking(docs: DataFrame, labels: DataFrame, column: str = "quality", l
     return fit_ranking(np.array(local["described"].tolist()), local["y"].to_numpy(dtype=float))
 
 
-def rank_documents(docs: DataFrame, ranking: Ranking) -> DataFrame:
-    """``docs`` with a column ``ranking``: struct of score (0 to 1) and rejected.
+def ranking_of_text(ranking: Ranking) -> Column:
+    """Struct of score (0 to 1) and rejected for the whole text in the column ``text``.
 
-    Every row is scored on its whole text, where it lies.  Null and empty texts
-    are described like any other; a column named ``ranking`` is replaced.
+    Null and empty texts are described like any other.
     """
 
     @F.pandas_udf("score double, rejected boolean")
@@ -130,7 +129,12 @@ def rank_documents(docs: DataFrame, ranking: Ranking) -> DataFrame:
         score = ranking.score(np.array([describe(t) for t in texts]).reshape(len(texts), -1))
         return pd.DataFrame({"score": ranking.probability(score), "rejected": ranking.rejects(score)})
 
-    return docs.withColumn("ranking", judge("text"))
+    return judge("text")
+
+
+def rank_documents(docs: DataFrame, ranking: Ranking) -> DataFrame:
+    """``docs`` with a column ``ranking``, which replaces one of that name."""
+    return docs.withColumn("ranking", ranking_of_text(ranking))
 
 
 def run_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

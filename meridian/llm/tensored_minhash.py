@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.components import components
-from meridian.llm.joins import narrow_join, read_table
+from meridian.llm.joins import BROADCAST_ROWS, narrow_join, read_table
 from meridian.llm.shingles import mix, shingle_hashes
 from meridian.operators.numbering import freeze
 
@@ -40,7 +40,7 @@ BLOCK_DOCS, BLOCK_SHINGLES = 128, 1 << 20
 
 
 def set_signatures(docs: DataFrame, width: int = 5, rows: int = 3, groups: int = 7) -> DataFrame:
-    """(doc_id, n_shingles, digest, left_keys, right_keys) for each row of ``docs`` (doc_id, text)."""
+    """(doc_id, text_hash, n_shingles, digest, left_keys, right_keys) for each row of ``docs`` (doc_id, text)."""
     seeds = np.random.default_rng(8).integers(0, 2**62, 2 * groups * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -56,6 +56,7 @@ def set_signatures(docs: DataFrame, width: int = 5, rows: int = 3, groups: int =
             keys = keys.view(np.int64)
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"],
+                "text_hash": batch["text_hash"],
                 "n_shingles": sizes,
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                 "left_keys": list(keys[:, :groups]),
@@ -63,8 +64,8 @@ def set_signatures(docs: DataFrame, width: int = 5, rows: int = 3, groups: int =
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_shingles long, digest binary, left_keys array<long>, right_keys array<long>"
-    return docs.select("doc_id", "text").mapInPandas(sign, schema)
+    schema = f"doc_id {kind}, text_hash long, n_shingles long, digest binary, left_keys array<long>, right_keys array<long>"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(sign, schema)
 
 
 def table_keys(signatures: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def verified_links(docs: DataFrame, clusters: DataFrame, width: int = 5, percent
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, rows: int = 3, groups: int = 7) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text, ...).
+    """(doc_id, text_hash, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text, ...).
 
     ``component_id`` is the smallest id reachable over links, ``kept`` marks
     the document with that id.  Texts that are null, empty or blank have no
@@ -151,9 +152,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, rows: in
     groups_of = components(verified_links(docs, clusters, width, percent))
     out = marked.join(groups_of.withColumnRenamed("node", "first_id"), "first_id", "left")
     component = F.coalesce("component", "first_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    return out.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, and its columns as they are.
+
+    Rows that repeat both id and text are reduced to one; rows without an id stay.
+    """
+    judged = freeze(near_duplicates(docs).where("doc_id is not null").groupBy("doc_id", "text_hash").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n")))
+    if not judged.where("kept and n > 1").isEmpty():
+        docs = docs.where("doc_id is null").unionByName(docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"]))
+    gone = judged.where("not kept").select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash"))
+    few = gone.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    same = (docs["doc_id"] == gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_hash"])
+    return docs.join(F.broadcast(gone) if few else gone, same, "left_anti")
 
 
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate ``documents``: five-word shingles, similarity of 0.85 or more."""
-    return near_duplicates(read_table(spark, base_dir, "documents"))
+    return near_duplicates(read_table(spark, base_dir, "documents")).drop("text_hash")

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.joins import read_table
@@ -240,12 +240,11 @@ def train_toxic_spans(docs: DataFrame, labels: DataFrame, column: str = "toxic",
     return model
 
 
-def tag_documents(docs: DataFrame, model: ToxicModel) -> DataFrame:
-    """``docs`` with a column ``toxicity``: struct of score (0 to 1), span_starts and span_ends.
+def toxicity_of_text(model: ToxicModel) -> Column:
+    """Struct of score (0 to 1), span_starts and span_ends for the whole text in the column ``text``.
 
     Spans are character offsets of offending runs of words.  Null, empty and
-    wordless texts have no span and the score of a text without evidence.  A
-    column named ``toxicity`` is replaced.
+    wordless texts have no span and the score of a text without evidence.
     """
 
     @F.pandas_udf("score double, span_starts array<int>, span_ends array<int>")
@@ -258,7 +257,12 @@ def tag_documents(docs: DataFrame, model: ToxicModel) -> DataFrame:
             score = sigmoid(model.slope * np.array([model.evidence(c) for c in chance]) + model.offset)
             yield pd.DataFrame({"score": score, "span_starts": [s for s, _ in spans], "span_ends": [e for _, e in spans]})
 
-    return docs.withColumn("toxicity", tag("text"))
+    return tag("text")
+
+
+def tag_documents(docs: DataFrame, model: ToxicModel) -> DataFrame:
+    """``docs`` with a column ``toxicity``, which replaces one of that name."""
+    return docs.withColumn("toxicity", toxicity_of_text(model))
 
 
 def run_toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -136,7 +136,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Among pages with equal payloads of at least ``REVISIT_BYTES`` the one with
     the largest id keeps the payload, and the others refer to it.  Null html
-    counts as an empty payload.  A page with a null id is always a response.  A task that is run again replaces its own file.
+    counts as an empty payload.  A page with a null id is always a response.  A
+    task that is run again replaces its own file.
     """
     html = F.coalesce("html", F.lit(""))
     marked = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("digest"))
