@@ -57,8 +57,15 @@ def unpack(packed: bytes, width: int, first: int, count: int) -> np.ndarray:
     return wide.view(">u4").ravel().astype(np.uint32)
 
 
+def _byte_characters() -> dict[int, int]:
+    """The character that byte-level vocabularies write for each byte: itself if printable, else the next free one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + k for k, b in enumerate(others)}
+
+
 def write_packed(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:
-    """Encode ``docs`` (doc_id, text) with a tokenizer given as its JSON text, and write them to ``path``.
+    """Encode ``docs`` (doc_id, text) with a byte-level tokenizer given as its JSON text, and write them to ``path``.
 
     Null texts count as empty ones, rows with a null id come first, and rows
     that repeat an id follow each other.  Strings of special tokens in a text
@@ -69,12 +76,12 @@ def write_packed(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True
-        encoder = ChunkEncoder(
-            f"tokenizer {zlib.crc32(tokenizer.encode())}",
-            lambda strings: [e.ids for e in model.encode_batch_fast(strings, add_special_tokens=False)],
-        )
+        merge, characters = Tokenizer.from_str(tokenizer).model.tokenize, _byte_characters()
+
+        def encode_words(words: list[str]) -> list[list[int]]:
+            return [[t.id for t in merge(w.encode("utf-8", "replace").decode("latin-1").translate(characters))] for w in words]
+
+        encoder = ChunkEncoder(f"tokenizer {zlib.crc32(tokenizer.encode())}", encode_words)
         shard, first, held, end = TaskContext.get().partitionId(), 0, [], np.array([end_id], dtype=np.uint32)
 
         def block() -> pd.DataFrame:
@@ -84,8 +91,8 @@ def write_packed(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
 
         waiting = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append((None if pd.isna(doc_id) else int(doc_id), np.concatenate([encoder.encode(text), end])))
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"])):
+                held.append((None if pd.isna(doc_id) else int(doc_id), np.concatenate([ids, end])))
                 waiting += len(held[-1][1])
                 if waiting >= BLOCK_IDS:
                     yield block()

@@ -21,15 +21,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.llm.joins import read_table
-from meridian.llm.pretokens import ChunkEncoder
-
-#: The pattern that splits texts for the byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from meridian.llm.pretokens import SPLIT_PATTERN, ChunkEncoder
 
 #: Byte b is written as the character with this code plus b: letters that no normaliser or splitter treats apart.
 _FIRST_CHARACTER = 0x4E00
@@ -88,19 +84,19 @@ class PieceEncoder:
 
     def __init__(self, model: bytes, vocabulary: list[bytes], pattern: str = SPLIT_PATTERN):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.vocabulary, self.pattern = vocabulary, regex.compile(pattern)
+        self.vocabulary = vocabulary
         self.whole = {token: [i] for i, token in enumerate(vocabulary)}
-        self.encode = ChunkEncoder(hashlib.sha256(model + pattern.encode()).hexdigest(), self.encode_strings).encode
-
-    def encode_strings(self, strings: list[str]) -> list[list[int]]:
-        """Ids of each string, pre-token by pre-token."""
-        words = [self.pattern.findall(string) for string in strings]
-        distinct = {word: word.encode("utf-8", "replace") for found in words for word in found}
-        # a pre-token that is itself in the vocabulary is that token, whatever its merges
-        ids = {word: self.whole[raw] for word, raw in distinct.items() if raw in self.whole}
-        rest = [word for word in distinct if word not in ids]
-        ids.update(zip(rest, self.pieces.encode([as_characters(distinct[word]) for word in rest], num_threads=1)))
-        return [[i for word in found for i in ids[word]] for found in words]
+        chunks = ChunkEncoder(hashlib.sha256(model).hexdigest(), self.encode_words, pattern)
+        self.encode, self.encode_all = chunks.encode, chunks.encode_all
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of each pre-token; one that is itself in the vocabulary is that token, whatever its merges."""
+        raw = [word.encode("utf-8", "replace") for word in words]
+        ids = [self.whole.get(r) for r in raw]
+        rest = [k for k, found in enumerate(ids) if found is None]
+        for k, found in zip(rest, self.pieces.encode([as_characters(raw[k]) for k in rest], num_threads=1)):
+            ids[k] = found
+        return ids
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
@@ -131,7 +127,7 @@ def encode_documents(
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(*packed.value, pattern)
         for batch in batches:
-            rows = [describe(encoder, encoder.encode(text)) for text in batch["text"]]
+            rows = [describe(encoder, ids) for ids in encoder.encode_all(batch["text"])]
             new = pd.DataFrame({name: [row[k] for row in rows] for k, name in enumerate(added.names)}, index=batch.index)
             yield pd.concat([batch[carried], new], axis=1)
 

@@ -10,46 +10,73 @@ worker and is emptied when full.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import regex
+
+#: The pattern that splits texts into pre-tokens for the byte-level vocabularies.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Chunks remembered before the memory is emptied; about 150 MB.
 REMEMBERED = 800_000
+#: Chunks of texts that are looked up together.
+HELD = 200_000
 
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_SPACE = re.compile(r"\s\s|^\s|\s$")
 _memories: dict[str, dict[str, bytes]] = {}
 
 
-def chunks(text: str) -> list[str]:
-    """The text cut at each single blank between other characters; the blanks are left out."""
-    return _SINGLE_BLANK.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
-
-
 class ChunkEncoder:
-    """Encodes texts with ``encode``, which returns the ids of each of a list of strings.
+    """Encodes texts with ``encode_words``, which returns the ids of each of a list of pre-tokens.
 
     ``name`` tells the memories of different vocabularies apart.
     """
 
-    def __init__(self, name: str, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode_strings, self.known = encode, _memories.setdefault(name, {})
+    def __init__(self, name: str, encode_words: Callable[[list[str]], list[list[int]]], pattern: str = SPLIT_PATTERN):
+        self.encode_words, self.pattern = encode_words, regex.compile(pattern)
+        self.known = _memories.setdefault(f"{name} {pattern}", {})
+
+    def _encode_strings(self, strings: list[str]) -> list[bytes]:
+        """Ids of each string, pre-token by pre-token."""
+        split = [self.pattern.findall(string) for string in strings]
+        words = list({word for found in split for word in found})
+        ids = dict(zip(words, (array("I", found).tobytes() for found in self.encode_words(words))))
+        return [ids[found[0]] if len(found) == 1 else b"".join([ids[word] for word in found]) for found in split]
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each text, in order; none for a null or empty one.  New chunks of many texts are encoded together."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text.split(" ") if text else [])
+            size += len(held[-1])
+            if size > HELD:
+                yield from self._join(held)
+                held, size = [], 0
+        yield from self._join(held)
 
     def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a text; none for a null or empty one."""
-        if not text:
-            return np.empty(0, dtype=np.uint32)
-        parts = chunks(text)
-        # only the first chunk has no blank before it; no other chunk begins with one
-        parts[0] = " " + parts[0]
+        """Ids of one text."""
+        return next(self.encode_all([text]))
+
+    def _join(self, split: list[list[str]]) -> Iterator[np.ndarray]:
         known = self.known
-        try:
-            return np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.uint32)
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = [part for part in set(parts) if part not in known]
-            ids = self.encode_strings([part[1:] if part[0] == " " else " " + part for part in new])
-            known.update((part, np.array(i, dtype=np.uint32).tobytes()) for part, i in zip(new, ids))
-            return np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.uint32)
+        if len(known) > REMEMBERED:
+            known.clear()
+        for parts in split:
+            if parts:  # only the first chunk has no blank before it; no other chunk begins with one
+                parts[0] = " " + parts[0]
+        new = set().union(*split).difference(known)
+        # white space after a blank belongs to a longer run, which must not be cut
+        runs = {part for part in new if not part or part[0] != " " and part[0].isspace()}
+        if runs:
+            for k, parts in enumerate(split):
+                if not runs.isdisjoint(parts):
+                    split[k] = _SINGLE_BLANK.split(" ".join(parts)[1:])
+                    split[k][0] = " " + split[k][0]
+            new = set().union(*split).difference(known)
+        new = list(new)
+        known.update(zip(new, self._encode_strings([part[1:] if part[0] == " " else " " + part for part in new])))
+        for parts in split:
+            yield np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.uint32)

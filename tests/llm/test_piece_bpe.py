@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 
 import numpy as np
 import pytest
 import tiktoken
 
-from meridian.llm.piece_bpe import SPLIT_PATTERN, PieceEncoder, encode_documents, read_ranks, round_trip, serialise_model
+from meridian.llm.piece_bpe import PieceEncoder, encode_documents, read_ranks, round_trip, serialise_model
+from meridian.llm.pretokens import SPLIT_PATTERN
 
 #: Made-up odd texts.
 TEXTS = [
@@ -59,3 +61,12 @@ def test_clashing_columns_and_empty_table(spark, ranks):
     assert out.columns == ["doc_id", "text", "note", "n_tokens", "ids_sha256", "decoded_sha256"]
     assert sorted(r.n_tokens for r in out.collect()) == [0, 1]
     assert encode_documents(docs.limit(0), ranks, round_trip, schema).collect() == []
+
+
+@pytest.mark.parametrize("first", ["a", " ", "\n", ""])
+def test_white_space_in_any_order(ranks, expected, first):
+    vocabulary = read_ranks(ranks)
+    encoder = PieceEncoder(serialise_model(vocabulary), vocabulary)
+    texts = [first + "".join(rest) for rest in itertools.product(["a", " ", "\n", "\xa0"], repeat=6)]
+    assert [ids.tolist() for ids in encoder.encode_all(texts)] == expected.encode_ordinary_batch(texts)
+    assert all(encoder.encode(text).tolist() == expected.encode_ordinary(text) for text in texts)
