@@ -4,12 +4,13 @@ The tree predicts a word from the words before it.  Its root holds word
 frequencies; a deeper state is a context of one to ``DEPTH`` words.  A context
 that ends in a frequent word says little, so it is extended to the left until it
 holds a rarer word; the result is the candidate state of a position.  A
-candidate is retained if the words that follow it repeatedly diverge from the
-frequencies at the root.  Each position is scored in its longest retained suffix
-state: repeated followers by their discounted share, all others by what is left,
-dealt out like at the root.  At the root, absolute discounting moves mass from
+candidate is retained if one of the words that follow it repeatedly is much more
+frequent there than at the root.  Each position is scored in its longest
+retained suffix state: repeated followers by their discounted share, all others
+by what is left, dealt out like at the root.  At the root, absolute discounting moves mass from
 seen words to one symbol that stands for all unseen ones, so the probabilities
-of all words and that symbol add up to 1.
+of all words and that symbol add up to 1 (in a context to a little less, as its
+repeated followers get no part of what is left).
 
 Counts of all documents meet by hash in as many buckets as the corpus needs.
 Texts are scored in blocks, and each block asks the buckets only for what occurs
@@ -20,6 +21,7 @@ summed up by block.  Neither counts nor states pass through the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,8 +36,10 @@ from meridian.operators.numbering import freeze
 
 #: Longest context in words, and the share of all tokens from which on a word is too frequent to end one.
 DEPTH, FREQUENT = 4, 1e-3
-#: Log-likelihood ratio by which the followers of a retained context differ from the root, and the discount per follower.
-DIVERGENCE, DISCOUNT = 8.0, 0.5
+#: Log-likelihood ratio that one follower of a retained context must reach against the root.
+DIVERGENCE = 10.0
+#: What is taken off the count of each word at the root, and of each follower of a context.
+ROOT_DISCOUNT, DISCOUNT = 0.75, 0.5
 #: Tokens that one bucket and one block hold on average, and tokens that a task gathers before it sends them.
 BUCKET_TOKENS, BLOCK_TOKENS, HELD_TOKENS = 1_000_000, 4_000_000, 2_000_000
 
@@ -50,8 +54,12 @@ def token_hashes(text: str | None) -> np.ndarray:
     return np.append(word_hashes(text), _END)
 
 
-def transitions(tokens: list[np.ndarray], share: np.ndarray) -> np.ndarray:
-    """For each token of some texts, the hash of its candidate context (48 bits) and of itself (16 bits)."""
+def transitions(tokens: list[np.ndarray], share: np.ndarray, buckets: int) -> np.ndarray:
+    """For each token of some texts, the hash of its candidate context with 16 bits of its own hash below.
+
+    The context has as many bits as keep collisions rare inside a bucket; fewer
+    bits take less room.
+    """
     padded = np.concatenate([part for text in tokens for part in (np.full(DEPTH, _START), text)])
     sizes = np.array([len(text) for text in tokens])
     place = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(sizes) + 1) * DEPTH, sizes)
@@ -60,7 +68,11 @@ def transitions(tokens: list[np.ndarray], share: np.ndarray) -> np.ndarray:
         before = padded[place - back]
         context = np.where(open_, mix(context * np.uint64(3) + before), context)
         open_ &= share[before % np.uint64(_CLASSES)] >= FREQUENT
-    return context & ~np.uint64(0xFFFF) | padded[place] & np.uint64(0xFFFF)
+    return context >> np.uint64(64 - _state_bits(buckets)) << np.uint64(16) | padded[place] & np.uint64(0xFFFF)
+
+
+def _state_bits(buckets: int) -> int:
+    return min(48, 34 + buckets.bit_length())
 
 
 def pack_sorted(keys: np.ndarray) -> bytes:
@@ -108,14 +120,14 @@ def _ask(docs: DataFrame, share: np.ndarray, buckets: int) -> DataFrame:
     def packed(block: int, texts: list, learnt: list) -> pd.DataFrame:
         weight = np.repeat(np.array(learnt, dtype=np.int64), [len(t) for t in texts])
         rows = []
-        for kind, keys in ((_WORD, np.concatenate(texts)), (_STATE, transitions(texts, share))):
+        for kind, bits, keys in ((_WORD, 64, np.concatenate(texts)), (_STATE, _state_bits(buckets) + 16, transitions(texts, share, buckets))):
             keys, counts = _summed(keys, weight)
             # keys are evenly spread hashes, so equal ranges make equal buckets; all words after one context share one
-            bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            bucket = ((keys >> np.uint64(bits - 32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
             for b in np.flatnonzero(np.diff(cuts)):
                 part = slice(cuts[b], cuts[b + 1])
-                rows.append((int(b), block, kind, pack_sorted(keys[part]), counts[part].astype(np.min_scalar_type(counts[part].max())).tobytes()))
+                rows.append((int(b), block, kind, pack_sorted(keys[part]), _short(counts[part])))
         return pd.DataFrame(rows, columns=["bucket", "block", "kind", "keys", "counts"])
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,28 +147,31 @@ def _ask(docs: DataFrame, share: np.ndarray, buckets: int) -> DataFrame:
     return docs.select("block", "text", "held_out").mapInPandas(ask, "bucket int, block long, kind int, keys binary, counts binary")
 
 
-def _answer_words(asked: list[np.ndarray], keys: np.ndarray, counts: np.ndarray) -> tuple[list[tuple], tuple]:
-    """Counts of the words of each question, and totals: tokens, words, words seen once and twice."""
-    found = [(pack_sorted(own), counts[np.searchsorted(keys, own)].astype("<i8").tobytes(), b"") for own in asked]
-    return found, (int(counts.sum()), int((counts > 0).sum()), int((counts == 1).sum()), int((counts == 2).sum()))
+def _short(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
 
 
-def _answer_states(asked: list[np.ndarray], keys: np.ndarray, counts: np.ndarray, share: np.ndarray) -> list[tuple]:
-    """For questions in retained contexts: the follower's own share, and what the context leaves to the root."""
+def _long(packed: bytes, keys: np.ndarray) -> np.ndarray:
+    return np.frombuffer(packed, dtype=f"<u{max(1, len(packed) // max(1, len(keys)))}").astype(np.int64)
+
+
+def _answer_states(asked: list[np.ndarray], keys: np.ndarray, counts: np.ndarray, share: np.ndarray) -> list[tuple[bytes, bytes]]:
+    """For questions in retained contexts: a repeated follower's share, or minus what the context leaves to others."""
     start = np.flatnonzero(np.diff(keys >> np.uint64(16), prepend=~(keys[:1] >> np.uint64(16))))
     size = np.diff(np.append(start, len(keys)))
-    total = np.repeat(np.add.reduceat(counts, start), size)
+    total = np.maximum(np.repeat(np.add.reduceat(counts, start), size), 1)
     repeated = counts >= 2
     usual = np.maximum(share[keys % np.uint64(_CLASSES)], 1e-9)
-    gain = np.where(repeated, counts * np.log(np.maximum(counts, 1) / np.maximum(total, 1) / usual), 0.0)
-    retained = np.repeat(np.add.reduceat(gain, start) >= DIVERGENCE, size)
-    own = np.where(repeated & retained, (counts - DISCOUNT) / np.maximum(total, 1), 0.0)
-    left = 1 - np.repeat(np.add.reduceat(own, start), size)
+    gain = np.where(repeated, counts * np.log(np.maximum(counts, 1) / total / usual), 0.0)
+    retained = np.repeat(np.maximum.reduceat(gain, start) >= DIVERGENCE, size)
+    own = np.where(repeated & retained, (counts - DISCOUNT) / total, 0.0)
+    value = np.where(own > 0, own, np.repeat(np.add.reduceat(own, start), size) - 1)
     found = []
     for part in asked:
         at = np.searchsorted(keys, part)
         at = at[retained[at]]
-        found.append((pack_sorted(keys[at]), own[at].astype("<f4").tobytes(), left[at].astype("<f4").tobytes()))
+        found.append((pack_sorted(keys[at]), value[at].astype("<f4").tobytes()))
     return found
 
 
@@ -165,24 +180,24 @@ def _answer(group: pd.DataFrame, share: np.ndarray) -> pd.DataFrame:
     rows = []
     for kind, part in group.groupby("kind"):
         asked = [unpack_sorted(k) for k in part["keys"]]
-        counted = [np.frombuffer(c, dtype=f"<u{len(c) // len(k)}").astype(np.int64) for k, c in zip(asked, part["counts"])]
+        counted = [_long(c, k) for k, c in zip(asked, part["counts"])]
         keys, counts = _summed(np.concatenate(asked), np.concatenate(counted))
         if kind == _WORD:
-            found, totals = _answer_words(asked, keys, counts)
-            rows.append((0, _TOTALS, None, None, None, *totals))
+            found = [(pack_sorted(own), _short(counts[np.searchsorted(keys, own)])) for own in asked]
+            rows.append((0, _TOTALS, None, None, int((counts > 0).sum()), int(counts.sum())))
         else:
             found = _answer_states(asked, keys, counts, share)
-        rows += [(block, kind, *answer, 0, 0, 0, 0) for block, answer in zip(part["block"], found)]
-    return pd.DataFrame(rows, columns=["block", "kind", "keys", "first", "second", "tokens", "words", "once", "twice"])
+        rows += [(block, kind, *answer, 0, 0) for block, answer in zip(part["block"], found)]
+    return pd.DataFrame(rows, columns=["block", "kind", "keys", "values", "words", "tokens"])
 
 
-def _table(answers: pd.DataFrame, kind: int, types: tuple[str, str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted keys of a block with their two values."""
+def _table(answers: pd.DataFrame, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of a block with their values."""
     own = answers[answers["kind"] == kind]
-    keys = np.concatenate([unpack_sorted(k) for k in own["keys"]] or [np.empty(0, np.uint64)])
-    values = [np.concatenate([np.frombuffer(v, dtype=t) for v in own[c]] or [np.empty(0, t)]) for c, t in zip(("first", "second"), types)]
-    keys, order = np.unique(keys, return_index=True)
-    return keys, values[0][order], values[1][order] if len(values[1]) else values[1]
+    keys = [unpack_sorted(k) for k in own["keys"]]
+    values = [_long(v, k) if kind == _WORD else np.frombuffer(v, dtype="<f4") for k, v in zip(keys, own["values"])]
+    keys, order = np.unique(np.concatenate([*keys, np.empty(0, np.uint64)]), return_index=True)
+    return keys, np.concatenate([*values, np.empty(0, np.int64 if kind == _WORD else np.float32)])[order]
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -202,32 +217,40 @@ def score_texts(docs: DataFrame) -> DataFrame:
     # texts of one file have much in common with each other, so they share a block
     placed = docs.select("doc_id", "text", "held_out", F.xxhash64(F.input_file_name(), parts).alias("block"))
     buckets = 1 + tokens // BUCKET_TOKENS
-    schema = "block long, kind int, keys binary, first binary, second binary, tokens long, words long, once long, twice long"
-    answers = freeze(_ask(placed, share, buckets).groupBy("bucket").applyInPandas(lambda g: _answer(g, share), schema))
-    total = answers.where(F.col("kind") == _TOTALS).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "words", "once", "twice"))).first()
-    discount = total.once / (total.once + 2 * total.twice) if total.once else 0.5
+    schema = "block long, kind int, keys binary, values binary, words long, tokens long"
+    answers = _ask(placed, share, buckets).groupBy("bucket").applyInPandas(lambda g: _answer(g, share), schema)
 
     def score(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        words, counts, _ = _table(found, _WORD, ("<i8", "<i8"))
-        states, own, left = _table(found, _STATE, ("<f4", "<f4"))
-        rows = []
+        """Sums of logarithms per text, to which the totals of the corpus are still to be added, and the totals."""
+        (words, counts), (states, values), rows = _table(found, _WORD), _table(found, _STATE), []
         for doc_id, text, out in zip(texts["doc_id"], texts["text"], texts["held_out"]):
             hashes = token_hashes(text)
             seen = counts[np.searchsorted(words, hashes)]
-            base = np.log10((seen + 1) / (total.tokens + total.words + 1)).sum()
-            unseen = discount * total.words if total.words else 1.0
-            chance = np.where(seen > 0, seen - discount, unseen) / max(total.tokens, 1)
+            value = np.full(len(hashes), -1.0)
             if len(states):
-                keys = transitions([hashes], share)
+                keys = transitions([hashes], share, buckets)
                 at = np.minimum(np.searchsorted(states, keys), len(states) - 1)
-                chance = np.where(states[at] == keys, own[at] + left[at] * chance, chance)
-            rows.append((doc_id, out, len(hashes), int((seen > 0).sum()), total.tokens, base, np.log10(chance).sum()))
-        out = pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-        return out.astype({"doc_id": texts["doc_id"].dtype})
+                value = np.where(states[at] == keys, values[at], value)
+            root = np.where(value > 0, 1.0, np.where(seen > 0, seen - ROOT_DISCOUNT, 1.0))
+            parts = (np.log10(np.maximum(np.abs(value), 1e-9)) + np.log10(root)).sum()
+            known, new = int(((value <= 0) & (seen > 0)).sum()), int(((value <= 0) & (seen == 0)).sum())
+            rows.append((doc_id, out, len(hashes), int((seen > 0).sum()), np.log10(seen + 1.0).sum(), parts, known, new, None, None))
+        totals = found[found["kind"] == _TOTALS]
+        rows += [(None, None, None, None, None, None, None, None, *t) for t in zip(totals["words"], totals["tokens"])]
+        columns = ["doc_id", "held_out", "n_tokens", "n_known", "base", "parts", "known", "new", "words", "tokens"]
+        whole = {c: "Int64" for c in ("n_tokens", "n_known", "known", "new", "words", "tokens")}
+        return pd.DataFrame(rows, columns=columns, dtype=object).astype({**whole, "base": float, "parts": float})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    result = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return placed.groupBy("block").cogroup(answers.where(F.col("kind") != _TOTALS).groupBy("block")).applyInPandas(score, result)
+    result = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, parts double, known long, new long, words long, tokens long"
+    sums = freeze(placed.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, result))
+    total = sums.agg(F.coalesce(F.sum("words"), F.lit(0)).alias("words"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens")).first()
+    unseen = math.log10(ROOT_DISCOUNT * total.words / total.tokens) if total.tokens else 0.0
+    return sums.where("n_tokens is not null").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total.tokens).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * math.log10(total.tokens + total.words + 1)).alias("base_score"),
+        (F.col("parts") - F.col("known") * math.log10(max(total.tokens, 1)) + F.col("new") * unseen).alias("score"),
+    )
 
 
 def run_suffix_tree_scores(spark: SparkSession, base_dir: str) -> DataFrame:
