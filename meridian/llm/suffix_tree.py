@@ -36,8 +36,8 @@ from meridian.operators.numbering import freeze
 
 #: Longest context in words, and the share of all tokens from which on a word is too frequent to end one.
 DEPTH, FREQUENT = 4, 1e-3
-#: Log-likelihood ratio that one follower of a retained context must reach against the root.
-DIVERGENCE = 10.0
+#: What one follower of a retained context must reach: its share there, and its log-likelihood ratio against the root.
+SHARE, DIVERGENCE = 0.05, 10.0
 #: What is taken off the count of each word at the root, and of each follower of a context.
 ROOT_DISCOUNT, DISCOUNT = 0.75, 0.5
 #: Tokens that one bucket and one block hold on average, and tokens that a task gathers before it sends them.
@@ -161,7 +161,7 @@ def _answer_states(asked: list[np.ndarray], keys: np.ndarray, counts: np.ndarray
     start = np.flatnonzero(np.diff(keys >> np.uint64(16), prepend=~(keys[:1] >> np.uint64(16))))
     size = np.diff(np.append(start, len(keys)))
     total = np.maximum(np.repeat(np.add.reduceat(counts, start), size), 1)
-    repeated = counts >= 2
+    repeated = (counts >= 2) & (counts >= SHARE * total)
     usual = np.maximum(share[keys % np.uint64(_CLASSES)], 1e-9)
     gain = np.where(repeated, counts * np.log(np.maximum(counts, 1) / total / usual), 0.0)
     retained = np.repeat(np.maximum.reduceat(gain, start) >= DIVERGENCE, size)
