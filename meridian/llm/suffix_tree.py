@@ -41,7 +41,7 @@ SHARE, DIVERGENCE = 0.05, 10.0
 #: What is taken off the count of each word at the root, and of each follower of a context.
 ROOT_DISCOUNT, DISCOUNT = 0.75, 0.5
 #: Tokens that one bucket and one block hold on average, and tokens that a task gathers before it sends them.
-BUCKET_TOKENS, BLOCK_TOKENS, HELD_TOKENS = 1_000_000, 4_000_000, 2_000_000
+BUCKET_TOKENS, BLOCK_TOKENS, HELD_TOKENS = 1_000_000, 10_000_000, 5_000_000
 
 _END, _START = np.uint64(0x5DEECE66D5DEECE7), np.uint64(0x2545F4914F6CDD1D)
 #: Words fall into so many classes, whose frequencies every task knows.
@@ -72,7 +72,16 @@ def transitions(tokens: list[np.ndarray], share: np.ndarray, buckets: int) -> np
 
 
 def _state_bits(buckets: int) -> int:
-    return min(48, 34 + buckets.bit_length())
+    return min(48, 32 + buckets.bit_length())
+
+
+def _word_bits(buckets: int) -> int:
+    """Bits of a word's hash that tell all words of a corpus apart."""
+    return min(64, 48 + buckets.bit_length())
+
+
+def word_keys(tokens: np.ndarray, buckets: int) -> np.ndarray:
+    return tokens >> np.uint64(64 - _word_bits(buckets))
 
 
 def pack_sorted(keys: np.ndarray) -> bytes:
@@ -120,7 +129,7 @@ def _ask(docs: DataFrame, share: np.ndarray, buckets: int) -> DataFrame:
     def packed(block: int, texts: list, learnt: list) -> pd.DataFrame:
         weight = np.repeat(np.array(learnt, dtype=np.int64), [len(t) for t in texts])
         rows = []
-        for kind, bits, keys in ((_WORD, 64, np.concatenate(texts)), (_STATE, _state_bits(buckets) + 16, transitions(texts, share, buckets))):
+        for kind, bits, keys in ((_WORD, _word_bits(buckets), word_keys(np.concatenate(texts), buckets)), (_STATE, _state_bits(buckets) + 16, transitions(texts, share, buckets))):
             keys, counts = _summed(keys, weight)
             # keys are evenly spread hashes, so equal ranges make equal buckets; all words after one context share one
             bucket = ((keys >> np.uint64(bits - 32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
@@ -183,7 +192,10 @@ def _answer(group: pd.DataFrame, share: np.ndarray) -> pd.DataFrame:
         counted = [_long(c, k) for k, c in zip(asked, part["counts"])]
         keys, counts = _summed(np.concatenate(asked), np.concatenate(counted))
         if kind == _WORD:
-            found = [(pack_sorted(own), _short(counts[np.searchsorted(keys, own)])) for own in asked]
+            found = []
+            for own in asked:  # most words occur once, so only the others are told
+                count = counts[np.searchsorted(keys, own)]
+                found.append((pack_sorted(own[count != 1]), _short(count[count != 1])))
             rows.append((0, _TOTALS, None, None, int((counts > 0).sum()), int(counts.sum())))
         else:
             found = _answer_states(asked, keys, counts, share)
@@ -200,6 +212,14 @@ def _table(answers: pd.DataFrame, kind: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.concatenate([*values, np.empty(0, np.int64 if kind == _WORD else np.float32)])[order]
 
 
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
+    """Values of the wanted keys, and the default for keys that are not there."""
+    if not len(keys):
+        return np.full(len(wanted), default)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for each row of ``docs``.
 
@@ -225,12 +245,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         (words, counts), (states, values), rows = _table(found, _WORD), _table(found, _STATE), []
         for doc_id, text, out in zip(texts["doc_id"], texts["text"], texts["held_out"]):
             hashes = token_hashes(text)
-            seen = counts[np.searchsorted(words, hashes)]
-            value = np.full(len(hashes), -1.0)
-            if len(states):
-                keys = transitions([hashes], share, buckets)
-                at = np.minimum(np.searchsorted(states, keys), len(states) - 1)
-                value = np.where(states[at] == keys, values[at], value)
+            seen = _look_up(words, counts, word_keys(hashes, buckets), 1)
+            value = _look_up(states, values, transitions([hashes], share, buckets), -1)
             root = np.where(value > 0, 1.0, np.where(seen > 0, seen - ROOT_DISCOUNT, 1.0))
             parts = (np.log10(np.maximum(np.abs(value), 1e-9)) + np.log10(root)).sum()
             known, new = int(((value <= 0) & (seen > 0)).sum()), int(((value <= 0) & (seen == 0)).sum())
