@@ -66,7 +66,7 @@ def transitions(tokens: list[np.ndarray], share: np.ndarray, buckets: int) -> np
     context, open_ = np.zeros(len(place), dtype=np.uint64), np.ones(len(place), dtype=bool)
     for back in range(1, DEPTH + 1):
         before = padded[place - back]
-        context = np.where(open_, mix(context * np.uint64(3) + before), context)
+        np.copyto(context, mix(context * np.uint64(3) + before), where=open_)
         open_ &= share[before % np.uint64(_CLASSES)] >= FREQUENT
     return context >> np.uint64(64 - _state_bits(buckets)) << np.uint64(16) | padded[place] & np.uint64(0xFFFF)
 
@@ -129,7 +129,8 @@ def _ask(docs: DataFrame, share: np.ndarray, buckets: int) -> DataFrame:
     def packed(block: int, texts: list, learnt: list) -> pd.DataFrame:
         weight = np.repeat(np.array(learnt, dtype=np.int64), [len(t) for t in texts])
         rows = []
-        for kind, bits, keys in ((_WORD, _word_bits(buckets), word_keys(np.concatenate(texts), buckets)), (_STATE, _state_bits(buckets) + 16, transitions(texts, share, buckets))):
+        for kind, bits in ((_WORD, _word_bits(buckets)), (_STATE, _state_bits(buckets) + 16)):
+            keys = word_keys(np.concatenate(texts), buckets) if kind == _WORD else transitions(texts, share, buckets)
             keys, counts = _summed(keys, weight)
             # keys are evenly spread hashes, so equal ranges make equal buckets; all words after one context share one
             bucket = ((keys >> np.uint64(bits - 32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
@@ -180,7 +181,7 @@ def _answer_states(asked: list[np.ndarray], keys: np.ndarray, counts: np.ndarray
     for part in asked:
         at = np.searchsorted(keys, part)
         at = at[retained[at]]
-        found.append((pack_sorted(keys[at]), value[at].astype("<f4").tobytes()))
+        found.append((pack_sorted(keys[at]), value[at].astype("<f2").tobytes()))  # off by a thousandth at most
     return found
 
 
@@ -207,7 +208,7 @@ def _table(answers: pd.DataFrame, kind: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys of a block with their values."""
     own = answers[answers["kind"] == kind]
     keys = [unpack_sorted(k) for k in own["keys"]]
-    values = [_long(v, k) if kind == _WORD else np.frombuffer(v, dtype="<f4") for k, v in zip(keys, own["values"])]
+    values = [_long(v, k) if kind == _WORD else np.frombuffer(v, dtype="<f2").astype(np.float32) for k, v in zip(keys, own["values"])]
     keys, order = np.unique(np.concatenate([*keys, np.empty(0, np.uint64)]), return_index=True)
     return keys, np.concatenate([*values, np.empty(0, np.int64 if kind == _WORD else np.float32)])[order]
 
