@@ -19,8 +19,8 @@ import regex
 #: The pattern that splits texts into pre-tokens for the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Chunks remembered before the memory is emptied; about 150 MB.
-REMEMBERED = 800_000
+#: Chunks remembered before the memory is emptied; about 120 MB.
+REMEMBERED = 600_000
 #: Chunks of texts that are looked up together.
 HELD = 200_000
 
