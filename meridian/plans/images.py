@@ -72,9 +72,9 @@ def softmax(values: Column) -> Column:
 
 
 def class_probabilities(embeddings: DataFrame) -> DataFrame:
-    """(vec_id, label, probs): softmax of each row's first 10 embedding values."""
+    """(vec_id, label, probs): softmax of each row's first 10 embedding values, NULL for rows with fewer."""
     first = F.transform(F.slice(F.col("embedding"), 1, N_CLASSES), lambda v: v.cast("double"))
-    return embeddings.where(F.size("embedding") >= N_CLASSES).select("vec_id", "label", softmax(first).alias("probs"))
+    return embeddings.select("vec_id", "label", F.when(F.size("embedding") >= N_CLASSES, softmax(first)).alias("probs"))
 
 
 def argmax_labels(probs: DataFrame, names: Sequence[str] = DEFAULT_CLASS_NAMES) -> DataFrame:
@@ -93,8 +93,8 @@ def argmax_labels(probs: DataFrame, names: Sequence[str] = DEFAULT_CLASS_NAMES)
 
 
 def image_log_loss(probs: DataFrame) -> DataFrame:
-    """Mean categorical cross-entropy (p clipped) and accuracy over rows labelled 0..9."""
-    rows = probs.where(F.col("label").between(0, N_CLASSES - 1))
+    """Mean categorical cross-entropy (p clipped) and accuracy over rows labelled 0..9 that have probabilities."""
+    rows = probs.where(F.col("label").between(0, N_CLASSES - 1) & F.col("probs").isNotNull())
     p = F.element_at("probs", F.col("label") + 1)
     clipped = F.least(F.greatest(p, F.lit(LOG_EPS)), F.lit(1.0 - LOG_EPS))
     pred = F.array_position(F.col("probs"), F.array_max("probs")) - 1

@@ -72,17 +72,19 @@ def proposal_register(checked: DataFrame) -> DataFrame:
 
 
 def proposal_tally(checked: DataFrame, register: DataFrame, companies: DataFrame) -> DataFrame:
-    """Votes per registered proposal; a member's first confirm decides, early confirms do not count."""
-    votes = checked.where(F.col("authorized") & (F.col("action") == "confirm")).groupBy(
-        "company", "proposal_id", "sender"
-    ).agg(F.min("seq").alias("first_seq"))
+    """Votes per registered proposal; a member's first confirm decides, early confirms do not count.
+
+    ``early_votes`` counts every early confirm call, also repeated ones of a member.
+    """
+    votes = checked.where(F.col("authorized") & (F.col("action") == "confirm")).select("company", "proposal_id", "sender", "seq")
     reg = register.select("company", "proposal_id", F.col("seq").alias("proposal_seq"))
-    judged = reg.join(votes, ["company", "proposal_id"], "left")
+    judged = reg.join(votes, ["company", "proposal_id"], "left").groupBy("company", "proposal_id", "proposal_seq", "sender").agg(
+        F.min("seq").alias("first_seq"), F.count_if(F.col("seq") < F.col("proposal_seq")).alias("early")
+    )
     counted = F.col("first_seq") > F.col("proposal_seq")
-    early = F.col("first_seq") < F.col("proposal_seq")
     per = judged.groupBy("company", "proposal_id").agg(
         F.count(F.when(counted, True)).alias("votes"),
-        F.count(F.when(early, True)).alias("early_votes"),
+        F.sum("early").alias("early_votes"),
         F.max(F.when(counted, F.col("first_seq"))).alias("__last_vote"),
     )
     boards = companies.select("company", F.size(F.array_distinct("board")).cast("long").alias("board_size"))
@@ -160,7 +162,7 @@ def token_supply(legs: DataFrame) -> DataFrame:
 def ledger_overdrafts(legs: DataFrame) -> DataFrame:
     """Debit legs after which the holder's running balance (in seq order) is negative."""
     run = segmented_running_sum(legs, ["company", "token_id", "holder"], ["seq", "leg"], ["amount"], suffix="_after")
-    return run.where((F.col("amount") < 0) & (F.col("amount_after") < 0)).select(
+    return run.where((F.col("leg") == 0) & (F.col("amount_after") < 0)).select(
         "company", "seq", "token_id", "holder", (-F.col("amount")).cast(DEC).alias("amount"),
         F.col("amount_after").cast(DEC).alias("balance_after"),
     )
@@ -258,10 +260,13 @@ reg AS (
   SELECT company, row_number() OVER (PARTITION BY company ORDER BY seq) AS proposal_id, sender AS proposer, seq, called_at
   FROM a WHERE authorized AND action = 'propose'),
 v AS (SELECT company, proposal_id, sender, min(seq) AS first_seq FROM a WHERE authorized AND action = 'confirm' GROUP BY 1, 2, 3),
+early AS (
+  SELECT r.company, r.proposal_id, count(*) AS n FROM reg r
+  JOIN a ON a.company = r.company AND a.proposal_id = r.proposal_id AND a.seq < r.seq AND a.authorized AND a.action = 'confirm' GROUP BY 1, 2),
 t0 AS (
   SELECT r.company, r.proposal_id,
     count(CASE WHEN v.first_seq > r.seq THEN 1 END) AS votes,
-    count(CASE WHEN v.first_seq < r.seq THEN 1 END) AS early_votes,
+    coalesce(any_value((SELECT n FROM early e WHERE e.company = r.company AND e.proposal_id = r.proposal_id)), 0) AS early_votes,
     max(CASE WHEN v.first_seq > r.seq THEN v.first_seq END) AS last_vote
   FROM reg r LEFT JOIN v ON v.company = r.company AND v.proposal_id = r.proposal_id GROUP BY 1, 2),
 tally AS (
@@ -302,7 +307,7 @@ LEDGER_OVERDRAFTS_SQL = LEDGER_BASE_SQL + """
 , run AS (SELECT *, sum(amount) OVER (PARTITION BY company, token_id, holder ORDER BY seq, leg
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS after FROM legs)
 SELECT company, seq, token_id, holder, CAST(-amount AS DECIMAL(38,0)) AS amount, CAST(after AS DECIMAL(38,0)) AS balance_after
-FROM run WHERE amount < 0 AND after < 0
+FROM run WHERE leg = 0 AND after < 0
 """
 
 

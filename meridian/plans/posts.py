@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meridian.functions.calendar import date_literal, month_name, month_name_of, parse_as_of, reporting_month, week_of_month
 from meridian.operators.numbering import ordered_index
 from meridian.plans import DEFAULT_AS_OF
-from meridian.sources.sinks import period_overwrite, summary_update
+from meridian.sources.sinks import slice_overwrite, summary_update
 from meridian.sources.tables import read_table
 
 DEFAULT_AUTHOR = "admin.korporat@corp.example"
@@ -75,9 +75,9 @@ def post_label_summary(
 
 
 def publish_monthly_post_report(report: DataFrame, table_path: str, as_of=DEFAULT_AS_OF) -> str:
-    """Replace only the reporting month's slice of the post report table at ``table_path``."""
+    """Replace only the reporting month's slice of the post report table at ``table_path``; a month without posts becomes empty."""
     lo, _ = reporting_month(parse_as_of(as_of))
-    return period_overwrite(report.withColumn("report_month", F.lit(lo.strftime("%Y-%m"))), table_path, ["report_month"])
+    return slice_overwrite(report, table_path, "report_month", lo.strftime("%Y-%m"))
 
 
 def publish_post_label_summary(

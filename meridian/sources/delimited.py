@@ -36,13 +36,13 @@ def csv_headerless(
     )
 
 
-def numeric_matrix_scan(spark: SparkSession, path: str, width: int, label: str = "label") -> DataFrame:
-    """All-numeric CSV: the first ``width`` cells become a feature array, the next one the label.
+def numeric_matrix_scan(spark: SparkSession, path: str, width: int, label: str = "label", skip_first_line: bool = True) -> DataFrame:
+    """All-numeric CSV with a header line: the first ``width`` cells become a feature array, the next one the label.
 
     Cells that do not parse become NULL elements instead of failing the read.
     """
     names = [f"c{i}" for i in range(width + 1)]
-    raw = spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).option("header", False).csv(path)
+    raw = spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).option("header", skip_first_line).csv(path)
     feats = F.array(*[F.col(n).try_cast("double") for n in names[:width]])
     return raw.select(feats.alias("features"), F.col(names[width]).try_cast("double").alias(label))
 

@@ -20,6 +20,12 @@ def report_overwrite(df: DataFrame, path: str) -> str:
     return path
 
 
+def slice_overwrite(df: DataFrame, path: str, column: str, value: str) -> str:
+    """Replace the slice ``column = value`` of the table at ``path`` by ``df``, also when ``df`` has no rows."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    return path
+
+
 def period_overwrite(df: DataFrame, path: str, period_cols: Sequence[str]) -> str:
     """Replace only the period partitions present in ``df``; other periods stay untouched."""
     (

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,9 +29,22 @@ def folder_stream(
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The one-file table ``<base_dir>/<name>.parquet`` as a stream."""
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema
-    return folder_stream(spark, base_dir, schema, f"{name}.parquet", max_files_per_trigger)
+    """The table ``<base_dir>/<name>.parquet``, one file or a folder of part files, as a stream."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    if all(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return folder_stream(spark, base_dir, table.schema, f"{name}.parquet", max_files_per_trigger)
+    return folder_stream(spark, path, table.schema, "*.parquet", max_files_per_trigger)
+
+
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 class ChangeLog:
@@ -50,9 +65,8 @@ class ChangeLog:
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH_COL).parquet(self.path)
 
     def _log(self, spark: SparkSession, schema: T.StructType) -> DataFrame | None:
-        try:
-            log = spark.read.parquet(self.path)
-        except Exception:
+        log = _read_if_written(spark, self.path)
+        if log is None:
             return None
         upto = self._snapshot_batch(spark)
         cols = [*schema.fieldNames(), BATCH_COL]
@@ -63,11 +77,8 @@ class ChangeLog:
         return recent.select(*cols)
 
     def _snapshot_batch(self, spark: SparkSession) -> int | None:
-        try:
-            marks = spark.read.parquet(self.snapshots).select("upto").distinct().collect()
-        except Exception:
-            return None
-        return max((r["upto"] for r in marks), default=None)
+        snapshots = _read_if_written(spark, self.snapshots)
+        return None if snapshots is None else snapshots.agg(F.max("upto")).first()[0]
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Newest row per key (rows of a replayed batch are identical and collapse)."""
@@ -92,15 +103,16 @@ class ChangeLog:
 
         Returns the last batch id covered by the newest snapshot (None when there is none).
         """
-        try:
-            last = spark.read.parquet(self.path).agg(F.max(BATCH_COL)).first()[0]
-        except Exception:
+        log = _read_if_written(spark, self.path)
+        if log is None:
             return None
+        last = log.agg(F.max(BATCH_COL)).first()[0]
         covered = self._snapshot_batch(spark)
         if last is None or (covered is not None and last - covered < min_new_batches) or (covered is None and last + 1 < min_new_batches):
             return covered
         table = self.current_groups(spark, grouped_by, schema) if grouped_by else self.current(spark, schema)
-        table.write.mode("errorifexists").parquet(f"{self.snapshots}/upto={int(last)}")
+        # a folder of its own for each attempt, so that an interrupted one is no obstacle
+        table.write.parquet(f"{self.snapshots}/upto={int(last)}/attempt={uuid.uuid4().hex}")
         return int(last)
 
 

@@ -43,7 +43,8 @@ def ledger_balance_stream(stream: DataFrame, companies: DataFrame, state_dir: st
         history = spark.read.parquet(landed_path).join(touched, "company", "left_semi").select(*calls_cols)
         history = freeze(history.dropDuplicates(["call_id"]))
         state = LedgerState(companies, history)
-        balances.append(token_balances(state.legs), batch_id)
+        # a row without a balance records each company touched: one that has lost its last holding keeps no old rows
+        balances.append(token_balances(state.legs).unionByName(touched, allowMissingColumns=True), batch_id)
 
     query = (
         stream.dropDuplicates(["call_id"])
@@ -54,7 +55,7 @@ def ledger_balance_stream(stream: DataFrame, companies: DataFrame, state_dir: st
     )
     run_to_completion(query)
     balances.compact(spark, BALANCE_SCHEMA, grouped_by=["company"], min_new_batches=COMPACT_EVERY)
-    return balances.current_groups(spark, ["company"], BALANCE_SCHEMA)
+    return balances.current_groups(spark, ["company"], BALANCE_SCHEMA).where("balance is not null")
 
 
 def run_ledger_balance_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

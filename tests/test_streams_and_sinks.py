@@ -233,7 +233,7 @@ def test_csv_sources_round_trip(spark, small_dir, tmp_out):
     rows = binary_feature_matrix(read_table(spark, small_dir, "embeddings")).where("label IS NOT NULL")
     flat = rows.select(*[F.col("features")[i].alias(f"f{i}") for i in range(30)], F.col("label").cast("double"))
     path = os.path.join(tmp_out, "matrix")
-    flat.write.option("header", False).csv(path)
+    flat.write.option("header", True).csv(path)
     back = numeric_matrix_scan(spark, path, 30)
     assert back.count() == rows.count()
     assert back.agg(F.sum("label")).first()[0] == rows.agg(F.sum("label")).first()[0]
