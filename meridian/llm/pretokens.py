@@ -28,6 +28,11 @@ _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 _memories: dict[str, dict[str, bytes]] = {}
 
 
+def _is_word(string: str) -> bool:
+    """Whether a string is letters only, with or without a blank before them, which the usual pattern leaves whole."""
+    return string.isalpha() or string[:1] == " " and string[1:].isalpha()
+
+
 class ChunkEncoder:
     """Encodes texts with ``encode_words``, which returns the ids of each of a list of pre-tokens.
 
@@ -40,7 +45,8 @@ class ChunkEncoder:
 
     def _encode_strings(self, strings: list[str]) -> list[bytes]:
         """Ids of each string, pre-token by pre-token."""
-        split = [self.pattern.findall(string) for string in strings]
+        plain = self.pattern.pattern == SPLIT_PATTERN
+        split = [[string] if plain and _is_word(string) else self.pattern.findall(string) for string in strings]
         words = list({word for found in split for word in found})
         ids = dict(zip(words, (array("I", found).tobytes() for found in self.encode_words(words))))
         return [ids[found[0]] if len(found) == 1 else b"".join([ids[word] for word in found]) for found in split]
