@@ -45,6 +45,34 @@ def coaching_completion_by_directorate(report: DataFrame) -> DataFrame:
     )
 
 
+def coaching_answer_coverage(employees: DataFrame, answers: DataFrame) -> DataFrame:
+    """Share of coaching questions answered by employee, manager and both, per cycle and directorate.
+
+    A question is one (cycle, reviewee, question order) of a rostered employee;
+    repeated answers count once, and blank answers are none.
+    """
+    roster = employees.where(
+        F.col("performance_role").isNotNull() & F.col("state").isin("active", "pending") & ~F.col("name").contains("Test")
+    ).select(F.col("employee_id").alias("reviewee_id"), "directorate")
+    given = F.coalesce(F.col("answer").rlike(r"(?U)\S"), F.lit(False))
+    questions = (
+        answers.where(F.col("phase_type").isin("self_review", "manager_review"))
+        .groupBy("cycle_id", "reviewee_id", "question_order")
+        .agg(
+            F.max(given & (F.col("phase_type") == "self_review")).cast("double").alias("employee"),
+            F.max(given & (F.col("phase_type") == "manager_review")).cast("double").alias("manager"),
+        )
+    )
+    return questions.join(roster, "reviewee_id").groupBy("cycle_id", "directorate").agg(
+        F.count(F.lit(1)).alias("questions"), F.avg("employee").alias("employee_share"), F.avg("manager").alias("manager_share"),
+        F.avg(F.col("employee") * F.col("manager")).alias("both_share"),
+    )
+
+
+def run_coaching_answer_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return coaching_answer_coverage(read_table(spark, base_dir, "employees"), read_table(spark, base_dir, "coaching_answers"))
+
+
 def run_coaching_report(
     spark: SparkSession, base_dir: str, cycle_id: int = DEFAULT_COACHING_CYCLE, as_of=DEFAULT_AS_OF
 ) -> DataFrame:

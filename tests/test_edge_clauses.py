@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from meridian.plans.classifiers import image_kfold_evaluate
+from meridian.plans.coaching import coaching_answer_coverage, run_coaching_answer_coverage
 from meridian.plans.images import argmax_labels, class_probabilities
 from meridian.plans.ledger import ledger_overdrafts, proposal_tally
 from meridian.sources.sinks import slice_overwrite
@@ -81,3 +82,14 @@ def test_an_interrupted_snapshot_is_no_obstacle(spark, tmp_out):
     log.append(rows, 0)
     os.makedirs(f"{tmp_out}/log_snapshots/upto=0/_temporary")
     assert log.compact(spark, rows.schema) == 0 and log.current(spark, rows.schema).collect() == rows.collect()
+
+
+def test_answer_coverage_counts_each_question_once(spark, small_dir):
+    people = [(1, "Ann", "active", "r", "d"), (2, "Test B", "active", "r", "d"), (3, "Cy", "deleted", "r", "d"), (4, "Di", "pending", "r", None)]
+    employees = spark.createDataFrame(people, "employee_id long, name string, state string, performance_role string, directorate string")
+    rows = [(8, 1, 1, "self_review", "yes"), (8, 1, 1, "self_review", None), (8, 1, 1, "manager_review", "  "), (8, 1, 2, "manager_review", "ok")]
+    rows += [(8, 1, 3, "peer_review", "x"), (8, 2, 1, "self_review", "x"), (8, 4, 1, "self_review", "a"), (8, 4, 1, "manager_review", "b")]
+    answers = spark.createDataFrame(rows, "cycle_id long, reviewee_id long, question_order int, phase_type string, answer string")
+    got = {r.directorate: tuple(r)[2:] for r in coaching_answer_coverage(employees, answers).collect()}
+    assert got == {"d": (2, 0.5, 0.5, 0.0), None: (1, 1.0, 1.0, 1.0)}
+    assert run_coaching_answer_coverage(spark, small_dir).where("both_share > least(employee_share, manager_share)").isEmpty()
