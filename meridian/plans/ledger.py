@@ -9,7 +9,10 @@ per holder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.context import job_dir
@@ -96,38 +99,38 @@ def proposal_tally(checked: DataFrame, register: DataFrame, companies: DataFrame
     )
 
 
-def approved_issuance(checked: DataFrame, tally: DataFrame) -> DataFrame:
-    """Authorized issue / reissue calls whose proposal was approved before the call."""
+def approved_mints(checked: DataFrame, tally: DataFrame) -> DataFrame:
+    """Authorized issue / reissue calls whose proposal was approved before the call, with the time of the call."""
     mints = checked.where(F.col("authorized") & F.col("action").isin("issue", "reissue"))
     ok = tally.where(F.col("approved")).select("company", "proposal_id", "approved_seq")
     backed = mints.join(ok, ["company", "proposal_id"], "inner").where(F.col("approved_seq") < F.col("seq"))
     amount = F.when(F.col("action") == "issue", F.col("origin_token_count")).otherwise(F.col("amount"))
     rows = backed.select(
         "company", "seq", "token_id", "proposal_id", F.col("system_address").alias("to_address"),
-        amount.cast(DEC).alias("amount"),
+        amount.cast(DEC).alias("amount"), "called_at",
     )
     uses = rows.groupBy("company", "proposal_id").agg(F.count(F.lit(1)).alias("proposal_uses"))
     return rows.join(uses, ["company", "proposal_id"]).select(
-        "company", "seq", "token_id", "proposal_id", "to_address", "amount", "proposal_uses"
+        "company", "seq", "token_id", "proposal_id", "to_address", "amount", "proposal_uses", "called_at"
     )
 
 
 def movements(checked: DataFrame, mints: DataFrame) -> DataFrame:
-    """Signed legs (company, seq, leg, token_id, holder, amount, kind); NULL amounts count 0.
+    """Signed legs (company, seq, called_at, leg, token_id, holder, amount, kind); NULL amounts count 0.
 
     ``leg`` orders the two legs of a transfer: the debit (0) before the credit (1).
     """
     zero = F.lit(0).cast(DEC)
     amt = F.coalesce(F.col("amount").cast(DEC), zero)
     mint_legs = mints.select(
-        "company", "seq", F.lit(1).alias("leg"), "token_id", F.col("to_address").alias("holder"),
+        "company", "seq", "called_at", F.lit(1).alias("leg"), "token_id", F.col("to_address").alias("holder"),
         amt.alias("amount"), F.lit("mint").alias("kind"),
     )
     moves = checked.where(F.col("authorized") & F.col("action").isin("transfer", "redeem"))
     legs = moves.select(
-        "company", "seq", "token_id", "action", "from_address", "to_address", amt.alias("__amt")
+        "company", "seq", "called_at", "token_id", "action", "from_address", "to_address", amt.alias("__amt")
     ).select(
-        "company", "seq", "token_id", "action",
+        "company", "seq", "called_at", "token_id", "action",
         F.explode(
             F.when(
                 F.col("action") == "transfer",
@@ -140,7 +143,7 @@ def movements(checked: DataFrame, mints: DataFrame) -> DataFrame:
             )
         ).alias("l"),
     ).select(
-        "company", "seq", "l.leg", "token_id", "l.holder", F.col("l.amount").cast(DEC).alias("amount"),
+        "company", "seq", "called_at", "l.leg", "token_id", "l.holder", F.col("l.amount").cast(DEC).alias("amount"),
         F.col("action").alias("kind"),
     )
     return mint_legs.unionByName(legs)
@@ -179,8 +182,9 @@ class LedgerState:
         self.checked = freeze(checked)
         self.register = proposal_register(self.checked)
         self.tally = proposal_tally(self.checked, self.register, companies)
-        self.mints = approved_issuance(self.checked, self.tally)
-        self.legs = movements(self.checked, self.mints)
+        mints = approved_mints(self.checked, self.tally)
+        self.mints = mints.drop("called_at")
+        self.legs = movements(self.checked, mints)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -311,17 +315,65 @@ FROM run WHERE leg = 0 AND after < 0
 """
 
 
+# Record dates of a year's shareholder register: the last day of each month.
+MONTH_ENDS_2021 = tuple(dt.date(2021 + m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for m in range(1, 13))
+
+
+def shareholder_register(legs: DataFrame, record_dates: Sequence[dt.date] = MONTH_ENDS_2021) -> DataFrame:
+    """Holders with a balance other than 0 on each record date, and their share of the token's supply that day.
+
+    One conditional sum per date gives a holder's balances on all dates in a
+    single grouped pass, so movements are never multiplied by the dates.  NULL
+    tokens and holders are values of their own.
+    """
+    dates = sorted(set(record_dates))
+    day = F.col("called_at").cast("date")
+    on = [f"on{i}" for i in range(len(dates))]
+    zero = F.lit(0).cast(DEC)
+    balances = legs.groupBy("company", "token_id", "holder").agg(
+        *[F.sum(F.when(day <= F.lit(d), F.col("amount")).otherwise(zero)).cast(DEC).alias(c) for d, c in zip(dates, on)]
+    )
+    supply = balances.groupBy(F.col("company").alias("__c"), F.col("token_id").alias("__t")).agg(
+        *[F.sum(c).cast(DEC).alias(f"supply_{c}") for c in on]
+    )
+    same_token = (F.col("company") == F.col("__c")) & F.col("token_id").eqNullSafe(F.col("__t"))
+    per_date = [
+        F.struct(F.lit(d).alias("record_date"), F.col(c).alias("balance"), F.col(f"supply_{c}").alias("supply"))
+        for d, c in zip(dates, on)
+    ]
+    rows = balances.join(supply, same_token).select("company", "token_id", "holder", F.inline(F.array(*per_date)))
+    share = F.when(F.col("supply") != 0, F.col("balance").cast("double") / F.col("supply").cast("double"))
+    return rows.where(F.col("balance") != 0).select(
+        "record_date", "company", "token_id", "holder", "balance", "supply", share.alias("share")
+    )
+
+
+def run_shareholder_register(
+    spark: SparkSession, base_dir: str, record_dates: Sequence[dt.date] = MONTH_ENDS_2021
+) -> DataFrame:
+    return shareholder_register(load_state(spark, base_dir).legs, record_dates)
+
+
+SHAREHOLDER_REGISTER_SQL = LEDGER_BASE_SQL + """
+, dates AS (SELECT CAST(unnest(generate_series(DATE '2021-02-01', DATE '2022-01-01', INTERVAL 1 MONTH)) - INTERVAL 1 DAY AS DATE) AS record_date),
+dated AS (SELECT legs.*, CAST(a.called_at AS DATE) AS day FROM legs JOIN a ON a.company = legs.company AND a.seq = legs.seq),
+b AS (SELECT record_date, company, token_id, holder, CAST(sum(amount) AS DECIMAL(38,0)) AS balance
+      FROM dates JOIN dated ON day <= record_date GROUP BY ALL),
+s AS (SELECT *, CAST(sum(balance) OVER (PARTITION BY record_date, company, token_id) AS DECIMAL(38,0)) AS supply FROM b)
+SELECT *, CASE WHEN supply <> 0 THEN CAST(balance AS DOUBLE) / CAST(supply AS DOUBLE) END AS share FROM s WHERE balance <> 0
+"""
+
+
 def token_holder_concentration(legs: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` largest positive holders of each token with their share of outstanding supply.
 
-    Holders are ranked per (company, token_id) by balance, then address, with
-    the skew-safe per-key numbering; the limit is the report's purpose.  The
-    share is NULL when the token's supply is not positive.
+    Holders are ranked per (company, token_id) by balance, then address; each
+    task keeps only its own ``top`` before the shuffle, so a token with very
+    many holders stays cheap.  The share is NULL when the supply is not positive.
     """
     balances = token_balances(legs).where(F.col("balance") > 0)
-    ranked = segmented_index(
-        balances, ["company", "token_id"], [F.col("balance").desc(), F.col("holder")], name="rank", start=1
-    ).where(F.col("rank") <= top)
+    largest = Window.partitionBy("company", "token_id").orderBy(F.col("balance").desc(), F.col("holder"))
+    ranked = balances.withColumn("rank", F.row_number().over(largest).cast("long")).where(F.col("rank") <= top)
     supply = token_supply(legs).select(F.col("company").alias("__c"), F.col("token_id").alias("__t"), "supply")
     cond = (ranked["company"] == supply["__c"]) & ranked["token_id"].eqNullSafe(supply["__t"])
     out = ranked.join(supply, cond, "left")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.context import job_dir
 from meridian.functions.calendar import date_literal, month_name, month_name_of, parse_as_of, reporting_month, week_of_month
-from meridian.operators.numbering import ordered_index
+from meridian.operators.numbering import ordered_index, segmented_index
 from meridian.plans import DEFAULT_AS_OF
-from meridian.sources.sinks import slice_overwrite, summary_update
+from meridian.sources.sinks import publish_table, slice_overwrite, summary_update
 from meridian.sources.tables import read_table
 
 DEFAULT_AUTHOR = "admin.korporat@corp.example"
@@ -35,11 +36,9 @@ def author_month_posts(posts: DataFrame, as_of=DEFAULT_AS_OF, author: str = DEFA
     )
 
 
-def monthly_post_report(
-    posts: DataFrame, as_of=DEFAULT_AS_OF, author: str = DEFAULT_AUTHOR, prefix: str = DEFAULT_URL_PREFIX
-) -> DataFrame:
-    """Report rows with link, blank brand, week of month, month name and a gap-free number from 1 (post id order)."""
-    rows = author_month_posts(posts, as_of, author).withColumns(
+def with_report_columns(posts: DataFrame, prefix: str) -> DataFrame:
+    """Add the report's link, blank brand, week of month and month name."""
+    return posts.withColumns(
         {
             "url": F.concat(F.lit(prefix), F.col("post_id").cast("string")),
             "brand": F.lit(""),
@@ -47,6 +46,13 @@ def monthly_post_report(
             "month": month_name("created_date"),
         }
     )
+
+
+def monthly_post_report(
+    posts: DataFrame, as_of=DEFAULT_AS_OF, author: str = DEFAULT_AUTHOR, prefix: str = DEFAULT_URL_PREFIX
+) -> DataFrame:
+    """Report rows with link, blank brand, week of month, month name and a gap-free number from 1 (post id order)."""
+    rows = with_report_columns(author_month_posts(posts, as_of, author), prefix)
     return ordered_index(rows, ["post_id"], name="no", start=1).select(*POST_REPORT_COLUMNS)
 
 
@@ -60,18 +66,34 @@ def post_label_summary(
     """
     lo, _ = reporting_month(parse_as_of(as_of))
     column = SUMMARY_COLUMN_PREFIX + month_name_of(lo)
-    named = list(named)
-    aggs = [F.count_if(F.col("label").eqNullSafe(n)).alias(f"c{i}") for i, n in enumerate(named)]
-    rest = ~F.coalesce(F.col("label").isin(*named), F.lit(False))
-    aggs.append(F.count_if(rest).alias(f"c{len(named)}"))
-    counts = report.agg(*aggs)
-    labels = named + [REMAINDER_LABEL]
-    stacked = counts.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(lbl).alias("content_label"), F.col(f"c{i}").alias("posts")) for i, lbl in enumerate(labels)])
-        ).alias("r")
-    )
-    return stacked.select("r.content_label", F.lit(column).alias("column"), F.col("r.posts").cast("long").alias("posts"))
+    counts = report.agg(label_counts(named).alias("counts")).select(F.inline("counts"))
+    return counts.select("content_label", F.lit(column).alias("column"), "posts")
+
+
+def label_counts(named: Sequence[str]) -> Column:
+    """Aggregate: an array of (content_label, posts), one element per named label and one for the remainder."""
+    counts = [(n, F.count_if(F.col("label").eqNullSafe(n))) for n in named]
+    counts.append((REMAINDER_LABEL, F.count_if(~F.coalesce(F.col("label").isin(*named), F.lit(False)))))
+    return F.array(*[F.struct(F.lit(label).alias("content_label"), n.alias("posts")) for label, n in counts])
+
+
+def post_archive_rebuild(
+    posts: DataFrame, out_dir: str, author: str = DEFAULT_AUTHOR, prefix: str = DEFAULT_URL_PREFIX,
+    named: Sequence[str] = DEFAULT_NAMED_LABELS,
+) -> DataFrame:
+    """Rewrite all monthly slices of the author's post report and the summary per month and label; returns the summary.
+
+    ``<out_dir>/post_report`` has one ``report_month`` folder per month, numbered
+    from 1 in each; both tables are replaced as a whole, so months that no longer have
+    posts leave nothing behind.
+    """
+    own = posts.where(F.col("creator_email") == author)
+    rows = with_report_columns(own, prefix).withColumn("report_month", F.date_format("created_date", "yyyy-MM"))
+    numbered = segmented_index(rows, ["report_month"], ["post_id"], name="no", start=1)
+    publish_table(numbered.select(*POST_REPORT_COLUMNS, "report_month"), f"{out_dir}/post_report", by=["report_month"])
+    month = F.trunc("created_date", "month").alias("month")
+    summary = own.groupBy(month).agg(label_counts(named).alias("counts")).select("month", F.inline("counts"))
+    return publish_table(summary, f"{out_dir}/label_summary")
 
 
 def publish_monthly_post_report(report: DataFrame, table_path: str, as_of=DEFAULT_AS_OF) -> str:
@@ -104,6 +126,22 @@ def run_post_label_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_
     return post_label_summary(author_month_posts(read_table(spark, base_dir, "posts"), as_of, author), as_of)
 
 
+def run_post_archive_rebuild(
+    spark: SparkSession, base_dir: str, author: str = DEFAULT_AUTHOR, out_dir: str | None = None
+) -> DataFrame:
+    return post_archive_rebuild(read_table(spark, base_dir, "posts"), out_dir or job_dir(spark, "post-archive"), author)
+
+
+POST_ARCHIVE_SQL = """
+WITH r AS (SELECT CAST(date_trunc('month', created_date) AS DATE) AS month,
+             CASE WHEN label IN ('Product', 'Network News') THEN label ELSE 'Internal communication (others)' END AS content_label
+           FROM posts WHERE creator_email = 'admin.korporat@corp.example'),
+l AS (SELECT unnest(['Product', 'Network News', 'Internal communication (others)']) AS content_label)
+SELECT m.month, l.content_label, count(r.month) AS posts
+FROM (SELECT DISTINCT month FROM r) m CROSS JOIN l LEFT JOIN r ON r.month = m.month AND r.content_label = l.content_label
+GROUP BY 1, 2
+"""
+
 MONTHLY_POST_REPORT_SQL = """
 SELECT row_number() OVER (ORDER BY post_id) AS no, post_id, 'https://timeline.example/post/' || CAST(post_id AS VARCHAR) AS url, '' AS brand, group_name, label,
   creator, creator_email,

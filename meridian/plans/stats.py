@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meridian.context import job_dir
 from meridian.sources.payloads import unwrap_rows
+from meridian.sources.sinks import publish_table
 from meridian.sources.tables import read_table
 
 # Keys of one element of the statistics query's rows array.
@@ -66,6 +68,38 @@ def merge_goal_stats(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return newest_per_user_year(current.select(*cols).unionByName(incoming.select(*cols)))
 
 
+def goal_stats_history(payloads: DataFrame) -> DataFrame:
+    """Which weight and percentage held from when until when, per user and year.
+
+    A fetch time counts once per user (ties as in :func:`newest_per_user_year`),
+    so a window holds at most one row per fetch.  The windows and the last
+    grouping share one shuffle by year and user.
+    """
+    rows, _ = stat_payload_rows_with_quarantine(payloads)
+    user = ["period_year", "user_id"]
+    readings = (
+        rows.where(F.col("user_id").isNotNull())
+        .groupBy(*user, "fetched_at")
+        .agg(F.max_by(F.struct("weight", "percentage"), F.struct("payload_id", "element_index")).alias("held"))
+    )
+    in_time = Window.partitionBy(*user).orderBy("fetched_at")
+    before = F.lag("held").over(in_time)
+    periods = (
+        readings.withColumn("starts", (~F.col("held").eqNullSafe(before)).cast("int"))
+        .withColumn("period", F.sum("starts").over(in_time))
+        .groupBy(*user, "period")
+        .agg(F.first("held").alias("held"), F.min("fetched_at").alias("valid_from"), F.count(F.lit(1)).alias("readings"))
+    )
+    valid_to = F.lead("valid_from").over(Window.partitionBy(*user).orderBy("valid_from"))
+    return periods.select(*user, "held.weight", "held.percentage", "valid_from", valid_to.alias("valid_to"), "readings")
+
+
+def run_goal_stats_history(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the history table to ``out_path`` and return it."""
+    history = goal_stats_history(read_table(spark, base_dir, "goal_stat_payloads"))
+    return publish_table(history, out_path or job_dir(spark, "goal-stats-history"))
+
+
 def run_stat_payload_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return stat_payload_rows(read_table(spark, base_dir, "goal_stat_payloads"))
 
@@ -106,6 +140,20 @@ SELECT period_year, user_id, weight, percentage, fetched_at FROM (
   FROM x WHERE user_id IS NOT NULL) WHERE rn = 1
 """
 
+GOAL_STATS_HISTORY_SQL = "WITH x AS (" + STAT_PAYLOAD_ELEMENTS_SQL + """),
+r AS (SELECT * FROM x WHERE user_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY period_year, user_id, fetched_at ORDER BY payload_id DESC, idx DESC) = 1),
+c AS (SELECT *, CASE WHEN lag(fetched_at) OVER w IS NOT NULL AND weight IS NOT DISTINCT FROM lag(weight) OVER w
+                      AND percentage IS NOT DISTINCT FROM lag(percentage) OVER w THEN 0 ELSE 1 END AS starts
+      FROM r WINDOW w AS (PARTITION BY period_year, user_id ORDER BY fetched_at)),
+p AS (SELECT *, sum(starts) OVER (PARTITION BY period_year, user_id ORDER BY fetched_at) AS period FROM c),
+g AS (SELECT period_year, user_id, any_value(weight) AS weight, any_value(percentage) AS percentage,
+        min(fetched_at) AS valid_from, count(*) AS readings FROM p GROUP BY period_year, user_id, period)
+SELECT period_year, user_id, weight, percentage, valid_from,
+  lead(valid_from) OVER (PARTITION BY period_year, user_id ORDER BY valid_from) AS valid_to, readings
+FROM g
+"""
+
 
 def publish_goal_stats(
     spark: SparkSession, payloads: DataFrame, current_path: str | None, out_path: str, quarantine_path: str

@@ -20,6 +20,12 @@ def report_overwrite(df: DataFrame, path: str) -> str:
     return path
 
 
+def publish_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` with ``df``, in one folder per value of ``by``, and return it as stored."""
+    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def slice_overwrite(df: DataFrame, path: str, column: str, value: str) -> str:
     """Replace the slice ``column = value`` of the table at ``path`` by ``df``, also when ``df`` has no rows."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")

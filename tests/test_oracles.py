@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from meridian.plans import activity, adhoc, coaching, feedback, goals, grades, images, income, ledger, posts, progress
-from meridian.plans import reviews, roster, stats
+from meridian.plans import identity, reviews, roster, scorecard, stats
 from meridian.streaming import keyed as streams
 from conftest import duck_views
 from compare import assert_same_rows
@@ -53,6 +53,11 @@ CASES = [
     (streams.run_activity_daily_stream, streams.ACTIVITY_DAILY_SQL),
     (reviews.run_reviewer_backlog, reviews.REVIEWER_BACKLOG_SQL),
     (goals.run_directorate_progress_trend, goals.DIRECTORATE_PROGRESS_TREND_SQL),
+    (stats.run_goal_stats_history, stats.GOAL_STATS_HISTORY_SQL),
+    (ledger.run_shareholder_register, ledger.SHAREHOLDER_REGISTER_SQL),
+    (posts.run_post_archive_rebuild, posts.POST_ARCHIVE_SQL),
+    (identity.run_employee_identity_match, identity.EMPLOYEE_IDENTITY_MATCH_SQL),
+    (scorecard.run_employee_scorecard, scorecard.EMPLOYEE_SCORECARD_SQL),
     (ledger.run_token_holder_concentration, ledger.TOKEN_HOLDER_CONCENTRATION_SQL),
 ]
 
