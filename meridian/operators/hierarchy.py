@@ -27,7 +27,12 @@ def parent_links(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
 
 
 def resolve_chains(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(id, depth, top_id) by pointer jumping; nodes on or leading into a cycle get NULLs."""
+    """(id, depth, top_id, on_cycle) by pointer jumping.
+
+    Nodes on or leading into a cycle get NULL depth and top; ``on_cycle`` is the
+    node they arrive at after more steps than there are nodes, which is on the
+    cycle.  Each node of a cycle is somebody's ``on_cycle``.
+    """
     n = links.count()
     rounds = max_rounds or (int(math.ceil(math.log2(max(n, 2)))) + 2)
     done = F.col("anc").isNull()
@@ -59,13 +64,12 @@ def resolve_chains(links: DataFrame, max_rounds: int | None = None) -> DataFrame
         "id",
         F.when(F.col("resolved"), F.col("dist")).cast("int").alias("depth"),
         F.when(F.col("resolved"), F.col("top")).alias("top_id"),
+        F.when(~F.col("resolved"), F.col("anc")).alias("on_cycle"),
     )
 
 
-def subtree_sizes(links: DataFrame, resolved: DataFrame) -> DataFrame:
-    """(id, size) with size = nodes below ``id`` (itself excluded), over nodes that reach a top."""
-    keep = resolved.where(F.col("depth").isNotNull()).select("id")
-    jump = freeze(links.join(keep, "id", "left_semi").select("id", "anc"))
+def subtree_sizes(jump: DataFrame) -> DataFrame:
+    """(id, size) with size = nodes below ``id`` (itself excluded); the (id, anc) links must have no cycle."""
     sizes = freeze(jump.select("id", F.lit(1).cast("long").alias("s")))
     while not jump.where(F.col("anc").isNotNull()).isEmpty():
         contrib = (
@@ -77,19 +81,43 @@ def subtree_sizes(links: DataFrame, resolved: DataFrame) -> DataFrame:
         sizes = freeze(
             sizes.join(contrib, "id", "left").select("id", (F.col("s") + F.coalesce(F.col("c"), F.lit(0))).alias("s"))
         )
+        # finished nodes have no key to join on, so they stay out of the join
         up = jump.select(F.col("id").alias("u_id"), F.col("anc").alias("u_anc"))
-        jump = freeze(
-            jump.join(up, jump["anc"] == up["u_id"], "left").select("id", F.col("u_anc").alias("anc"))
-        )
+        moved = jump.join(up, jump["anc"] == up["u_id"]).select("id", F.col("u_anc").alias("anc"))
+        jump = freeze(moved.unionByName(jump.where(F.col("anc").isNull())))
     return sizes.select("id", (F.col("s") - 1).alias("size"))
 
 
+def cycle_totals(members: DataFrame) -> DataFrame:
+    """(id, total): the sum of ``weight`` over the whole cycle of each of the (id, anc, weight) nodes, all on cycles.
+
+    Each round takes the smallest id seen over twice as many steps, until it names the cycle.
+    """
+    state = freeze(members.withColumn("low", F.col("id")))
+    for _ in range(math.ceil(math.log2(max(state.count(), 2))) + 1):
+        ahead = state.select(F.col("id").alias("a_id"), F.col("anc").alias("a_anc"), F.col("low").alias("a_low"))
+        state = freeze(
+            state.join(ahead, state["anc"] == ahead["a_id"]).select(
+                "id", F.col("a_anc").alias("anc"), "weight", F.least("low", "a_low").alias("low")
+            )
+        )
+    totals = state.groupBy("low").agg(F.sum("weight").alias("total"))
+    return state.join(totals, "low").select("id", "total")
+
+
 def management_chain(employees: DataFrame) -> DataFrame:
-    """Per employee: depth below the top, the top manager and how many employees report up through them."""
+    """Per employee: depth below the top, the top manager and how many employees report up through them.
+
+    Each member of a reporting cycle has everybody on the cycle and below it reporting through them.
+    """
     links = freeze(parent_links(employees, "employee_id", "superior_id"))
     chains = resolve_chains(links)
-    sizes = subtree_sizes(links, chains)
-    out = chains.join(sizes, "id", "left")
-    return out.select(
-        F.col("id").alias("employee_id"), "depth", "top_id", F.col("size").cast("long").alias("chain_size")
+    rings = freeze(chains.where(F.col("on_cycle").isNotNull()).select(F.col("on_cycle").alias("id")).distinct())
+    cut = links.join(rings, "id", "left_semi").select("id", F.lit(None).cast(links.schema["anc"].dataType).alias("anc"))
+    sizes = subtree_sizes(freeze(links.join(rings, "id", "left_anti").select("id", "anc").unionByName(cut)))
+    ring_sizes = cycle_totals(
+        links.join(rings, "id").join(sizes, "id").select("id", "anc", (F.col("size") + 1).alias("weight"))
     )
+    out = chains.join(sizes, "id", "left").join(ring_sizes, "id", "left")
+    size = F.coalesce(F.col("total") - 1, F.col("size")).cast("long")
+    return out.select(F.col("id").alias("employee_id"), "depth", "top_id", size.alias("chain_size"))

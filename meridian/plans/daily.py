@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.context import job_dir
+from meridian.operators.numbering import freeze
 from meridian.plans import DEFAULT_AS_OF
 from meridian.plans.activity import activity_mtd_extract, activity_report
 from meridian.plans.coaching import DEFAULT_COACHING_CYCLE, coaching_report
@@ -44,7 +45,7 @@ def org_report_tables(
 ) -> dict[str, DataFrame]:
     stats = latest_goal_stats(read_table(spark, base_dir, "goal_stat_payloads"))
     roster = org_roster_report(read_table(spark, base_dir, "employees"), stats, as_of).persist()
-    rows = kpi_progress_rows(roster, read_table(spark, base_dir, "goals"), as_of)
+    rows = freeze(kpi_progress_rows(roster, read_table(spark, base_dir, "goals"), as_of))
     monthly = monthly_kpi_progress(rows)
     history = kpi_update_history(monthly)
     return {

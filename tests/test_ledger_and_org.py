@@ -180,3 +180,11 @@ def test_scan_layout_numbering_is_stable(spark, small_dir):
     b = index_rows(goals, "n", 0, scan_layout=True).toPandas()
     assert sorted(a.n) == list(range(len(a)))
     assert a.sort_values("n").reset_index(drop=True).equals(b.sort_values("n").reset_index(drop=True))
+
+
+def test_chain_sizes_around_a_reporting_cycle(spark):
+    """1 -> 2 -> 3 -> 1 is a cycle; 4 and 5 report to 1, 6 to 5; 7 reports to itself; 8 reports to the top 9."""
+    links = [(1, 2), (2, 3), (3, 1), (4, 1), (5, 1), (6, 5), (7, 7), (8, 9), (9, None)]
+    got = management_chain(spark.createDataFrame(links, "employee_id long, superior_id long")).collect()
+    assert {r.employee_id: r.chain_size for r in got} == {1: 5, 2: 5, 3: 5, 4: 0, 5: 1, 6: 0, 7: 0, 8: 0, 9: 1}
+    assert {r.employee_id for r in got if r.depth is None} == {1, 2, 3, 4, 5, 6, 7}
