@@ -1,16 +1,15 @@
 """Language-model scores by a probabilistic suffix tree over words.
 
 The tree predicts a word from the words before it.  Its root holds word
-frequencies; a deeper state is a context of one to ``DEPTH`` words.  A context
-that ends in a frequent word says little, so it is extended to the left until it
-holds a rarer word; the result is the candidate state of a position.  A
-candidate is retained if one of the words that follow it repeatedly is much more
-frequent there than at the root.  Each position is scored in its longest
-retained suffix state: repeated followers by their discounted share, all others
-by what is left, dealt out like at the root.  At the root, absolute discounting moves mass from
-seen words to one symbol that stands for all unseen ones, so the probabilities
-of all words and that symbol add up to 1 (in a context to a little less, as its
-repeated followers get no part of what is left).
+frequencies; a deeper state is a context of one to ``DEPTH`` words.  Contexts of
+every length are counted, and one is retained if one of the words that follow it
+repeatedly is much more frequent there than at the root.  Each position is
+scored in its longest retained suffix state: repeated followers by their
+discounted share, all others by what is left, dealt out like at the root.  At
+the root, absolute discounting moves mass from seen words to one symbol that
+stands for all unseen ones, so the probabilities of all words and that symbol
+add up to 1 (in a context to a little less, as its repeated followers get no
+part of what is left).
 
 Counts of all documents meet by hash in as many buckets as the corpus needs.
 Texts are scored in blocks, and each block asks the buckets only for what occurs
@@ -23,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,19 +34,22 @@ from meridian.llm.labelled import held_out
 from meridian.llm.shingles import mix, word_hashes
 from meridian.operators.numbering import freeze
 
-#: Longest context in words, and the share of all tokens from which on a word is too frequent to end one.
-DEPTH, FREQUENT = 4, 1e-3
-#: What one follower of a retained context must reach: its share there, and its log-likelihood ratio against the root.
-SHARE, DIVERGENCE = 0.05, 10.0
+#: Longest context in words.
+DEPTH = 4
+#: Log-likelihood ratio against the root that one repeated follower of a retained context must reach.
+DIVERGENCE = 10.0
 #: What is taken off the count of each word at the root, and of each follower of a context.
 ROOT_DISCOUNT, DISCOUNT = 0.75, 0.5
 #: Tokens that one bucket and one block hold on average, and tokens that a task gathers before it sends them.
-BUCKET_TOKENS, BLOCK_TOKENS, HELD_TOKENS = 1_000_000, 10_000_000, 5_000_000
+BUCKET_TOKENS, BLOCK_TOKENS, HELD_TOKENS = 1_000_000, 5_000_000, 2_500_000
 
 _END, _START = np.uint64(0x5DEECE66D5DEECE7), np.uint64(0x2545F4914F6CDD1D)
 #: Words fall into so many classes, whose frequencies every task knows.
 _CLASSES = 4096
-_WORD, _STATE, _TOTALS = 0, 1, 2
+#: Kinds of questions and answers; those about contexts have the context's length as their kind.
+_WORD, _TOTALS = 0, -1
+#: Steps of a natural logarithm in which shares are sent.
+_STEPS = 1000
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -54,21 +57,19 @@ def token_hashes(text: str | None) -> np.ndarray:
     return np.append(word_hashes(text), _END)
 
 
-def transitions(tokens: list[np.ndarray], share: np.ndarray, buckets: int) -> np.ndarray:
-    """For each token of some texts, the hash of its candidate context with 16 bits of its own hash below.
+def transitions(tokens: list[np.ndarray], buckets: int) -> Iterator[np.ndarray]:
+    """For contexts of 1 to ``DEPTH`` words: the hash of the context before each token, with bits of the token's own hash below.
 
-    The context has as many bits as keep collisions rare inside a bucket; fewer
-    bits take less room.
+    The context has as many bits as keep collisions rare inside a bucket.
     """
     padded = np.concatenate([part for text in tokens for part in (np.full(DEPTH, _START), text)])
     sizes = np.array([len(text) for text in tokens])
     place = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(sizes) + 1) * DEPTH, sizes)
-    context, open_ = np.zeros(len(place), dtype=np.uint64), np.ones(len(place), dtype=bool)
+    below = np.uint64(64 - _state_bits(buckets))
+    own, context = padded[place] & (np.uint64(1) << below) - np.uint64(1), np.zeros(len(place), dtype=np.uint64)
     for back in range(1, DEPTH + 1):
-        before = padded[place - back]
-        np.copyto(context, mix(context * np.uint64(3) + before), where=open_)
-        open_ &= share[before % np.uint64(_CLASSES)] >= FREQUENT
-    return context >> np.uint64(64 - _state_bits(buckets)) << np.uint64(16) | padded[place] & np.uint64(0xFFFF)
+        context = mix(context * np.uint64(3) + padded[place - back])
+        yield context >> below << below | own
 
 
 def _state_bits(buckets: int) -> int:
@@ -100,7 +101,7 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys with the sums of their counts."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
@@ -123,15 +124,15 @@ def _class_shares(docs: DataFrame) -> tuple[np.ndarray, int]:
     return share, int(local["learnt"].sum() + local["held"].sum())
 
 
-def _ask(docs: DataFrame, share: np.ndarray, buckets: int) -> DataFrame:
+def _ask(docs: DataFrame, buckets: int) -> DataFrame:
     """What occurs in each block, by bucket: sorted keys with their counts in learnt documents."""
 
     def packed(block: int, texts: list, learnt: list) -> pd.DataFrame:
         weight = np.repeat(np.array(learnt, dtype=np.int64), [len(t) for t in texts])
         rows = []
-        for kind, bits in ((_WORD, _word_bits(buckets)), (_STATE, _state_bits(buckets) + 16)):
-            keys = word_keys(np.concatenate(texts), buckets) if kind == _WORD else transitions(texts, share, buckets)
+        for kind, keys in enumerate(chain([word_keys(np.concatenate(texts), buckets)], transitions(texts, buckets))):
             keys, counts = _summed(keys, weight)
+            bits = _word_bits(buckets) if kind == _WORD else 64
             # keys are evenly spread hashes, so equal ranges make equal buckets; all words after one context share one
             bucket = ((keys >> np.uint64(bits - 32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
@@ -166,41 +167,57 @@ def _long(packed: bytes, keys: np.ndarray) -> np.ndarray:
     return np.frombuffer(packed, dtype=f"<u{max(1, len(packed) // max(1, len(keys)))}").astype(np.int64)
 
 
-def _answer_states(asked: list[np.ndarray], keys: np.ndarray, counts: np.ndarray, share: np.ndarray) -> list[tuple[bytes, bytes]]:
-    """For questions in retained contexts: a repeated follower's share, or minus what the context leaves to others."""
-    start = np.flatnonzero(np.diff(keys >> np.uint64(16), prepend=~(keys[:1] >> np.uint64(16))))
+def _merged(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys of all questions with the sums of their counts, added up on the way as most keys recur."""
+    keys, counts, size = [], [], 0
+    for packed, count in zip(part["keys"], part["counts"]):
+        keys.append(unpack_sorted(packed))
+        counts.append(_long(count, keys[-1]))
+        size += len(keys[-1])
+        if size >= max(HELD_TOKENS, 2 * len(keys[0])):
+            merged = _summed(np.concatenate(keys), np.concatenate(counts))
+            keys, counts, size = [merged[0]], [merged[1]], len(merged[0])
+    return _summed(np.concatenate(keys), np.concatenate(counts))
+
+
+def _state_values(keys: np.ndarray, counts: np.ndarray, share: np.ndarray, buckets: int) -> np.ndarray:
+    """For each follower of a context: 0 if the context is not retained, else 1 plus the steps of a logarithm.
+
+    It is that of a repeated follower's share; for others, with a minus before
+    it, that of what the context leaves to them.
+    """
+    context = keys >> np.uint64(64 - _state_bits(buckets))
+    start = np.flatnonzero(np.diff(context, prepend=~context[:1]))
     size = np.diff(np.append(start, len(keys)))
     total = np.maximum(np.repeat(np.add.reduceat(counts, start), size), 1)
-    repeated = (counts >= 2) & (counts >= SHARE * total)
+    repeated = counts >= 2
     usual = np.maximum(share[keys % np.uint64(_CLASSES)], 1e-9)
     gain = np.where(repeated, counts * np.log(np.maximum(counts, 1) / total / usual), 0.0)
     retained = np.repeat(np.maximum.reduceat(gain, start) >= DIVERGENCE, size)
-    own = np.where(repeated & retained, (counts - DISCOUNT) / total, 0.0)
-    value = np.where(own > 0, own, np.repeat(np.add.reduceat(own, start), size) - 1)
-    found = []
-    for part in asked:
-        at = np.searchsorted(keys, part)
-        at = at[retained[at]]
-        found.append((pack_sorted(keys[at]), value[at].astype("<f2").tobytes()))  # off by a thousandth at most
-    return found
+    left = np.repeat(np.add.reduceat(np.where(repeated, DISCOUNT, counts), start), size) / total
+    value = np.where(repeated, (counts - DISCOUNT) / total, left)
+    steps = 1 + np.rint(-_STEPS * np.log(np.clip(value, 1e-14, 1.0)))
+    return np.where(retained, np.where(repeated, steps, -steps), 0).astype("<i2")
 
 
-def _answer(group: pd.DataFrame, share: np.ndarray) -> pd.DataFrame:
+def _answer(group: pd.DataFrame, share: np.ndarray, buckets: int) -> pd.DataFrame:
     """All answers of one bucket, and one row with its totals."""
     rows = []
     for kind, part in group.groupby("kind"):
-        asked = [unpack_sorted(k) for k in part["keys"]]
-        counted = [_long(c, k) for k, c in zip(asked, part["counts"])]
-        keys, counts = _summed(np.concatenate(asked), np.concatenate(counted))
+        keys, counts = _merged(part)
         if kind == _WORD:
-            found = []
-            for own in asked:  # most words occur once, so only the others are told
-                count = counts[np.searchsorted(keys, own)]
-                found.append((pack_sorted(own[count != 1]), _short(count[count != 1])))
             rows.append((0, _TOTALS, None, None, int((counts > 0).sum()), int(counts.sum())))
         else:
-            found = _answer_states(asked, keys, counts, share)
-        rows += [(block, kind, *answer, 0, 0) for block, answer in zip(part["block"], found)]
+            values = _state_values(keys, counts, share, buckets)
+        for block, packed in zip(part["block"], part["keys"]):
+            own = unpack_sorted(packed)
+            at = np.searchsorted(keys, own)
+            if kind == _WORD:  # most words occur once, so only the others are told
+                at = at[counts[at] != 1]
+                rows.append((block, kind, pack_sorted(keys[at]), _short(counts[at]), 0, 0))
+            else:
+                at = at[values[at] != 0]
+                rows.append((block, kind, pack_sorted(keys[at]), values[at].tobytes(), 0, 0))
     return pd.DataFrame(rows, columns=["block", "kind", "keys", "values", "words", "tokens"])
 
 
@@ -208,17 +225,21 @@ def _table(answers: pd.DataFrame, kind: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys of a block with their values."""
     own = answers[answers["kind"] == kind]
     keys = [unpack_sorted(k) for k in own["keys"]]
-    values = [_long(v, k) if kind == _WORD else np.frombuffer(v, dtype="<f2").astype(np.float32) for k, v in zip(keys, own["values"])]
+    values = [_long(v, k) if kind == _WORD else np.frombuffer(v, dtype="<i2") for k, v in zip(keys, own["values"])]
     keys, order = np.unique(np.concatenate([*keys, np.empty(0, np.uint64)]), return_index=True)
-    return keys, np.concatenate([*values, np.empty(0, np.int64 if kind == _WORD else np.float32)])[order]
+    return keys, np.concatenate([*values, np.empty(0, np.int64 if kind == _WORD else np.int16)])[order]
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
     """Values of the wanted keys, and the default for keys that are not there."""
-    if not len(keys):
-        return np.full(len(wanted), default)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
+    found = np.full(len(wanted), default, dtype=values.dtype)
+    if len(keys):
+        order = np.argsort(wanted)  # a search in ascending order stays in the processor's cache
+        wanted = wanted[order]
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        same = keys[at] == wanted
+        found[order[same]] = values[at[same]]
+    return found
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -239,19 +260,24 @@ def score_texts(docs: DataFrame) -> DataFrame:
     placed = docs.select("doc_id", "text", "held_out", F.xxhash64(F.input_file_name(), parts).alias("block"))
     buckets = 1 + tokens // BUCKET_TOKENS
     schema = "block long, kind int, keys binary, values binary, words long, tokens long"
-    answers = _ask(placed, share, buckets).groupBy("bucket").applyInPandas(lambda g: _answer(g, share), schema)
+    answers = _ask(placed, buckets).groupBy("bucket").applyInPandas(lambda g: _answer(g, share, buckets), schema)
 
     def score(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         """Sums of logarithms per text, to which the totals of the corpus are still to be added, and the totals."""
-        (words, counts), (states, values), rows = _table(found, _WORD), _table(found, _STATE), []
-        for doc_id, text, out in zip(texts["doc_id"], texts["text"], texts["held_out"]):
-            hashes = token_hashes(text)
-            seen = _look_up(words, counts, word_keys(hashes, buckets), 1)
-            value = _look_up(states, values, transitions([hashes], share, buckets), -1)
-            root = np.where(value > 0, 1.0, np.where(seen > 0, seen - ROOT_DISCOUNT, 1.0))
-            parts = (np.log10(np.maximum(np.abs(value), 1e-9)) + np.log10(root)).sum()
-            known, new = int(((value <= 0) & (seen > 0)).sum()), int(((value <= 0) & (seen == 0)).sum())
-            rows.append((doc_id, out, len(hashes), int((seen > 0).sum()), np.log10(seen + 1.0).sum(), parts, known, new, None, None))
+        rows = []
+        if len(texts):
+            tokens = [token_hashes(text) for text in texts["text"]]
+            sizes = np.array([len(t) for t in tokens])
+            seen = _look_up(*_table(found, _WORD), word_keys(np.concatenate(tokens), buckets), 1)
+            state = np.zeros(len(seen), dtype=np.int16)
+            for length, keys in enumerate(transitions(tokens, buckets), start=1):
+                longer = _look_up(*_table(found, length), keys, 0)
+                np.copyto(state, longer, where=longer != 0)
+            root = np.where((state <= 0) & (seen > 0), seen - ROOT_DISCOUNT, 1.0)
+            parts = np.log10(root) - np.maximum(np.abs(state.astype(np.int64)) - 1, 0) / (_STEPS * math.log(10))
+            each = (seen > 0, np.log10(seen + 1.0), parts, (state <= 0) & (seen > 0), (state <= 0) & (seen == 0))
+            sums = [np.add.reduceat(x.astype(float if x.dtype == float else np.int64), np.cumsum(sizes) - sizes).tolist() for x in each]
+            rows = [(*row, None, None) for row in zip(texts["doc_id"], texts["held_out"], sizes.tolist(), *sums)]
         totals = found[found["kind"] == _TOTALS]
         rows += [(None, None, None, None, None, None, None, None, *t) for t in zip(totals["words"], totals["tokens"])]
         columns = ["doc_id", "held_out", "n_tokens", "n_known", "base", "parts", "known", "new", "words", "tokens"]

@@ -73,3 +73,37 @@ def test_sorted_keys_round_trip():
         for top in (5, 2**40, 2**64 - 1):
             keys = np.sort(draw.integers(0, top, size, dtype=np.uint64))
             assert (unpack_sorted(pack_sorted(keys)) == keys).all()
+
+
+def _tree_score(learnt, text):
+    """The score by plain counting of all contexts."""
+    start = [""] * suffix_tree.DEPTH
+    root, followers = Counter(w for t in learnt for w in _words(t)), {}
+    for words in (start + _words(t) for t in learnt):
+        for i in range(len(start), len(words)):
+            for length in range(1, 1 + len(start)):
+                followers.setdefault(tuple(words[i - length : i]), Counter())[words[i]] += 1
+    n, score, words = sum(root.values()), 0.0, start + _words(text)
+    for i in range(len(start), len(words)):
+        p = (root[words[i]] - 0.75 if root[words[i]] else 0.75 * len(root)) / n
+        for length in range(len(start), 0, -1):
+            found = followers.get(tuple(words[i - length : i]), Counter())
+            total, repeated = sum(found.values()), {w: c for w, c in found.items() if c >= 2}
+            # a word that never follows the context is scored in it as well
+            if any(c * math.log(c / total / (root[w] / n)) >= suffix_tree.DIVERGENCE for w, c in repeated.items()):
+                left = 1 - sum(c - 0.5 for c in repeated.values()) / total
+                p = (repeated[words[i]] - 0.5) / total if words[i] in repeated else left * p
+                break
+        score += math.log10(p)
+    return score
+
+
+def test_scores_equal_plain_counting(spark):
+    """Rare words in contexts of two, many followers of one word, and contexts of which only a shorter suffix is retained."""
+    learnt = [" ".join(f"own{i}x{k}" for k in range(40)) for i in range(100)]
+    learnt += ["red fox runs", "blue fox sleeps"] * 8 + [f"see item{k} now" for k in range(40)] * 3
+    held = ["red fox runs", "red fox sleeps", "new fox runs", "see item7 now", "other see item9", "now see item3 now"]
+    rows = [(i, t, False, 1) for i, t in enumerate(learnt)] + [(1000 + i, t, True, 1) for i, t in enumerate(held)]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, text in enumerate(held):
+        assert math.isclose(got[1000 + i], _tree_score(learnt, text), abs_tol=0.01), text
