@@ -21,6 +21,7 @@ summed up by block.  Neither counts nor states pass through the driver.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -107,21 +108,35 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def _class_shares(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Share of each class of words among all tokens of learnt documents, and the number of all tokens."""
+def _class_shares(docs: DataFrame) -> tuple[np.ndarray, int, dict[str, int]]:
+    """Share of each class of words among all tokens of learnt documents, the number of all tokens, and that of each file larger than a block."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, _CLASSES), dtype=np.int64)
+        counts, files = np.zeros((2, _CLASSES), dtype=np.int64), Counter()
         for batch in batches:
-            for text, held in zip(batch["text"], batch["held_out"]):
-                counts[int(held)] += np.bincount((token_hashes(text) % np.uint64(_CLASSES)).astype(np.int64), minlength=_CLASSES)
-        yield pd.DataFrame({"word_class": np.arange(_CLASSES), "learnt": counts[0], "held": counts[1]})
-
-    rows = docs.select("text", "held_out").mapInPandas(count, "word_class int, learnt long, held long")
-    local = rows.groupBy("word_class").agg(F.sum("learnt").alias("learnt"), F.sum("held").alias("held")).toPandas()
+            for text, held, file in zip(batch["text"], batch["held_out"], batch["file"]):
+                hashes = token_hashes(text)
+                counts[int(held)] += np.bincount((hashes % np.uint64(_CLASSES)).astype(np.int64), minlength=_CLASSES)
+                files[file] += len(hashes)
+        yield pd.DataFrame({"word_class": np.arange(_CLASSES), "file": None, "learnt": counts[0], "held": counts[1]})
+        if files:
+            yield pd.DataFrame({"word_class": -1, "file": list(files), "learnt": list(files.values()), "held": 0})
+
+    rows = docs.select("text", "held_out", F.input_file_name().alias("file")).mapInPandas(count, "word_class int, file string, learnt long, held long")
+    sums = rows.groupBy("word_class", "file").agg(F.sum("learnt").alias("learnt"), F.sum("held").alias("held"))
+    local = sums.where((F.col("word_class") >= 0) | (F.col("learnt") > BLOCK_TOKENS)).toPandas()
+    large, local = local[local["word_class"] < 0], local[local["word_class"] >= 0]
     share = np.zeros(_CLASSES)
     share[local["word_class"]] = local["learnt"] / max(local["learnt"].sum(), 1)
-    return share, int(local["learnt"].sum() + local["held"].sum())
+    return share, int(local["learnt"].sum() + local["held"].sum()), dict(zip(large["file"], large["learnt"].tolist()))
+
+
+def in_blocks(docs: DataFrame, large: dict[str, int]) -> DataFrame:
+    """(doc_id, text, held_out, block): texts of one file share a block, as they have much in common; ``large`` files are split by their tokens."""
+    parts = docs.sparkSession.createDataFrame([(file, 1 + n // BLOCK_TOKENS) for file, n in large.items()], "file string, parts long")
+    named = docs.select("doc_id", "text", "held_out", F.input_file_name().alias("file")).join(F.broadcast(parts), "file", "left")
+    part = F.pmod(F.xxhash64("doc_id", F.length("text")), F.coalesce("parts", F.lit(1)))
+    return named.select("doc_id", "text", "held_out", F.xxhash64("file", part).alias("block"))
 
 
 def _ask(docs: DataFrame, buckets: int) -> DataFrame:
@@ -253,11 +268,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     other; with nothing to learn from, both scores are 0.  An empty table gives
     an empty result.
     """
-    share, tokens = _class_shares(docs)
-    files = max(1, len(docs.inputFiles()))
-    parts = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(-(-tokens // files // BLOCK_TOKENS) + 1))
-    # texts of one file have much in common with each other, so they share a block
-    placed = docs.select("doc_id", "text", "held_out", F.xxhash64(F.input_file_name(), parts).alias("block"))
+    share, tokens, large = _class_shares(docs)
+    placed = in_blocks(docs, large)
     buckets = 1 + tokens // BUCKET_TOKENS
     schema = "block long, kind int, keys binary, values binary, words long, tokens long"
     answers = _ask(placed, buckets).groupBy("bucket").applyInPandas(lambda g: _answer(g, share, buckets), schema)

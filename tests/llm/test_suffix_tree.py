@@ -107,3 +107,19 @@ def test_scores_equal_plain_counting(spark):
     got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
     for i, text in enumerate(held):
         assert math.isclose(got[1000 + i], _tree_score(learnt, text), abs_tol=0.01), text
+
+
+def test_blocks_stay_small_beside_many_small_files_and_after_a_shuffle(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BLOCK_TOKENS", 1000)
+    docs = spark.range(1000).selectExpr("id as doc_id", "'a b c d e f g h i' as text", "false as held_out")
+    docs.coalesce(1).write.parquet(f"{tmp_out}/files")
+    docs.limit(40).repartition(20).write.mode("append").parquet(f"{tmp_out}/files")
+    files = spark.read.parquet(f"{tmp_out}/files")
+    for given in (files, files.repartition(3)):
+        blocks = []
+        place = suffix_tree.in_blocks
+        monkeypatch.setattr(suffix_tree, "in_blocks", lambda *a: blocks.append(place(*a)) or blocks[-1])
+        assert score_texts(given).count() == 1040
+        monkeypatch.setattr(suffix_tree, "in_blocks", place)
+        sizes = [r["count"] * 10 for r in blocks[0].groupBy("block").count().collect()]
+        assert sum(sizes) == 10_400 and max(sizes) < 2000
