@@ -32,8 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return one_of_each(docs)
+    """Keep one document of each group of near-duplicates, which share 80 % of their shingles or more."""
+    return one_of_each(docs, percent=80, groups=10)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

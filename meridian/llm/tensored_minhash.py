@@ -155,12 +155,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, rows: in
     return out.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, percent: int = 85, groups: int = 7) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, and its columns as they are.
 
-    Rows that repeat both id and text are reduced to one; rows without an id stay.
+    Documents are near-duplicates from a similarity of ``percent`` on; a lower limit
+    needs more ``groups`` to find as many of the pairs near it.  Rows that repeat both
+    id and text are reduced to one; rows without an id stay.
     """
-    judged = freeze(near_duplicates(docs).where("doc_id is not null").groupBy("doc_id", "text_hash").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n")))
+    judged = freeze(near_duplicates(docs, percent=percent, groups=groups).where("doc_id is not null").groupBy("doc_id", "text_hash").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n")))
     if not judged.where("kept and n > 1").isEmpty():
         docs = docs.where("doc_id is null").unionByName(docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"]))
     gone = judged.where("not kept").select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash"))

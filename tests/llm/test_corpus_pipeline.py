@@ -38,3 +38,14 @@ def test_stages_on_odd_rows_extra_columns_and_empty_tables(spark, odd_dir):
             assert out.columns[: len(docs.columns)] == docs.columns
             assert out.count() <= docs.count()
         assert number == 4 or out.columns == docs.columns
+
+
+def test_near_duplicates_from_four_fifths_on(spark):
+    """Of 100 shingles, a copy with another end of 10 words shares 90 of 110 (0.82), one with 12 others 88 of 112 (0.79)."""
+    rows = []
+    for i in range(20):
+        words = [f"w{i}x{k}" for k in range(104)]
+        changed = 10 if i < 10 else 12
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-changed] + [f"new{i}x{k}" for k in range(changed)]))]
+    out = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in out.collect()) == [*range(0, 20, 2), *range(20, 40)]
