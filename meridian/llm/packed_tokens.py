@@ -16,6 +16,7 @@ it.  Spark's own writer commits the files, so a lost executor leaves no trace.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -68,15 +69,17 @@ def write_packed(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
     """Encode ``docs`` (doc_id, text) with a byte-level tokenizer given as its JSON text, and write them to ``path``.
 
     Null texts count as empty ones, rows with a null id come first, and rows
-    that repeat an id follow each other.  Strings of special tokens in a text
-    are ordinary text.
+    that repeat an id follow each other.  The string of an added token in a text
+    becomes that token's id.
     """
     size = Tokenizer.from_str(tokenizer).get_vocab_size(with_added_tokens=True)
     width = max(1, (size - 1).bit_length())
+    added = [token["content"] for token in json.loads(tokenizer).get("added_tokens") or []]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        merge, characters = Tokenizer.from_str(tokenizer).model.tokenize, _byte_characters()
+        whole, characters = Tokenizer.from_str(tokenizer), _byte_characters()
+        merge = whole.model.tokenize
 
         def encode_words(words: list[str]) -> list[list[int]]:
             return [[t.id for t in merge(w.encode("utf-8", "replace").decode("latin-1").translate(characters))] for w in words]
@@ -91,7 +94,12 @@ def write_packed(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
 
         waiting = 0
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"])):
+            # the encoder knows no added tokens, so the few texts with one go through the whole tokenizer
+            special = [bool(text) and any(token in text for token in added) for text in batch["text"]]
+            plain = encoder.encode_all(None if s else text for text, s in zip(batch["text"], special))
+            for doc_id, text, s, ids in zip(batch["doc_id"], batch["text"], special, plain):
+                if s:
+                    ids = np.array(whole.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
                 held.append((None if pd.isna(doc_id) else int(doc_id), np.concatenate([ids, end])))
                 waiting += len(held[-1][1])
                 if waiting >= BLOCK_IDS:

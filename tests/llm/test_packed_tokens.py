@@ -23,7 +23,6 @@ def test_bits_round_trip(width):
 
 def _expected(rows):
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    model.encode_special_tokens = True
     every = [[*model.encode(text or "", add_special_tokens=False).ids, 0] for _, text in sorted(rows)]
     starts = np.cumsum([0, *map(len, every)])
     got = [(i, int(s), len(e), zlib.crc32(np.array(e, dtype="<u4").tobytes())) for (i, _), s, e in zip(sorted(rows), starts, every)]
@@ -40,7 +39,7 @@ def test_all_documents_and_random_access(spark, small_dir, tmp_out):
 
 
 def test_odd_rows(spark, tmp_out):
-    rows = [(3, None), (1, ""), (7, "<|endoftext|>  a\n b  c "), (9, " lead  and trail "), (12, "word " * 70_000)]
+    rows = [(3, None), (1, ""), (7, "<|endoftext|>  a\n b  c "), (8, "a <|endoftext|> b"), (9, " lead  and trail "), (12, "word " * 70_000)]
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         model = file.read()
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, first int")
