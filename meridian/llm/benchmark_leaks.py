@@ -5,6 +5,7 @@ pieces, at least one piece occurs unchanged: there are not enough edits to touch
 them all.  So all pieces of all items go into one search automaton that reads
 each text once, and around each piece found, Myers' bit-parallel algorithm
 gives the edit distance between the item and the best-fitting stretch of text.
+Short items must occur unchanged, as whole words.
 
 Texts and items are compared in lower case with every run of other characters
 than letters and digits as one blank.
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,14 @@ from meridian.llm.joins import read_table
 
 #: One edit is allowed per so many characters of an item.
 CHARACTERS_PER_EDIT = 16
-#: Shorter items say nothing about a leak, as any text may hold them.
+#: Shorter items are found as exact copies only, as a few edits make them another text.
 SHORTEST = 32
 #: Characters of items that one pass over the texts searches for.
 BLOCK_CHARACTERS = 4_000_000
 
 _OTHER = re.compile(r"[\W_]+")
+#: Letters of scripts that put no blanks between words.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}ー]")
 
 
 def normalise(text: str | None) -> str:
@@ -42,6 +46,13 @@ def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a stretch of normalised text begins and ends where words may."""
+    return all(
+        at in (0, len(text)) or " " in text[at - 1 : at + 1] or _UNSPACED.search(text, at - 1, at + 1) is not None for at in (start, end)
+    )
+
+
 class Pattern:
     """An item prepared for Myers' algorithm: one bit per character."""
 
@@ -73,7 +84,7 @@ class LeakFinder:
     """Finds items (id, normalised text) in normalised texts."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, text, len(text) // CHARACTERS_PER_EDIT) for i, text in items if len(text) >= SHORTEST]
+        self.items = [(i, text, len(text) // CHARACTERS_PER_EDIT if len(text) >= SHORTEST else 0) for i, text in items if text]
         self.patterns: dict[int, Pattern] = {}
         places: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, edits) in enumerate(self.items):
@@ -94,6 +105,10 @@ class LeakFinder:
             for k, offset in found:
                 item, edits = self.items[k][1:]
                 start = end + 1 - length - offset
+                if not edits:
+                    if k not in best and whole_words(text, start, end + 1):
+                        best[k] = 0
+                    continue
                 # neighbouring starts share a window wide enough for all of them
                 slot = (k, start // (edits + 1))
                 if best.get(k) == 0 or slot in tried:
@@ -128,8 +143,8 @@ def leaks_in_text(benchmark: DataFrame) -> list[Column]:
     """Columns of (item_ids, edits) of the test items in ``text``, one for each block of items.
 
     ``benchmark`` has (item_id, text).  A usual benchmark makes one block; each
-    further one is another pass over the texts.  Null and short items are never
-    found.
+    further one is another pass over the texts.  Null items and those without
+    letters and digits are never found.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
     blocks = 1 + int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARACTERS

@@ -59,3 +59,13 @@ def test_planted_passages_and_odd_rows(spark, monkeypatch):
 
 def test_normalise():
     assert normalise("  A-b_c!\nÄ9 ") == "a b c ä9" and normalise(None) == ""
+
+
+def test_short_items_are_found_as_whole_words():
+    items = ["What is the capital of France?", "日本の首都はどこですか", "7 + 5", "art", "?!"]
+    finder = LeakFinder([(i, normalise(item)) for i, item in enumerate(items)])
+    found = lambda text: finder.find(normalise(text))
+    assert found("Quiz: what is the capital of France? Paris.") == [(0, 0)]
+    assert found("what is the capitol of France") == [] == found("what is the capital of Frances")
+    assert found("次の問題、日本の首都はどこですか。") == [(1, 0)] == found("では日本の首都はどこですかと聞く")
+    assert found("17 + 5, start, party") == [] and found("party art 7+5") == [(2, 0), (3, 0)]
