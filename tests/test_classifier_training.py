@@ -37,6 +37,12 @@ def test_search_tries_all_candidates_and_learns(separable):
     assert second.mean_score.max() > 0.8
 
 
+def test_search_scores_all_rows_of_a_fold(separable):
+    """One fitted row makes poor networks, but each is scored on all held-out rows, of which it gets some right."""
+    found = classifiers.classifier_grid_search(separable, epochs=(1,), fit_rows=1).toPandas()
+    assert len(found) == 21 and found.mean_score.between(0.01, 0.99).all()
+
+
 def test_full_training_budgets():
     assert classifiers.EPOCHS == (500, 1000, 1500) and classifiers.NETWORK_ITERATIONS == 1500
 
