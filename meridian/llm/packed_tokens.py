@@ -22,13 +22,14 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meridian.context import job_dir
+from meridian.llm.batches import text_slices
 from meridian.llm.joins import read_table
 from meridian.llm.pretokens import ChunkEncoder
 
@@ -76,31 +77,44 @@ def write_packed(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
     width = max(1, (size - 1).bit_length())
     added = [token["content"] for token in json.loads(tokenizer).get("added_tokens") or []]
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    layout = pa.schema([
+        ("shard", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()), ("width", pa.int32()),
+        ("packed", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
+    ])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         whole, characters = Tokenizer.from_str(tokenizer), _byte_characters()
         merge = whole.model.tokenize
 
+        blank = chr(characters[ord(" ")])
+
+        def as_characters(word: str) -> str:
+            if word.isascii() and word.isprintable():
+                return word.replace(" ", blank)
+            return word.encode("utf-8", "replace").decode("latin-1").translate(characters)
+
         def encode_words(words: list[str]) -> list[list[int]]:
-            return [[t.id for t in merge(w.encode("utf-8", "replace").decode("latin-1").translate(characters))] for w in words]
+            return [[token.id for token in merge(as_characters(word))] for word in words]
 
         encoder = ChunkEncoder(f"tokenizer {zlib.crc32(tokenizer.encode())}", encode_words)
         shard, first, held, end = TaskContext.get().partitionId(), 0, [], np.array([end_id], dtype=np.uint32)
 
-        def block() -> pd.DataFrame:
+        def block() -> pa.RecordBatch:
             ids = np.concatenate([part for _, part in held])
             row = (shard, first, len(ids), width, pack(ids, width), [d for d, _ in held], [len(part) for _, part in held])
-            return pd.DataFrame([row], columns=["shard", "first", "n_ids", "width", "packed", "doc_ids", "sizes"])
+            return pa.RecordBatch.from_pylist([dict(zip(layout.names, row))], layout)
 
         waiting = 0
-        for batch in batches:
+        for part in text_slices(batches):
+            texts = part.column("text").to_pylist()
             # the encoder knows no added tokens, so the few texts with one go through the whole tokenizer
-            special = [bool(text) and any(token in text for token in added) for text in batch["text"]]
-            plain = encoder.encode_all(None if s else text for text, s in zip(batch["text"], special))
-            for doc_id, text, s, ids in zip(batch["doc_id"], batch["text"], special, plain):
+            special = [bool(text) and any(token in text for token in added) for text in texts]
+            plain = encoder.encode_all(None if s else text for text, s in zip(texts, special))
+            for doc_id, text, s, ids in zip(part.column("doc_id").to_pylist(), texts, special, plain):
                 if s:
                     ids = np.array(whole.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-                held.append((None if pd.isna(doc_id) else int(doc_id), np.concatenate([ids, end])))
+                held.append((doc_id, np.concatenate([ids, end])))
                 waiting += len(held[-1][1])
                 if waiting >= BLOCK_IDS:
                     yield block()
@@ -110,7 +124,7 @@ def write_packed(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     schema = "shard int, first long, n_ids long, width int, packed binary, doc_ids array<long>, sizes array<long>"
-    ordered.mapInPandas(encode, schema).write.parquet(path)
+    ordered.mapInArrow(encode, schema).write.parquet(path)
 
 
 def packed_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -128,18 +142,16 @@ def packed_blocks(spark: SparkSession, path: str) -> DataFrame:
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of each document, from the files alone."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for start, n, width, packed, doc_ids, sizes in zip(*(batch[c] for c in ("start", "n_ids", "width", "packed", "doc_ids", "sizes"))):
-                ids, at = unpack(packed, width, 0, n).astype("<u4"), 0
-                for doc_id, size in zip(doc_ids, sizes):
-                    rows.append((doc_id, start + at, size, zlib.crc32(ids[at : at + size].tobytes())))
-                    at += size
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
-            yield out.assign(doc_id=out["doc_id"].astype("Int64"))
-
-    return packed_blocks(spark, path).mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+            for k in range(batch.num_rows):
+                start, n, width, packed, doc_ids, sizes = (batch.column(c)[k].as_py() for c in ("start", "n_ids", "width", "packed", "doc_ids", "sizes"))
+                ids, ends = unpack(packed, width, 0, n).astype("<u4"), np.cumsum(sizes)
+                checks = [zlib.crc32(ids[end - size : end].tobytes()) for size, end in zip(sizes, ends)]
+                columns = [pa.array(doc_ids, pa.int64()), pa.array(start + ends - sizes), pa.array(sizes), pa.array(checks)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return packed_blocks(spark, path).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def read_window(spark: SparkSession, path: str, start: int, count: int) -> np.ndarray:

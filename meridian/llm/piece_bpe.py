@@ -20,10 +20,11 @@ import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
+from meridian.llm.batches import text_slices
 from meridian.llm.joins import read_table
 from meridian.llm.pretokens import SPLIT_PATTERN, ChunkEncoder
 
@@ -124,15 +125,14 @@ def encode_documents(
     carried = [f.name for f in kept]
     through = carried if "text" in carried else [*carried, "text"]
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(*packed.value, pattern)
-        for batch in batches:
-            rows = [describe(encoder, ids) for ids in encoder.encode_all(batch["text"])]
-            new = pd.DataFrame({name: [row[k] for row in rows] for k, name in enumerate(added.names)}, index=batch.index)
-            yield pd.concat([batch[carried], new], axis=1)
+        for part in text_slices(batches):
+            rows = [describe(encoder, ids) for ids in encoder.encode_all(part.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*map(part.column, carried), *map(pa.array, zip(*rows))], [*carried, *added.names])
 
     schema_out = type(docs.schema)([*kept, *added.fields])
-    return docs.select(*through).mapInPandas(encode, schema_out)
+    return docs.select(*through).mapInArrow(encode, schema_out)
 
 
 def round_trip(encoder: PieceEncoder, ids: np.ndarray) -> tuple[int, str, str]:

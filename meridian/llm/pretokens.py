@@ -4,7 +4,7 @@ A blank between two other characters always starts a new pre-token in
 byte-level vocabularies, so a text can be cut there, and each chunk encoded on
 its own.  Most chunks recur: their ids are kept as bytes and joined, which
 leaves only new chunks to the encoder.  The memory lives as long as the Python
-worker and is emptied when full.
+worker.  When it is full, chunks that did not occur since it was last full go.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import regex
@@ -19,13 +20,13 @@ import regex
 #: The pattern that splits texts into pre-tokens for the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Chunks remembered before the memory is emptied; about 120 MB.
-REMEMBERED = 600_000
+#: New chunks after which older ones are forgotten; twice as many take about 100 MB.
+REMEMBERED = 250_000
 #: Chunks of texts that are looked up together.
 HELD = 200_000
 
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
-_memories: dict[str, dict[str, bytes]] = {}
+_memories: dict[str, tuple[dict[str, bytes], dict[str, bytes]]] = {}
 
 
 def _is_word(string: str) -> bool:
@@ -41,15 +42,18 @@ class ChunkEncoder:
 
     def __init__(self, name: str, encode_words: Callable[[list[str]], list[list[int]]], pattern: str = SPLIT_PATTERN):
         self.encode_words, self.pattern = encode_words, regex.compile(pattern)
-        self.known = _memories.setdefault(f"{name} {pattern}", {})
-
-    def _encode_strings(self, strings: list[str]) -> list[bytes]:
-        """Ids of each string, pre-token by pre-token."""
-        plain = self.pattern.pattern == SPLIT_PATTERN
-        split = [[string] if plain and _is_word(string) else self.pattern.findall(string) for string in strings]
-        words = list({word for found in split for word in found})
-        ids = dict(zip(words, (array("I", found).tobytes() for found in self.encode_words(words))))
-        return [ids[found[0]] if len(found) == 1 else b"".join([ids[word] for word in found]) for found in split]
+        self.name = f"{name} {pattern}"
+        self.known, self.older = _memories.get(self.name, ({}, {}))
+
+    def _encode_strings(self, strings: list[str]) -> dict[str, bytes]:
+        """Ids of each of different strings, pre-token by pre-token."""
+        words = list(filter(_is_word, strings)) if self.pattern.pattern == SPLIT_PATTERN else []
+        split = {string: self.pattern.findall(string) for string in set(strings).difference(words)}
+        words += set(chain.from_iterable(split.values())).difference(words)
+        ids = {word: array("I", found).tobytes() for word, found in zip(words, self.encode_words(words))}
+        for string, found in split.items():
+            ids[string] = b"".join([ids[word] for word in found])
+        return ids
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text, in order; none for a null or empty one.  New chunks of many texts are encoded together."""
@@ -67,9 +71,10 @@ class ChunkEncoder:
         return next(self.encode_all([text]))
 
     def _join(self, split: list[list[str]]) -> Iterator[np.ndarray]:
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+            _memories[self.name] = self.known, self.older
         known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
         for parts in split:
             if parts:  # only the first chunk has no blank before it; no other chunk begins with one
                 parts[0] = " " + parts[0]
@@ -82,7 +87,10 @@ class ChunkEncoder:
                     split[k] = _SINGLE_BLANK.split(" ".join(parts)[1:])
                     split[k][0] = " " + split[k][0]
             new = set().union(*split).difference(known)
-        new = list(new)
-        known.update(zip(new, self._encode_strings([part[1:] if part[0] == " " else " " + part for part in new])))
+        again = new & self.older.keys()
+        known.update((part, self.older[part]) for part in again)
+        new = list(new - again)
+        strings = [part[1:] if part[0] == " " else " " + part for part in new]
+        known.update(zip(new, map(self._encode_strings(strings).__getitem__, strings)))
         for parts in split:
             yield np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.uint32)

@@ -132,9 +132,9 @@ def _class_shares(docs: DataFrame) -> tuple[np.ndarray, int, dict[str, int]]:
 
 
 def in_blocks(docs: DataFrame, large: dict[str, int]) -> DataFrame:
-    """(doc_id, text, held_out, block): texts of one file share a block, as they have much in common; ``large`` files are split by their tokens."""
+    """(doc_id as text, text, held_out, block): texts of one file share a block, as they have much in common; ``large`` files are split by their tokens."""
     parts = docs.sparkSession.createDataFrame([(file, 1 + n // BLOCK_TOKENS) for file, n in large.items()], "file string, parts long")
-    named = docs.select("doc_id", "text", "held_out", F.input_file_name().alias("file")).join(F.broadcast(parts), "file", "left")
+    named = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", "held_out", F.input_file_name().alias("file")).join(F.broadcast(parts), "file", "left")
     part = F.pmod(F.xxhash64("doc_id", F.length("text")), F.coalesce("parts", F.lit(1)))
     return named.select("doc_id", "text", "held_out", F.xxhash64("file", part).alias("block"))
 
@@ -297,12 +297,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=columns, dtype=object).astype({**whole, "base": float, "parts": float})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    result = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, parts double, known long, new long, words long, tokens long"
+    result = f"doc_id string, held_out boolean, n_tokens long, n_known long, base double, parts double, known long, new long, words long, tokens long"
     sums = freeze(placed.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, result))
     total = sums.agg(F.coalesce(F.sum("words"), F.lit(0)).alias("words"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens")).first()
     unseen = math.log10(ROOT_DISCOUNT * total.words / total.tokens) if total.tokens else 0.0
     return sums.where("n_tokens is not null").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total.tokens).cast("long").alias("train_tokens"),
+        F.col("doc_id").cast(kind).alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(total.tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * math.log10(total.tokens + total.words + 1)).alias("base_score"),
         (F.col("parts") - F.col("known") * math.log10(max(total.tokens, 1)) + F.col("new") * unseen).alias("score"),
     )

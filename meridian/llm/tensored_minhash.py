@@ -27,9 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.llm.batches import list_column, text_slices
 from meridian.llm.components import components
 from meridian.llm.joins import BROADCAST_ROWS, narrow_join, read_table
 from meridian.llm.shingles import mix, shingle_hashes
@@ -43,9 +45,9 @@ def set_signatures(docs: DataFrame, width: int = 5, rows: int = 3, groups: int =
     """(doc_id, text_hash, n_shingles, digest, left_keys, right_keys) for each row of ``docs`` (doc_id, text)."""
     seeds = np.random.default_rng(8).integers(0, 2**62, 2 * groups * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_hashes(text, width) for text in batch["text"]]
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            sets = [shingle_hashes(text, width) for text in part.column("text").to_pylist()]
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
             keys = np.zeros((len(sets), 2 * groups), dtype=np.uint64)
             full = np.flatnonzero(sizes)
@@ -54,18 +56,14 @@ def set_signatures(docs: DataFrame, width: int = 5, rows: int = 3, groups: int =
                 for k, seed in enumerate(seeds):
                     keys[full, k // rows] = mix(keys[full, k // rows] + np.minimum.reduceat(every * seed, starts))
             keys = keys.view(np.int64)
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "text_hash": batch["text_hash"],
-                "n_shingles": sizes,
-                "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                "left_keys": list(keys[:, :groups]),
-                "right_keys": list(keys[:, groups:]),
-            })
+            digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+            columns = [part.column("doc_id"), part.column("text_hash"), pa.array(sizes), pa.array(digests, pa.binary())]
+            columns += [list_column(keys[:, :groups]), list_column(keys[:, groups:])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "digest", "left_keys", "right_keys"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, text_hash long, n_shingles long, digest binary, left_keys array<long>, right_keys array<long>"
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(sign, schema)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(sign, schema)
 
 
 def table_keys(signatures: DataFrame) -> DataFrame:

@@ -13,17 +13,19 @@ folders, HDFS and the object stores.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.context import job_dir
+from meridian.llm.batches import SLICE_BYTES, text_slices
 from meridian.llm.joins import narrow_join, read_table
 from meridian.operators.numbering import freeze
 
@@ -31,6 +33,8 @@ from meridian.operators.numbering import freeze
 REVISIT_BYTES = 1000
 #: Bytes of an archive that one task searches for records, and bytes read at a time.
 RANGE_BYTES, READ_BYTES = 32 << 20, 1 << 20
+#: Tasks that read at most; each then takes several ranges.
+READ_TASKS = 10_000
 
 _SIGNATURE = b"\x1f\x8b\x08"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -53,19 +57,26 @@ def encode_record(page_id: int | None, url: str | None, html: str | None, digest
     return packer.compress(head + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
-def decode_record(raw: bytes) -> dict:
-    """Page id, payload, digest, type and reference of a decoded record."""
+def decode_record(raw: bytes) -> dict | None:
+    """Page id, payload, digest, type and reference of a decoded response or revisit; None for other records.
+
+    Records of other writers have no page id, and maybe no digest, which is then
+    worked out from the payload.  The size is that of the full payload: a
+    revisit states it in its HTTP header, if at all.
+    """
     head, _, rest = raw.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page, other = (re.search(r"\d+|$", fields.get(name, "").replace("urn:page:", ""))[0] for name in ("WARC-Record-ID", "WARC-Refers-To"))
-    size = int(re.search(rb"Content-Length: (\d+)", http)[1])
-    if fields["WARC-Type"] == "response" and len(payload) != size:
-        raise ValueError(f"record of page {page} has {len(payload)} bytes instead of {size}")
+    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
+    kind = fields.get("warc-type")
+    if kind not in ("response", "revisit"):
+        return None
+    http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
+    page, other = (re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, "")) for name in ("warc-record-id", "warc-refers-to"))
+    stated = re.search(rb"(?im)^content-length:\s*(\d+)", http) if kind == "revisit" else None
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
     return {
-        "page_id": int(page) if page else None, "payload": payload, "payload_bytes": size, "record_type": fields["WARC-Type"],
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"), "refers_to": int(other) if other else None,
-        "url": fields.get("WARC-Target-URI"),
+        "page_id": int(page[1]) if page else None, "url": fields.get("warc-target-uri"), "payload": payload,
+        "payload_bytes": int(stated[1]) if stated else len(payload), "payload_digest": digest or hashlib.sha1(payload).hexdigest(),
+        "record_type": kind, "refers_to": int(other[1]) if other else None,
     }
 
 
@@ -144,49 +155,51 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     large = marked.where((F.octet_length(html) >= REVISIT_BYTES) & F.col("page_id").isNotNull())
     kept = freeze(large.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         store, root = fs.FileSystem.from_uri(folder)
         name = f"{root}/pages-{task.partitionId():06d}.warc.gz"
         partial, size = f"{name}.{task.taskAttemptId()}.partial", 0
         store.create_dir(root)
         with store.open_output_stream(partial, compression=None) as file:
-            for batch in batches:
-                for page_id, url, text, digest, keeper in zip(*(batch[c] for c in ("page_id", "url", "html", "digest", "keeper"))):
-                    page = None if pd.isna(page_id) else int(page_id)
-                    other = None if page is None or pd.isna(keeper) or int(keeper) == page else int(keeper)
-                    size += file.write(encode_record(page, url, text, digest, other))
+            for part in text_slices(batches, "html"):
+                for page, url, text, digest, keeper in zip(*(part.column(c).to_pylist() for c in ("page_id", "url", "html", "digest", "keeper"))):
+                    size += file.write(encode_record(page, url, text, digest, None if page is None or keeper == page else keeper))
         store.move(partial, name)
-        yield pd.DataFrame({"path": [name], "bytes": [size]})
+        yield pa.RecordBatch.from_pydict({"path": [name], "bytes": [size]})
 
-    return freeze(narrow_join(marked, kept, "digest", "left").mapInPandas(write, "path string, bytes long"))
+    return freeze(narrow_join(marked, kept, "digest", "left").mapInArrow(write, "path string, bytes long"))
 
 
 def read_archives(archives: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Records of the archives in (path, bytes), read by byte ranges from the store of ``folder``."""
+    """Responses and revisits of the archives in (path, bytes), read by byte ranges from the store of ``folder``.
+
+    Each range is read by a task of its own, up to ``READ_TASKS`` tasks.
+    """
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes)))
     ranges = archives.where("bytes > 0").select("path", "bytes", starts.alias("start"))
+    layout = pa.schema([
+        ("path", pa.string()), ("offset", pa.int64()), ("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()),
+        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+    ])
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
-        for batch in batches:
-            for path, size, start in zip(batch["path"], batch["bytes"], batch["start"]):
-                with store.open_input_file(path) as file:
-                    rows = []
-                    for offset, raw in records_in_range(file, size, start, min(start + range_bytes, size)):
-                        rows.append({"path": path, "offset": offset, **decode_record(raw)})
-                        if len(rows) >= 500:
-                            yield _frame(rows)
-                            rows = []
-                    yield _frame(rows)
+        for path, size, start in (tuple(row.values()) for batch in batches for row in batch.to_pylist()):
+            with store.open_input_file(path) as file:
+                rows, held = [], 0
+                for offset, raw in records_in_range(file, size, start, min(start + range_bytes, size)):
+                    if (record := decode_record(raw)) is not None:
+                        rows.append({"path": path, "offset": offset, **record})
+                        held += len(raw)
+                    if held >= SLICE_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, layout)
+                        rows, held = [], 0
+                yield pa.RecordBatch.from_pylist(rows, layout)
 
     schema = "path string, offset long, page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return ranges.repartition("path", "start").mapInPandas(read, schema)
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    columns = ["path", "offset", "page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+    tasks = min(max(ranges.count(), 1), READ_TASKS)
+    return ranges.repartition(tasks).mapInArrow(read, schema)
 
 
 def run_page_archive(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.llm.batches import list_column
 from meridian.llm.joins import read_table
 
 #: Fixed-point steps per unit.
@@ -176,9 +177,8 @@ def whiten(vectors: DataFrame, fitted: Whitening) -> DataFrame:
             if (np.square(apart.astype(float)).sum(axis=1) >= 2.0**63).any():
                 raise OverflowError("a squared deviation takes more than 64 bits")
             whitened = (apart / fitted.n) @ fitted.projection
-            ends = np.arange(len(apart) + 1, dtype=np.int32) * whitened.shape[1]
-            lists = pa.ListArray.from_arrays(ends, whitened.ravel())
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(np.square(apart).sum(axis=1)), lists], ["vec_id", "deviation", "whitened"])
+            columns = [batch.column("vec_id"), pa.array(np.square(apart).sum(axis=1)), list_column(whitened)]
+            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "deviation", "whitened"])
 
     kind = vectors.schema["vec_id"].dataType.simpleString()
     usable = _usable(vectors).where(F.size("embedding") == width)

@@ -49,3 +49,20 @@ def test_whole_table_and_empty_table(spark, small_dir, tmp_out):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet")
     assert sorted(r.page_id for r in run_page_archive(spark, small_dir).collect()) == sorted(r.page_id for r in pages.select("page_id").collect())
     assert read_archives(write_archives(pages.limit(0), tmp_out), tmp_out).collect() == []
+
+
+def test_records_of_other_writers(spark, tmp_out):
+    """Made-up records without page ids, digests or HTTP lengths, and of types that hold no page."""
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    blocks = [("warcinfo", b"software: x\r\n"), ("response", http + b"a page"), ("request", b"GET / HTTP/1.1\r\n\r\n"), ("revisit", http)]
+    head = "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:uuid:12>\r\nwarc-target-uri: http://site/\r\nContent-Length: {}\r\n\r\n"
+    with open(f"{tmp_out}/other.warc.gz", "wb") as file:
+        for kind, block in blocks:
+            file.write(gzip.compress(head.format(kind, len(block)).encode() + block + b"\r\n\r\n"))
+        size = file.tell()
+    archives = spark.createDataFrame([(f"{tmp_out}/other.warc.gz", size)], "path string, bytes long")
+    rows = read_archives(archives, tmp_out, range_bytes=100)
+    assert rows.rdd.getNumPartitions() == -(-size // 100)
+    got = sorted((r.record_type, r.page_id, bytes(r.payload), r.payload_bytes, r.payload_digest, r.url) for r in rows.collect())
+    digest = lambda payload: hashlib.sha1(payload).hexdigest()
+    assert got == [("response", None, b"a page", 6, digest(b"a page"), "http://site/"), ("revisit", None, b"", 0, digest(b""), "http://site/")]
