@@ -1,103 +1,122 @@
-"""Batch scoring and feature maps of a convolutional network over the stand-in images.
+"""Scoring images with supplied convolutional networks: probabilities, feature maps and comparisons.
 
-The network's convolution filters are fixed by a seed; its batch-norm
-statistics are Spark aggregates over the pooled activations of all images and
-its dense softmax layer is trained with MLlib's multinomial logistic
-regression.  Scoring then runs the whole network batch-wise in
-``mapInPandas`` with the small weight arrays shipped in each task.
+The weights come from a saved table (``meridian.operators.convnet``) and are broadcast.
+Spark hands batches of images to each task's networks; several networks score an
+image in the same pass, so comparing them reads the images once.  Loss and
+accuracy are then ordinary aggregates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, predict_batch_udf
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from meridian.operators.convnet import ConvNet
-from meridian.plans.images import IMAGE_SHAPE, N_CLASSES, image_tensor_prep
+from meridian.operators.convnet import EPSILON, Layer, Network, load_networks
+from meridian.operators.features import holdout_split
+from meridian.operators.metrics import LOG_EPS
+from meridian.plans.images import N_CLASSES, image_tensor_prep
 from meridian.sources.tables import read_table
 
-# Rows per Arrow batch handed to the forward pass.
-BATCH_ROWS = 1024
-
-
-def _activations(images: DataFrame, net: ConvNet, upto: str, out: str) -> DataFrame:
-    h, w, c = net.shape
-    # The network is a few kilobytes of weights, shipped once per task in the closure.
-    model = net
-
-    def forward(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack([np.asarray(p, dtype=np.float64) for p in pdf["pixels"]]).reshape(len(pdf), h, w, c)
-            acts = model.forward(x, upto=upto).reshape(len(pdf), -1)
-            yield pd.DataFrame({"vec_id": pdf["vec_id"].to_numpy(), "label": pdf["label"], out: list(acts)})
-
-    return images.select("vec_id", "label", "pixels").mapInPandas(forward, f"vec_id long, label int, {out} array<double>")
-
-
-def train_network(images: DataFrame, seed: int = 42, filters: int = 8, max_iter: int = 100) -> ConvNet:
-    """Fit batch-norm statistics and the softmax layer on the given images."""
-    net = ConvNet.with_random_filters(IMAGE_SHAPE, filters, seed)
-    d = net.pooled_features
-    pooled = _activations(images, net, "flatten_raw", "z").persist()
-    stats = pooled.select(F.posexplode("z").alias("i", "v")).groupBy("i").agg(
-        F.avg("v").alias("m"), F.var_pop("v").alias("s")
-    ).collect()
-    mean, var = np.zeros(d), np.ones(d)
-    for r in stats:
-        mean[r["i"]], var[r["i"]] = r["m"], r["s"]
-    net.bn_mean, net.bn_var = mean, var
-    net.bn_gamma, net.bn_beta = np.ones(d), np.zeros(d)
-    inv = 1.0 / np.sqrt(var + net.eps)
-    normed = pooled.where(F.col("label").between(0, N_CLASSES - 1)).select(
-        F.col("label").cast("double").alias("y"),
-        array_to_vector(
-            F.transform("z", lambda v, i: (v - F.element_at(F.array(*[F.lit(float(m)) for m in mean]), i + 1))
-                        * F.element_at(F.array(*[F.lit(float(s)) for s in inv]), i + 1))
-        ).alias("fv"),
-    )
-    lr = LogisticRegression(featuresCol="fv", labelCol="y", family="multinomial", maxIter=max_iter, regParam=1e-3)
-    model = lr.fit(normed)
-    coef = model.coefficientMatrix.toArray()  # (classes present, d)
-    classes = coef.shape[0]
-    dense_w = np.zeros((d, N_CLASSES))
-    dense_b = np.full(N_CLASSES, -1e9)
-    dense_w[:, :classes] = coef.T
-    dense_b[:classes] = model.interceptVector.toArray()
-    net.dense_w, net.dense_b = dense_w, dense_b
-    pooled.unpersist()
-    return net
-
-
-def image_batch_scoring(embeddings: DataFrame, net: ConvNet | None = None) -> DataFrame:
-    """Class probabilities for every stand-in image; trains the network first when none is supplied."""
-    images = image_tensor_prep(embeddings)
-    net = net or train_network(images)
-    probs = _activations(images, net, "softmax", "probs")
-    pred = (F.array_position("probs", F.array_max("probs")) - 1).cast("int")
-    return probs.select("vec_id", "label", "probs", pred.alias("predicted"))
+#: Images that one call of a network gets at most.
+BATCH_ROWS = 256
+
+
+def activations(spark: SparkSession, networks: dict[str, Network], pixels: str = "pixels", upto: int | None = None) -> Column:
+    """A struct with one array per network: its activations after a layer, flattened row by row."""
+    sent = spark.sparkContext.broadcast(list(networks.values()))
+
+    def make() -> Callable[[np.ndarray], dict[str, np.ndarray]]:
+        own = sent.value
+
+        def predict(images: np.ndarray) -> dict[str, np.ndarray]:
+            return {f"n{k}": network.forward(images, upto).reshape(len(images), -1) for k, network in enumerate(own)}
 
+        return predict
 
-def image_feature_maps(embeddings: DataFrame, layer: str = "relu", net: ConvNet | None = None) -> DataFrame:
-    """Activations at ``layer`` for every image, flattened row-major, with the layer's shape."""
+    schema = StructType([StructField(f"n{k}", ArrayType(DoubleType())) for k in range(len(networks))])
+    image = next(iter(networks.values())).image
+    return predict_batch_udf(make, return_type=schema, batch_size=BATCH_ROWS, input_tensor_shapes=[list(image)])(pixels)
+
+
+def image_batch_scoring(embeddings: DataFrame, network: Network) -> DataFrame:
+    """(vec_id, label, probs, predicted): class probabilities of every stand-in image; the first class wins ties."""
     images = image_tensor_prep(embeddings)
-    net = net or train_network(images)
-    h, w, _ = net.shape
-    f = net.conv_w.shape[3]
-    shapes = {"conv": [h, w, f], "relu": [h, w, f], "pool": [h // 2, w // 2, f]}
-    acts = _activations(images, net, layer, "activations")
-    shape = shapes.get(layer, [net.pooled_features])
-    return acts.select("vec_id", "label", F.lit(layer).alias("layer"), F.array(*[F.lit(s) for s in shape]).alias("shape"), "activations")
+    probs = images.select("vec_id", "label", activations(embeddings.sparkSession, {"": network})["n0"].alias("probs"))
+    return probs.select("vec_id", "label", "probs", (F.array_position("probs", F.array_max("probs")) - 1).cast("int").alias("predicted"))
+
 
+def image_feature_maps(embeddings: DataFrame, network: Network, layer: int = 1) -> DataFrame:
+    """(vec_id, label, layer, kind, shape, activations) of every stand-in image after the layer at place ``layer``."""
+    images = image_tensor_prep(embeddings)
+    shape = F.array(*map(F.lit, network.shape_after(layer)))
+    return images.select(
+        "vec_id", "label", F.lit(layer).alias("layer"), F.lit(network.layers[layer].kind).alias("kind"), shape.alias("shape"),
+        activations(embeddings.sparkSession, {"": network}, upto=layer)["n0"].alias("activations"),
+    )
 
-def run_image_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    return image_batch_scoring(read_table(spark, base_dir, "embeddings"))
 
+def image_network_comparison(images: DataFrame, networks: dict[str, Network]) -> DataFrame:
+    """(network, n, log_loss, accuracy) over the same labelled images (pixels, label), best accuracy first.
 
-def run_image_feature_maps(spark: SparkSession, base_dir: str, layer: str = "relu") -> DataFrame:
-    return image_feature_maps(read_table(spark, base_dir, "embeddings"), layer)
+    All networks score an image in one pass.  Images whose label is null or no class count for none.
+    """
+    scored = images.where(F.col("label").between(0, N_CLASSES - 1)).select("label", activations(images.sparkSession, networks).alias("found"))
+    each = F.array(*[F.struct(F.lit(name).alias("network"), F.col(f"found.n{k}").alias("probs")) for k, name in enumerate(networks)])
+    rows = scored.select("label", F.inline(each))
+    chance = F.greatest(F.element_at("probs", F.col("label") + 1), F.lit(LOG_EPS))
+    right = F.array_position("probs", F.array_max("probs")) - 1 == F.col("label")
+    metrics = rows.groupBy("network").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(-F.log(F.least(chance, F.lit(1 - LOG_EPS)))).alias("log_loss"), F.avg(right.cast("double")).alias("accuracy")
+    )
+    return metrics.orderBy(F.desc("accuracy"), "log_loss", "network")
+
+
+def train_network(images: DataFrame, features: Network, max_iter: int = 100) -> Network:
+    """Complete a network that ends in flat features: normalisation and a softmax layer fitted on labelled images by Spark."""
+    size = features.shape_after()[0]
+    flat = activations(images.sparkSession, {"": features})["n0"]
+    rows = images.where(F.col("label").between(0, N_CLASSES - 1)).select(F.col("label").cast("double").alias("y"), flat.alias("z")).persist()
+    moments = rows.select(F.posexplode("z").alias("i", "v")).groupBy("i").agg(F.avg("v").alias("mean"), F.var_pop("v").alias("variance"))
+    mean, variance = np.zeros(size), np.ones(size)
+    for row in moments.collect():
+        mean[row.i], variance[row.i] = row["mean"], row["variance"]
+    fit = LogisticRegression(featuresCol="x", labelCol="y", family="multinomial", maxIter=max_iter, regParam=1e-3)
+    model = fit.fit(rows.select("y", array_to_vector("z").alias("x")))
+    rows.unpersist()
+    # the softmax layer reads normalised features, so its weights take the normalisation back
+    spread, weights = np.sqrt(variance + EPSILON), np.zeros((size, N_CLASSES))
+    bias = np.full(N_CLASSES, -1e9)
+    seen = model.coefficientMatrix.toArray()
+    weights[:, : len(seen)] = seen.T * spread[:, None]
+    bias[: len(seen)] = model.interceptVector.toArray() + seen @ mean
+    norm = Layer("batchnorm", np.stack([np.ones(size), np.zeros(size), mean, variance]))
+    return Network(features.image, (*features.layers, norm, Layer("dense", weights, bias), Layer("softmax")))
+
+
+def held_out_images(embeddings: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """(training images, held-out images): four fifths, rounded down, and the rest, by a hash of the id."""
+    split = holdout_split(embeddings.select("vec_id"), "vec_id", seed, rounding="floor").select("vec_id", "split")
+    images = image_tensor_prep(embeddings).join(split, "vec_id")
+    return images.where("split = 'train'").drop("split"), images.where("split = 'test'").drop("split")
+
+
+def run_image_batch_scoring(spark: SparkSession, base_dir: str, networks_path: str, network: str) -> DataFrame:
+    """Class probabilities of all images by a saved network."""
+    return image_batch_scoring(read_table(spark, base_dir, "embeddings"), load_networks(spark, networks_path, [network])[network])
+
+
+def run_image_feature_maps(spark: SparkSession, base_dir: str, networks_path: str, network: str, layer: int = 1) -> DataFrame:
+    """Activations of all images after one layer of a saved network."""
+    return image_feature_maps(read_table(spark, base_dir, "embeddings"), load_networks(spark, networks_path, [network])[network], layer)
+
+
+def run_image_network_comparison(spark: SparkSession, base_dir: str, networks_path: str) -> DataFrame:
+    """Loss and accuracy of all saved networks on the held-out images."""
+    _, held_out = held_out_images(read_table(spark, base_dir, "embeddings"))
+    return image_network_comparison(held_out, load_networks(spark, networks_path))

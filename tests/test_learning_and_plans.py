@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from meridian.plans import activity, classifiers, convnet_scoring, goals, images, progress, roster
+from meridian.plans import activity, classifiers, goals, images, progress, roster
 from meridian.sources.tables import read_table
 
 
@@ -44,9 +44,6 @@ def test_image_preparation_and_scores(spark, small_dir):
     prep = images.image_tensor_prep(emb).first()
     assert len(prep["pixels"]) == 64 and max(prep["pixels"]) <= 1.0 and min(prep["pixels"]) >= 0.0
     assert prep["shape"] == [8, 8, 1] and sum(prep["target"]) == 1.0
-    probs = convnet_scoring.image_batch_scoring(emb).toPandas()
-    assert len(probs) == emb.count()
-    assert np.allclose([sum(p) for p in probs.probs], 1.0)
     labels = images.argmax_labels(images.class_probabilities(emb)).toPandas()
     assert (labels.predicted_name == "class_" + labels.predicted.astype(str)).all()
 
