@@ -29,7 +29,7 @@ def _power(forward: bool, size: int) -> np.ndarray:
         steps = np.full(max(size, 2 * len(have), 1 << 16), _BASE if forward else _INVERSE, dtype=np.uint64)
         steps[0] = 1
         have = np.multiply.accumulate(steps)
-        if len(have) <= 1 << 22:
+        if len(have) <= 1 << 19:
             _powers[forward] = have
     return have[:size]
 
