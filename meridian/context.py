@@ -44,6 +44,12 @@ def job_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/meridian-jobs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def report_path(spark: SparkSession, name: str) -> str:
+    """Where the table of a report lives: in the folder set as ``spark.meridian.reports.dir``, else in a fresh one."""
+    root = spark.conf.get("spark.meridian.reports.dir", None)
+    return f"{root.rstrip('/')}/{name}" if root else job_dir(spark, name)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of one-file Parquet tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

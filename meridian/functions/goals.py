@@ -50,13 +50,13 @@ def goal_progress_simple(start, current, target) -> Column:
 
 
 def with_expected_completion(
-    df: DataFrame, elapsed_days: str, total_days: str, out: str, chunks: int = PROGRESS_CHUNKS
+    df: DataFrame, elapsed_days: str, total_days: str, out: str, chunks: int = PROGRESS_CHUNKS, scale: float = 100.0
 ) -> DataFrame:
-    """Add the expected completion percentage from whole elapsed and total days.
+    """Add the expected completion from whole elapsed and total days, as a percentage or in another ``scale``.
 
     ``step = total / chunks``; ``e = ceil(floor(elapsed / step) * step) / total``;
     ``e > 1`` becomes 1; if ``e < 1`` and ``r = e mod chunks < 0.01`` then ``e -= r``;
-    result ``100 * e``.  Operation order is kept exactly.  Each stage is its own
+    result ``scale * e``.  Operation order is kept exactly.  Each stage is its own
     column so expressions stay small (Catalyst keeps shared stages un-inlined).
     """
     el = F.col(elapsed_days).cast("double")
@@ -70,7 +70,7 @@ def with_expected_completion(
     staged = staged.withColumn("__r", e - F.lit(float(chunks)) * floor_d(e / float(chunks)))
     r = F.col("__r")
     snap = ~F.isnan(e) & (e < 1.0) & ~F.isnan(r) & (r < SNAP_THRESHOLD)
-    staged = staged.withColumn(out, F.when(snap, e - r).otherwise(e) * 100.0)
+    staged = staged.withColumn(out, F.when(snap, e - r).otherwise(e) * scale)
     return staged.drop("__step", "__q", "__c", "__e0", "__e", "__r")
 
 

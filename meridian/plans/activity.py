@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meridian.functions.calendar import date_literal, month_bounds, parse_as_of
 from meridian.operators.relational import eligible_users
 from meridian.plans import DEFAULT_AS_OF
+from meridian.sources.sinks import reported
 from meridian.sources.tables import read_table
 
 # Daily counters of the activity feed, in report order.
@@ -46,10 +47,12 @@ def activity_mtd_extract(activity: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return rows.groupBy("user_id").agg(*sums)
 
 
+@reported("activity-report")
 def run_activity_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return activity_report(read_table(spark, base_dir, "employees"), read_table(spark, base_dir, "activity_counts"), as_of)
 
 
+@reported("activity-mtd-extract")
 def run_activity_mtd_extract(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return activity_mtd_extract(read_table(spark, base_dir, "activity_counts"), as_of)
 

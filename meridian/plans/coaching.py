@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meridian.functions.goals import submission_status
 from meridian.plans import DEFAULT_AS_OF
 from meridian.plans.roster import ORG_ROSTER_SQL, load_org_roster
+from meridian.sources.sinks import reported
 from meridian.sources.tables import read_table
 
 DEFAULT_COACHING_CYCLE = 8
@@ -73,6 +74,7 @@ def run_coaching_answer_coverage(spark: SparkSession, base_dir: str) -> DataFram
     return coaching_answer_coverage(read_table(spark, base_dir, "employees"), read_table(spark, base_dir, "coaching_answers"))
 
 
+@reported("coaching-report")
 def run_coaching_report(
     spark: SparkSession, base_dir: str, cycle_id: int = DEFAULT_COACHING_CYCLE, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
@@ -83,7 +85,8 @@ def run_coaching_report(
 def run_coaching_completion_by_directorate(
     spark: SparkSession, base_dir: str, cycle_id: int = DEFAULT_COACHING_CYCLE, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    return coaching_completion_by_directorate(run_coaching_report(spark, base_dir, cycle_id, as_of))
+    report = coaching_report(load_org_roster(spark, base_dir, as_of), read_table(spark, base_dir, "coaching_answers"), cycle_id)
+    return coaching_completion_by_directorate(report)
 
 
 COACHING_SQL = ORG_ROSTER_SQL + """, c AS (SELECT * FROM coaching_answers WHERE cycle_id = 8),

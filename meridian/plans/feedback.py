@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.operators.relational import rating_pivot, split_by_null
+from meridian.sources.sinks import reported
 from meridian.sources.tables import read_table
 
 # Rated questions summarised in the sheet.
@@ -30,10 +31,12 @@ def unrated_feedback_answers(ratings: DataFrame) -> DataFrame:
     return unrated.select("rating_id", "reviewee_id", "reviewee_name", "reviewer", "question_order", "answer")
 
 
+@reported("feedback-rating-summary")
 def run_feedback_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return feedback_rating_summary(read_table(spark, base_dir, "feedback_ratings"))
 
 
+@reported("unrated-feedback-answers")
 def run_unrated_feedback_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     return unrated_feedback_answers(read_table(spark, base_dir, "feedback_ratings"))
 

@@ -15,6 +15,7 @@ from meridian.functions.goals import capped_ratio, goal_progress, goal_status, w
 from meridian.functions.numeric import finite_or_null, ieee_div
 from meridian.operators.relational import eligible_users
 from meridian.plans import DEFAULT_AS_OF
+from meridian.sources.sinks import reported
 from meridian.sources.tables import read_table
 
 
@@ -121,10 +122,12 @@ def run_goal_status_scoring(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS
     return goal_status_scoring(read_table(spark, base_dir, "goals"), as_of)
 
 
+@reported("objective-status-report")
 def run_objective_status_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return objective_status_report(read_table(spark, base_dir, "goals"), as_of)
 
 
+@reported("objective-extract")
 def run_objective_extract(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return objective_extract(read_table(spark, base_dir, "goals"), as_of)
 

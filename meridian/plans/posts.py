@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.context import job_dir
+from meridian.context import job_dir, report_path
 from meridian.functions.calendar import date_literal, month_name, month_name_of, parse_as_of, reporting_month, week_of_month
-from meridian.operators.numbering import ordered_index, segmented_index
+from meridian.operators.numbering import freeze, ordered_index, segmented_index
 from meridian.plans import DEFAULT_AS_OF
 from meridian.sources.sinks import publish_table, slice_overwrite, summary_update
 from meridian.sources.tables import read_table
@@ -96,34 +96,38 @@ def post_archive_rebuild(
     return publish_table(summary, f"{out_dir}/label_summary")
 
 
-def publish_monthly_post_report(report: DataFrame, table_path: str, as_of=DEFAULT_AS_OF) -> str:
-    """Replace only the reporting month's slice of the post report table at ``table_path``; a month without posts becomes empty."""
+def publish_monthly_post_report(report: DataFrame, table_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Replace only the reporting month's slice of the post report table at ``table_path`` and return it; a month without posts becomes empty."""
     lo, _ = reporting_month(parse_as_of(as_of))
     return slice_overwrite(report, table_path, "report_month", lo.strftime("%Y-%m"))
 
 
-def publish_post_label_summary(
-    spark: SparkSession, counts: DataFrame, summary_path: str | None, out_path: str
-) -> DataFrame:
-    """Upsert this month's counts into the running summary, writing the new version to ``out_path``.
+def publish_post_label_summary(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
+    """Upsert this month's counts into the running summary at ``path`` and return its new version.
 
     The summary has one row per content label and one column per month
-    (``Actual No Post in <Month>``); other months are kept, a new month's
-    column is added, and the stored summary being read is never overwritten.
+    (``Actual No Post in <Month>``); other months are kept, and a new month's
+    column is added.
     """
-    column = counts.select("column").first()[0]
-    current = spark.read.parquet(summary_path) if summary_path else None
-    return summary_update(spark, current, counts, "content_label", column, "posts", out_path)
+    return summary_update(spark, path, counts, "content_label", counts.select("column").first()[0], "posts")
 
 
 def run_monthly_post_report(
-    spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, author: str = DEFAULT_AUTHOR, prefix: str = DEFAULT_URL_PREFIX
+    spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, author: str = DEFAULT_AUTHOR, prefix: str = DEFAULT_URL_PREFIX,
+    out_path: str | None = None,
 ) -> DataFrame:
-    return monthly_post_report(read_table(spark, base_dir, "posts"), as_of, author, prefix)
+    """Replace the reporting month in the post report table and return that month."""
+    report = monthly_post_report(read_table(spark, base_dir, "posts"), as_of, author, prefix)
+    return publish_monthly_post_report(report, out_path or report_path(spark, "post-report"), as_of)
 
 
-def run_post_label_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, author: str = DEFAULT_AUTHOR) -> DataFrame:
-    return post_label_summary(author_month_posts(read_table(spark, base_dir, "posts"), as_of, author), as_of)
+def run_post_label_summary(
+    spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, author: str = DEFAULT_AUTHOR, out_path: str | None = None
+) -> DataFrame:
+    """Set the reporting month's column of the running summary and return that month's counts."""
+    counts = freeze(post_label_summary(author_month_posts(read_table(spark, base_dir, "posts"), as_of, author), as_of))
+    publish_post_label_summary(spark, counts, out_path or report_path(spark, "post-label-summary"))
+    return counts
 
 
 def run_post_archive_rebuild(

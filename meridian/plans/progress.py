@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.functions.calendar import month_name, month_name_of, parse_as_of
-from meridian.functions.goals import update_flag
-from meridian.functions.numeric import finite_or_null
+from meridian.functions.calendar import month_name, month_name_of, parse_as_of, ts_literal, whole_days
+from meridian.functions.goals import capped_ratio, goal_progress_simple, goal_status, update_flag, with_expected_completion
+from meridian.functions.numeric import finite_or_null, ieee_div
 from meridian.operators.numbering import index_rows
 from meridian.operators.relational import board_split
 from meridian.plans import DEFAULT_AS_OF
 from meridian.plans.goals import GOAL_SCORING_SQL, score_goals
 from meridian.plans.roster import ORG_ROSTER_SQL, load_org_roster
+from meridian.sources.sinks import reported
 from meridian.sources.tables import read_table
 
 PROGRESS_COLUMNS = (
@@ -94,6 +95,27 @@ def mtd_update_flags(roster: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF)
     )
 
 
+def simple_progress_report(roster: DataFrame, goals: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every roster row's named goals, scored by the plain fraction ``(current - start) / target``.
+
+    The fraction is never below 0 and null where it is not finite.  The status compares it with the share of
+    the goal's time that has passed, as in the monthly sheet; the board is included.
+    """
+    moment = parse_as_of(as_of)
+    days = {"elapsed": whole_days("start_date", ts_literal(moment)), "total": whole_days("start_date", "due_date")}
+    scored = with_expected_completion(index_rows(goals, name="no", start=0, scan_layout=True).withColumns(days), "elapsed", "total", "expected", scale=1.0)
+    fraction = goal_progress_simple("start_value", "current_value", "target")
+    named = scored.where("goal_name is not null").select(
+        "no", "owner_id", F.col("goal_name").alias("kpi_name"), month_name("last_updated_at").alias("progress_month"), "weight",
+        finite_or_null(fraction).alias("percentage"), goal_status(capped_ratio(ieee_div(fraction, "expected"), 1.1)).alias("goal_status"),
+        update_flag("last_updated_at", month_name_of(moment)).alias("status_progress"), "last_updated_at",
+    )
+    people = roster.select("employee_id", F.col("name").alias("employee_name"), "job_title", F.col("superior").alias("manager_name"))
+    return people.join(named, people["employee_id"] == named["owner_id"]).select(
+        "no", "employee_name", "job_title", "kpi_name", "progress_month", "weight", "percentage", "goal_status", "manager_name", "status_progress", "last_updated_at"
+    )
+
+
 def load_progress_rows(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, numbered: bool = True) -> DataFrame:
     roster = load_org_roster(spark, base_dir, as_of)
     return kpi_progress_rows(roster, read_table(spark, base_dir, "goals"), as_of, numbered)
@@ -104,22 +126,27 @@ def _unnumbered_monthly(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
     return outside
 
 
+@reported("monthly-kpi-progress")
 def run_monthly_kpi_progress(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return monthly_kpi_progress(load_progress_rows(spark, base_dir, as_of))
 
 
+@reported("board-predefined-kpi-progress")
 def run_board_predefined_kpi_progress(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return board_predefined_kpi_progress(load_progress_rows(spark, base_dir, as_of))
 
 
+@reported("kpi-updaters-this-month")
 def run_kpi_updaters_this_month(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return kpi_updaters_this_month(_unnumbered_monthly(spark, base_dir, as_of), as_of)
 
 
+@reported("kpi-update-history")
 def run_kpi_update_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return kpi_update_history(_unnumbered_monthly(spark, base_dir, as_of))
 
 
+@reported("mtd-update-flags")
 def run_mtd_update_flags(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     roster = load_org_roster(spark, base_dir, as_of)
     rows = kpi_progress_rows(roster, read_table(spark, base_dir, "goals"), as_of, numbered=False)
@@ -127,6 +154,11 @@ def run_mtd_update_flags(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF
     return mtd_update_flags(roster, kpi_update_history(outside), as_of)
 
 
+@reported("simple-progress-report")
+def run_simple_progress_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return simple_progress_report(load_org_roster(spark, base_dir, as_of), read_table(spark, base_dir, "goals"), as_of)
+
+
 # DuckDB statement of the KPI rows at the default moment, without the open row number.
 KPI_ROWS_SQL = ORG_ROSTER_SQL + ", " + GOAL_SCORING_SQL.strip().removeprefix("WITH ") + """, k AS (
 SELECT o.*, sc.goal_type AS kpi_category, sc.goal_name AS kpi_name, sc.kpi_dependency, sc.weight, sc.last_updated_at,
@@ -150,3 +182,17 @@ SELECT o.employee_id, o.external_id, o.name, o.job_title, o.salary_level, o.divi
   CASE WHEN h.progress_month = 'June' THEN 1 ELSE 0 END AS mtd_update
 FROM o LEFT JOIN (SELECT name, progress_month FROM hist WHERE progress_month = 'June') h ON h.name = o.name
 """
+
+SIMPLE_PROGRESS_REPORT_SQL = KPI_ROWS_SQL + """, q AS (
+SELECT o.name AS employee_name, o.job_title, o.superior AS manager_name, s.goal_name AS kpi_name, s.weight, s.last_updated_at,
+  s.x / 100 AS expected, (s.current_value - s.start_value) / s.target AS fraction
+FROM o JOIN s ON s.owner_id = o.employee_id WHERE s.goal_name IS NOT NULL),
+f AS (SELECT * REPLACE (CASE WHEN NOT isnan(fraction) AND fraction < 0 THEN 0.0 ELSE fraction END AS fraction) FROM q)
+SELECT employee_name, job_title, kpi_name, strftime(last_updated_at, '%B') AS progress_month, weight,
+  CASE WHEN isfinite(fraction) THEN fraction END AS percentage,
+  CASE WHEN fraction / expected IS NULL OR isnan(fraction / expected) THEN 'No Measurement Unit Found'
+       WHEN fraction / expected > 1 THEN 'Exceed Expectation' WHEN fraction / expected <= 0.5 THEN 'At Risk'
+       WHEN fraction / expected <= 0.75 THEN 'Left Behind' ELSE 'On Track' END AS goal_status,
+  manager_name, CASE WHEN strftime(last_updated_at, '%B') = 'June' THEN 'Updated' ELSE 'Active' END AS status_progress, last_updated_at
+FROM f
+"""

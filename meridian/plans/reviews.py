@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators.relational import eligible_users, recode_values
-from meridian.sources.tables import read_table
+from meridian.sources.sinks import reported
+from meridian.sources.tables import read_table, read_tables
 
 DEFAULT_REVIEW_CYCLE = 103
 # Review task states as shown in the report.
@@ -58,14 +59,14 @@ def review_completion_by_directorate(report: DataFrame) -> DataFrame:
     )
 
 
+@reported("review-progress-report")
 def run_review_progress_report(spark: SparkSession, base_dir: str, cycle_id: int = DEFAULT_REVIEW_CYCLE) -> DataFrame:
-    return review_progress_report(
-        read_table(spark, base_dir, "employees"), read_table(spark, base_dir, "review_assignments"), cycle_id
-    )
+    return review_progress_report(*read_tables(spark, base_dir, "employees", "review_assignments"), cycle_id)
 
 
 def run_review_completion_by_directorate(spark: SparkSession, base_dir: str, cycle_id: int = DEFAULT_REVIEW_CYCLE) -> DataFrame:
-    return review_completion_by_directorate(run_review_progress_report(spark, base_dir, cycle_id))
+    tables = read_tables(spark, base_dir, "employees", "review_assignments")
+    return review_completion_by_directorate(review_progress_report(*tables, cycle_id))
 
 
 REVIEW_PROGRESS_REPORT_SQL = """

@@ -9,6 +9,7 @@ from meridian.functions.calendar import parse_as_of
 from meridian.operators.relational import eligible_users, exclude_pattern
 from meridian.plans import DEFAULT_AS_OF
 from meridian.plans.stats import LATEST_GOAL_STATS_SQL, latest_goal_stats
+from meridian.sources.sinks import reported
 from meridian.sources.tables import read_table
 
 # Substring marking test accounts (case-sensitive).
@@ -77,10 +78,12 @@ def org_roster_report(employees: DataFrame, stats: DataFrame, as_of=DEFAULT_AS_O
     )
 
 
+@reported("employee-roster-report")
 def run_employee_roster_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return employee_roster_report(read_table(spark, base_dir, "employees"))
 
 
+@reported("employee-directory-extract")
 def run_employee_directory_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return employee_directory_extract(read_table(spark, base_dir, "employees"))
 
@@ -94,6 +97,7 @@ def load_org_roster(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     return org_roster_report(read_table(spark, base_dir, "employees"), stats, as_of)
 
 
+@reported("org-roster-report")
 def run_org_roster_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return load_org_roster(spark, base_dir, as_of)
 

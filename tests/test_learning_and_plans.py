@@ -48,6 +48,11 @@ def test_image_preparation_and_scores(spark, small_dir):
     assert (labels.predicted_name == "class_" + labels.predicted.astype(str)).all()
 
 
+def _before_writing(job):
+    """The job without the step that writes its report table, after which the plan is a mere scan."""
+    return getattr(job, "__wrapped__", job)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -56,7 +61,7 @@ def _plan(df) -> str:
                                  roster.run_org_roster_report, activity.run_activity_report,
                                  progress.run_kpi_update_history])
 def test_reports_have_no_python_udfs(spark, small_dir, job):
-    plan = _plan(job(spark, small_dir))
+    plan = _plan(_before_writing(job)(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -64,7 +69,7 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
     old = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     try:
-        text = _plan(activity.run_activity_report(spark, small_dir))
+        text = _plan(_before_writing(activity.run_activity_report)(spark, small_dir))
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
     scan = [line for line in text.splitlines() if "activity_counts.parquet" in line]

@@ -73,6 +73,7 @@ def test_matches_duckdb(spark, request, dataset, job, sql):
 
 @pytest.mark.parametrize("job,sql,ignore", [
     (progress.run_monthly_kpi_progress, progress.KPI_ROWS_SQL + "SELECT * FROM mk", ("no",)),
+    (progress.run_simple_progress_report, progress.SIMPLE_PROGRESS_REPORT_SQL, ("no",)),
 ])
 def test_open_columns_ignored(spark, odd_dir, job, sql, ignore):
     got = job(spark, odd_dir).toPandas()

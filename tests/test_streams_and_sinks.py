@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meridian.plans.posts import post_label_summary
 from meridian.plans.stats import merge_goal_stats, newest_per_user_year, stat_payload_rows_with_quarantine
 from meridian.sources.delimited import csv_headerless
-from meridian.sources.sinks import export_delimited, export_text_lines, period_overwrite, report_overwrite, summary_update
+from meridian.sources.sinks import export_delimited, export_text_lines, period_overwrite, read_version, report_overwrite, summary_update
 from meridian.sources.tables import read_table
 from meridian.streaming.common import folder_stream
 from meridian.streaming.keyed import activity_daily_stream, goal_latest_update_stream, stat_payload_stream_ingest
@@ -116,17 +116,18 @@ def test_report_and_period_overwrite(spark, tmp_out):
 
 def test_summary_update_adds_and_sets_a_month(spark, tmp_out, small_dir):
     counts = post_label_summary(read_table(spark, small_dir, "posts").limit(0).select("label"))
-    first = summary_update(spark, None, counts, "content_label", "Actual No Post in May", "posts",
-                           os.path.join(tmp_out, "v1"))
+    path = os.path.join(tmp_out, "summary")
+    summary_update(spark, path, counts, "content_label", "Actual No Post in May", "posts")
     june = spark.createDataFrame([("Product", 4), ("New label", 2)], "content_label string, posts long")
-    second = summary_update(spark, first, june, "content_label", "Actual No Post in June", "posts",
-                            os.path.join(tmp_out, "v2"))
+    second = summary_update(spark, path, june, "content_label", "Actual No Post in June", "posts")
     rows = {r["content_label"]: r.asDict() for r in second.collect()}
     assert rows["Product"]["Actual No Post in June"] == 4
     assert rows["Network News"]["Actual No Post in June"] == 0
     assert rows["New label"]["Actual No Post in May"] == 0
-    with pytest.raises(Exception):
-        summary_update(spark, first, june, "content_label", "Actual No Post in June", "posts", os.path.join(tmp_out, "v2"))
+    spark.range(3).write.parquet(os.path.join(path, "version=3"))  # left by a run that stopped before it was complete
+    again = summary_update(spark, path, june, "content_label", "Actual No Post in June", "posts")
+    assert {r["content_label"]: r.asDict() for r in again.collect()} == rows
+    assert read_version(spark, path)[0] == 3
 
 
 def test_exports_refuse_existing_paths(spark, tmp_out):
@@ -173,9 +174,9 @@ def test_post_report_slice_replaced_and_summary_upserted(spark, small_dir, tmp_o
     assert stored.where("report_month = '2022-05'").count() == may.count()
     assert stored.where("report_month = '2022-06'").count() == min(1, june.count())
     c1 = post_label_summary(author_month_posts(posts, "2022-05-20 00:00:00"), "2022-05-20 00:00:00")
-    s1 = publish_post_label_summary(spark, c1, None, os.path.join(tmp_out, "sum1"))
+    s1 = publish_post_label_summary(spark, c1, os.path.join(tmp_out, "sum"))
     c2 = post_label_summary(author_month_posts(posts, "2022-06-15 00:00:00"), "2022-06-15 00:00:00")
-    s2 = publish_post_label_summary(spark, c2, os.path.join(tmp_out, "sum1"), os.path.join(tmp_out, "sum2"))
+    s2 = publish_post_label_summary(spark, c2, os.path.join(tmp_out, "sum"))
     assert set(s2.columns) == {"content_label", "Actual No Post in May", "Actual No Post in June"}
     assert s1.count() == 3 and s2.count() == 3
 
