@@ -7,24 +7,17 @@ AQE re-planning skewed or small sides at run time).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meridian.operators.numbering import ordered_index
+
 # Account states that take part in performance management.
 ELIGIBLE_STATES = ("active", "pending")
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def project_rename(df: DataFrame, columns: Mapping[str, str | Column]) -> DataFrame:
-    """Select, reorder, rename and add constant columns: ``{output name: source column or expression}``."""
-    return df.select(*[_col(src).alias(out) for out, src in columns.items()])
-
-
 def eligible_users(users: DataFrame, role: str = "performance_role", state: str = "state") -> DataFrame:
     """Users in performance management: role set and state exactly active or pending."""
     return users.where(F.col(role).isNotNull() & F.col(state).isin(*ELIGIBLE_STATES))
@@ -36,15 +29,6 @@ def exclude_pattern(df: DataFrame, col: str, pattern: str, keep_null: bool = Tru
     return df.where(F.col(col).isNull() | ~hit) if keep_null else df.where(~hit)
 
 
-def filter_values(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    """Keep rows whose ``col`` is one of ``values`` (exact, NULL never matches)."""
-    return df.where(F.col(col).isin(*list(values)))
-
-
-def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    return df.dropna(how="any", subset=list(subset))
-
-
 def split_by_null(df: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
     """(rows where ``col`` is NULL, rows where it is set)."""
     return df.where(F.col(col).isNull()), df.where(F.col(col).isNotNull())
@@ -77,57 +61,6 @@ def recode_values(df: DataFrame, mapping: Mapping, cols: Sequence[str]) -> DataF
     return out
 
 
-def fill_missing(df: DataFrame, cols: Sequence[str], value) -> DataFrame:
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in cols})
-
-
-def case_select(conditions: Sequence[tuple[Column, object]], default=None) -> Column:
-    """First matching condition wins, like ``numpy.select``."""
-    expr = None
-    for cond, value in conditions:
-        v = value if isinstance(value, Column) else F.lit(value)
-        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    d = default if isinstance(default, Column) else F.lit(default)
-    return expr.otherwise(d)
-
-
-def left_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:
-    """Equi-join on one key per side, dropping the right key; duplicate keys multiply rows."""
-    r = right.withColumnRenamed(right_key, "__rk")
-    return left.join(r, left[left_key] == r["__rk"], how).drop("__rk")
-
-
-def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the one first in ``order`` (a total order).
-
-    Built as ``min_by`` in a grouped aggregate, which combines partially on the
-    map side, so a hot key never gathers all its rows into one task.
-    """
-    others = [c for c in df.columns if c not in keys]
-    rank = F.struct(*[F.col(c) for c in order])
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in others]), rank).alias("__row"))
-    return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Whole-row distinct over ``cols`` (NULL equal to NULL)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def latest_first(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Distinct ``keys`` ordered by their most recent ``ts``, newest first."""
-    return df.groupBy(*keys).agg(F.max(ts).alias(f"last_{ts}")).orderBy(F.desc_nulls_last(f"last_{ts}"), *keys)
-
-
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b)
-
-
-def fold_complement(df: DataFrame, fold_col: str, held_out: int) -> DataFrame:
-    """Rows not in fold ``held_out``; rows never held out (NULL fold) always stay."""
-    return df.where(~F.col(fold_col).eqNullSafe(held_out))
-
-
 def seeded_hash(seed: int | str, id_col: str) -> Column:
     """md5 hex of ``'<seed>:<id>'``: a portable, partition-independent shuffle key."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
@@ -136,14 +69,9 @@ def seeded_hash(seed: int | str, id_col: str) -> Column:
 def row_slice(df: DataFrame, order: Sequence[str], start: int, stop: int) -> DataFrame:
     """Rows at 0-based positions ``start .. stop-1`` in ``order``, with ``position``.
 
-    A top-``stop`` selection: each partition keeps at most ``stop`` rows, so the
-    page never gathers the whole table.
+    Rows are numbered where the sort leaves them, so a late page costs the same as an early one.
     """
-    top = df.orderBy(*order).limit(stop)
-    w = Window.orderBy(*order)
-    return top.withColumn("position", (F.row_number().over(w) - 1).cast("long")).where(
-        F.col("position") >= start
-    )
+    return ordered_index(df, order, name="position", start=0).where(F.col("position").between(start, stop - 1))
 
 
 def align_columns(left: DataFrame, right: DataFrame, row_id: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -163,6 +91,3 @@ def rating_pivot(df: DataFrame, keys: Sequence[str], order: str, value: str, ord
     return wide.select(*keys, *[F.col(str(o)).cast("double").alias(f"q{o}") for o in orders])
 
 
-def prefixed_url(prefix: str, id_col: str) -> Column:
-    """``prefix`` followed by the id in decimal."""
-    return F.concat(F.lit(prefix), F.col(id_col).cast("string"))

@@ -1,8 +1,7 @@
-"""Stream sources, micro-batch change logs and run helpers shared by the streaming jobs."""
+"""Stream sources, tables of micro-batches and run helpers shared by the streaming jobs."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -47,80 +46,23 @@ def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-class ChangeLog:
-    """Append-only log of keyed rows, one partition per micro-batch, with optional snapshots.
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append the rows of a micro-batch to the table at ``path``."""
+    df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
-    ``compact`` writes the current keyed table as a snapshot tagged with the
-    last batch it covers; later reads take the newest snapshot plus only the
-    batches after it, which partition pruning selects from the log, so read
-    cost stays bounded as the stream runs.  Nothing is ever deleted.
-    """
 
-    def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path
-        self.keys = list(keys)
-        self.snapshots = f"{path}_snapshots"
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All appended rows with the number of their micro-batch; none before the first append."""
+    table = _read_if_written(spark, path)
+    return spark.createDataFrame([], schema).withColumn(BATCH_COL, F.lit(0).cast("long")) if table is None else table
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH_COL).parquet(self.path)
 
-    def _log(self, spark: SparkSession, schema: T.StructType) -> DataFrame | None:
-        log = _read_if_written(spark, self.path)
-        if log is None:
-            return None
-        upto = self._snapshot_batch(spark)
-        cols = [*schema.fieldNames(), BATCH_COL]
-        recent = log.where(F.col(BATCH_COL) > upto) if upto is not None else log
-        if upto is not None:
-            snap = spark.read.parquet(f"{self.snapshots}/upto={upto}").withColumn(BATCH_COL, F.lit(upto).cast("long"))
-            return snap.select(*cols).unionByName(recent.select(*cols))
-        return recent.select(*cols)
-
-    def _snapshot_batch(self, spark: SparkSession) -> int | None:
-        snapshots = _read_if_written(spark, self.snapshots)
-        return None if snapshots is None else snapshots.agg(F.max("upto")).first()[0]
-
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Newest row per key (rows of a replayed batch are identical and collapse)."""
-        log = self._log(spark, schema)
-        if log is None:
-            return spark.createDataFrame([], schema)
-        values = [c for c in schema.fieldNames() if c not in self.keys]
-        best = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v"))
-        return best.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*schema.fieldNames())
-
-    def current_groups(self, spark: SparkSession, group: Sequence[str], schema: T.StructType) -> DataFrame:
-        """All rows of the newest batch per ``group`` (for jobs that rewrite a whole group at once)."""
-        log = self._log(spark, schema)
-        if log is None:
-            return spark.createDataFrame([], schema)
-        return _latest_groups(log, group, schema)
-
-    def compact(
-        self, spark: SparkSession, schema: T.StructType, grouped_by: Sequence[str] | None = None, min_new_batches: int = 1
-    ) -> int | None:
-        """Snapshot the current table once ``min_new_batches`` batches arrived since the last snapshot.
-
-        Returns the last batch id covered by the newest snapshot (None when there is none).
-        """
-        log = _read_if_written(spark, self.path)
-        if log is None:
-            return None
-        last = log.agg(F.max(BATCH_COL)).first()[0]
-        covered = self._snapshot_batch(spark)
-        if last is None or (covered is not None and last - covered < min_new_batches) or (covered is None and last + 1 < min_new_batches):
-            return covered
-        table = self.current_groups(spark, grouped_by, schema) if grouped_by else self.current(spark, schema)
-        # a folder of its own for each attempt, so that an interrupted one is no obstacle
-        table.write.parquet(f"{self.snapshots}/upto={int(last)}/attempt={uuid.uuid4().hex}")
-        return int(last)
-
-
-def _latest_groups(log: DataFrame, group: Sequence[str], schema: T.StructType) -> DataFrame:
-    latest = log.groupBy(*group).agg(F.max(BATCH_COL).alias("__b"))
-    renamed = latest.select(*[F.col(g).alias(f"__g_{g}") for g in group], "__b")
-    cond = [log[g].eqNullSafe(renamed[f"__g_{g}"]) for g in group] + [log[BATCH_COL] == renamed["__b"]]
-    return log.join(renamed, cond, "inner").select(*schema.fieldNames()).distinct()
+def newest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The row of the newest micro-batch for each key; those of a batch that ran twice are equal and count once."""
+    table = read_batches(spark, path, schema)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    best = table.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COL).alias("newest"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"newest.{c}") for c in schema.fieldNames()])
 
 
 def run_to_completion(query: StreamingQuery) -> None:

@@ -8,10 +8,7 @@ from pyspark.sql import types as T
 
 from meridian.context import job_dir
 from meridian.plans.stats import stat_payload_rows_with_quarantine
-from meridian.streaming.common import ChangeLog, run_to_completion, start_update_stream, table_stream
-
-# Snapshot a keyed table once this many micro-batches arrived since the last snapshot.
-COMPACT_EVERY = 8
+from meridian.streaming.common import append_batch, newest_rows, run_to_completion, start_update_stream, table_stream
 
 GOAL_STATE_SCHEMA = T.StructType(
     [
@@ -41,14 +38,13 @@ def goal_latest_update_stream(stream: DataFrame, state_dir: str) -> DataFrame:
         F.collect_set("followers").alias("followers"),
         F.count(F.lit(1)).alias("rows"),
     )
-    log = ChangeLog(f"{state_dir}/goals_log", ["goal_id"])
+    table = f"{state_dir}/goals"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch.withColumn("followers", F.array_sort("followers")), batch_id)
+        append_batch(batch.withColumn("followers", F.array_sort("followers")), table, batch_id)
 
     run_to_completion(start_update_stream(agg, f"{state_dir}/checkpoint", sink))
-    log.compact(spark, GOAL_STATE_SCHEMA, min_new_batches=COMPACT_EVERY)
-    return log.current(spark, GOAL_STATE_SCHEMA)
+    return newest_rows(spark, table, ["goal_id"], GOAL_STATE_SCHEMA)
 
 
 ACTIVITY_SCHEMA = T.StructType(
@@ -75,10 +71,9 @@ def activity_daily_stream(stream: DataFrame, state_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum(updates).cast("long").alias("updates"),
     )
-    log = ChangeLog(f"{state_dir}/activity_log", ["activity_date", "directorate"])
-    run_to_completion(start_update_stream(agg, f"{state_dir}/checkpoint", log.append))
-    log.compact(spark, ACTIVITY_SCHEMA, min_new_batches=COMPACT_EVERY)
-    return log.current(spark, ACTIVITY_SCHEMA)
+    table = f"{state_dir}/activity"
+    run_to_completion(start_update_stream(agg, f"{state_dir}/checkpoint", lambda batch, batch_id: append_batch(batch, table, batch_id)))
+    return newest_rows(spark, table, ["activity_date", "directorate"], ACTIVITY_SCHEMA)
 
 
 POST_SCHEMA = T.StructType(
@@ -104,10 +99,9 @@ def post_engagement_stream(stream: DataFrame, state_dir: str) -> DataFrame:
         F.coalesce(F.sum("total_likes"), F.lit(0)).cast("long").alias("likes"),
         F.count(F.when(F.col("post_state") == "published", True)).alias("published"),
     )
-    log = ChangeLog(f"{state_dir}/posts_log", ["month", "label"])
-    run_to_completion(start_update_stream(agg, f"{state_dir}/checkpoint", log.append))
-    log.compact(spark, POST_SCHEMA, min_new_batches=COMPACT_EVERY)
-    return log.current(spark, POST_SCHEMA)
+    table = f"{state_dir}/posts"
+    run_to_completion(start_update_stream(agg, f"{state_dir}/checkpoint", lambda batch, batch_id: append_batch(batch, table, batch_id)))
+    return newest_rows(spark, table, ["month", "label"], POST_SCHEMA)
 
 
 STATS_SCHEMA = T.StructType(
@@ -141,12 +135,11 @@ def stat_payload_stream_ingest(stream: DataFrame, state_dir: str) -> DataFrame:
     best = rows.where(F.col("user_id").isNotNull()).groupBy("period_year", "user_id").agg(
         F.max(F.struct("fetched_at", "payload_id", "element_index", "weight", "percentage")).alias("v")
     ).select("period_year", "user_id", "v.weight", "v.percentage", "v.fetched_at")
-    log = ChangeLog(f"{state_dir}/stats_log", ["period_year", "user_id"])
-    q2 = start_update_stream(best, f"{state_dir}/checkpoint", log.append)
+    table = f"{state_dir}/stats"
+    q2 = start_update_stream(best, f"{state_dir}/checkpoint", lambda batch, batch_id: append_batch(batch, table, batch_id))
     run_to_completion(q1)
     run_to_completion(q2)
-    log.compact(spark, STATS_SCHEMA, min_new_batches=COMPACT_EVERY)
-    return log.current(spark, STATS_SCHEMA)
+    return newest_rows(spark, table, ["period_year", "user_id"], STATS_SCHEMA)
 
 
 def run_goal_latest_update_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ A mint's validity depends on votes and proposals that may arrive later, so
 balances are not folded incrementally.  Instead every micro-batch lands its new
 calls (a call id counts once, via stateful de-duplication) and recomputes the
 complete ledger state of just the companies it touched from all landed calls
-of those companies; those companies' balances are then appended to a change
-log.  A company's balances are the rows of its newest batch.
+of those companies; those companies' balances are then appended to a table.
+A company's balances are the rows of its newest batch.  Landed calls lie in
+folders by a hash of the company, so a batch reads only those that it needs.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from meridian.context import job_dir
 from meridian.operators.numbering import freeze
 from meridian.plans.ledger import LedgerState, token_balances
 from meridian.sources.tables import read_table
-from meridian.streaming.common import BATCH_COL, ChangeLog, run_to_completion, table_stream
-from meridian.streaming.keyed import COMPACT_EVERY
+from meridian.streaming.common import BATCH_COL, append_batch, read_batches, run_to_completion, table_stream
+
+#: Folders that landed calls are dealt into.
+COMPANY_PARTS = 256
 
 BALANCE_SCHEMA = T.StructType(
     [
@@ -32,19 +35,20 @@ BALANCE_SCHEMA = T.StructType(
 
 
 def ledger_balance_stream(stream: DataFrame, companies: DataFrame, state_dir: str) -> DataFrame:
+    """(company, token_id, holder, balance) after all calls of the stream; a restart with the same folder goes on where it stopped."""
     spark = stream.sparkSession
-    landed_path = f"{state_dir}/landed_calls"
-    balances = ChangeLog(f"{state_dir}/balances_log", ["company", "token_id", "holder"])
-    calls_cols = stream.columns
+    landed, balances = f"{state_dir}/landed_calls", f"{state_dir}/balances"
+    part = F.pmod(F.xxhash64("company"), F.lit(COMPANY_PARTS)).cast("int")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").parquet(landed_path)
-        touched = batch.select("company").distinct()
-        history = spark.read.parquet(landed_path).join(touched, "company", "left_semi").select(*calls_cols)
-        history = freeze(history.dropDuplicates(["call_id"]))
-        state = LedgerState(companies, history)
+        batch.withColumns({BATCH_COL: F.lit(batch_id).cast("long"), "part": part}).write.mode("append").partitionBy("part").parquet(landed)
+        touched = freeze(batch.select("company", part.alias("part")).distinct())
+        parts = [row.part for row in touched.select("part").distinct().collect()]
+        history = spark.read.parquet(landed).where(F.col("part").isin(parts)).join(touched.select("company"), "company", "left_semi")
+        history = freeze(history.select(*stream.columns).dropDuplicates(["call_id"]))
         # a row without a balance records each company touched: one that has lost its last holding keeps no old rows
-        balances.append(token_balances(state.legs).unionByName(touched, allowMissingColumns=True), batch_id)
+        own = token_balances(LedgerState(companies, history).legs)
+        append_batch(own.unionByName(touched.select("company"), allowMissingColumns=True), balances, batch_id)
 
     query = (
         stream.dropDuplicates(["call_id"])
@@ -54,8 +58,9 @@ def ledger_balance_stream(stream: DataFrame, companies: DataFrame, state_dir: st
         .start()
     )
     run_to_completion(query)
-    balances.compact(spark, BALANCE_SCHEMA, grouped_by=["company"], min_new_batches=COMPACT_EVERY)
-    return balances.current_groups(spark, ["company"], BALANCE_SCHEMA).where("balance is not null")
+    rows = read_batches(spark, balances, BALANCE_SCHEMA)
+    newest = rows.groupBy("company").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return rows.join(newest, ["company", BATCH_COL]).where("balance is not null").select(*BALANCE_SCHEMA.names).distinct()
 
 
 def run_ledger_balance_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from meridian.plans.images import argmax_labels, class_probabilities
 from meridian.plans.ledger import ledger_overdrafts, proposal_tally
 from meridian.sources.sinks import slice_overwrite
 from meridian.sources.tables import read_table
-from meridian.streaming.common import ChangeLog
+from meridian.streaming.common import append_batch, newest_rows
 from meridian.streaming.keyed import run_post_engagement_stream
 from meridian.streaming.ledger import ledger_balance_stream, run_ledger_balance_stream
 
@@ -76,12 +76,12 @@ def test_an_empty_slice_replaces_the_old_one(spark, tmp_out):
     assert [r.month for r in spark.read.parquet(f"{tmp_out}/t").select("month").distinct().collect()] == ["2022-05"]
 
 
-def test_an_interrupted_snapshot_is_no_obstacle(spark, tmp_out):
-    log = ChangeLog(f"{tmp_out}/log", ["k"])
-    rows = spark.createDataFrame([(1, 2)], "k long, v long")
-    log.append(rows, 0)
-    os.makedirs(f"{tmp_out}/log_snapshots/upto=0/_temporary")
-    assert log.compact(spark, rows.schema) == 0 and log.current(spark, rows.schema).collect() == rows.collect()
+def test_a_batch_that_ran_twice_counts_once(spark, tmp_out):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    assert newest_rows(spark, f"{tmp_out}/t", ["k"], rows.schema).collect() == []
+    for batch, part in ((0, rows), (1, rows.where("k = 2").selectExpr("k", "'c' as v")), (1, rows.where("k = 2").selectExpr("k", "'c' as v"))):
+        append_batch(part, f"{tmp_out}/t", batch)
+    assert sorted(map(tuple, newest_rows(spark, f"{tmp_out}/t", ["k"], rows.schema).collect())) == [(1, "a"), (2, "c")]
 
 
 def test_answer_coverage_counts_each_question_once(spark, small_dir):

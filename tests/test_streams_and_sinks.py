@@ -205,26 +205,6 @@ def test_payload_numbers_and_quarantine(spark):
     }
 
 
-def test_change_log_compaction_keeps_the_table(spark, tmp_out):
-    from pyspark.sql import types as T
-
-    from meridian.streaming.common import ChangeLog
-
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    log = ChangeLog(os.path.join(tmp_out, "log"), ["k"])
-    log.append(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
-    log.append(spark.createDataFrame([(1, 11)], schema), 1)
-    log.append(spark.createDataFrame([(1, 11)], schema), 1)  # a replayed batch
-    before = sorted(tuple(r) for r in log.current(spark, schema).collect())
-    assert log.compact(spark, schema, min_new_batches=5) is None
-    assert log.compact(spark, schema) == 1
-    log.append(spark.createDataFrame([(3, 30)], schema), 2)
-    assert log.compact(spark, schema, min_new_batches=2) == 1
-    after = sorted(tuple(r) for r in log.current(spark, schema).collect())
-    assert before == [(1, 11), (2, 20)]
-    assert after == [(1, 11), (2, 20), (3, 30)]
-
-
 def test_csv_sources_round_trip(spark, small_dir, tmp_out):
     from pyspark.sql import types as T
 
