@@ -9,25 +9,66 @@ feature), so only they reach the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meridian.operators.numbering import ordered_index
 from meridian.operators.relational import seeded_hash
 
 # Refuse to one-hot encode a column with more distinct values than this;
 # such a column needs hashing or embedding, not indicator columns.
 MAX_LEVELS_PER_COLUMN = 10_000
+#: Hexadecimal digits by which hashes are told apart in one pass; 4,096 counts each.
+HASH_STEP = 3
+#: Rows whose whole hashes are counted at once.
+COUNTED_HASHES = 50_000
 
 
-def split_order(df: DataFrame, id_col: str, seed: int = 42) -> DataFrame:
-    """Add ``position``: the 0-based rank by md5('<seed>:<id>') then id."""
-    keyed = df.withColumn("__h", seeded_hash(seed, id_col))
-    return ordered_index(keyed, ["__h", id_col], name="position", start=0).drop("__h")
+def cut_hashes(df: DataFrame, id_col: str, seed: int, positions: Callable[[int], Sequence[int]]) -> list[str | None]:
+    """The hashes of the rows at some 0-based positions in the order of ``md5('<seed>:<id>')``; None beyond the last row.
+
+    ``positions`` gets the number of rows.  Rows are only counted by the beginning of their hash, first
+    all of them and then those that share the beginning of a wanted one, so nothing is sorted.
+    Rows without an id come first.
+    """
+    hashes = df.select(seeded_hash(seed, id_col).alias("h"))
+
+    def counts(length: int, among: Sequence[str]) -> list:
+        rows = hashes.where(F.substring("h", 1, len(among[0])).isin(*among)) if among else hashes
+        return sorted(rows.groupBy(F.substring("h", 1, length).alias("start")).count().collect(), key=lambda row: row.start or "")
+
+    length, found = HASH_STEP, counts(HASH_STEP, [])
+    total = sum(row["count"] for row in found)
+    nameless = sum(row["count"] for row in found if row.start is None)
+    # per position: the beginning of its hash, and the rows left to pass among those that share it
+    wanted = [("", max(position, nameless) - nameless) for position in positions(total)]
+    found = [row for row in found if row.start is not None]
+    while True:
+        wanted = [_narrowed(found, start, left) for start, left in wanted]
+        among = sorted({start for start, left in wanted if start is not None})
+        if length >= 32 or not among:
+            return [start for start, _ in wanted]
+        few = sum(row["count"] for row in found if row.start in among) <= COUNTED_HASHES
+        length = 32 if few else min(length + HASH_STEP, 32)
+        found = counts(length, among)
+
+
+def _narrowed(found: Sequence, start: str | None, left: int) -> tuple[str | None, int]:
+    """The longer beginning, among those counted, that holds the row with ``left`` rows before it."""
+    for row in found if start is not None else ():
+        if row.start.startswith(start):
+            if left < row["count"]:
+                return row.start, left
+            left -= row["count"]
+    return None, 0
+
+
+def is_before(id_col: str, seed: int, cut: str | None) -> Column:
+    """Whether a row comes before the hash ``cut``; always without one, and for rows without an id."""
+    return F.lit(True) if cut is None else F.coalesce(seeded_hash(seed, id_col) < cut, F.lit(True))
 
 
 def train_count(n: int, fraction: float = 0.8, rounding: str = "ceil") -> int:
@@ -36,14 +77,22 @@ def train_count(n: int, fraction: float = 0.8, rounding: str = "ceil") -> int:
     return math.ceil(x) if rounding == "ceil" else math.floor(x)
 
 
-def holdout_split(
-    df: DataFrame, id_col: str, seed: int = 42, fraction: float = 0.8, rounding: str = "ceil"
-) -> DataFrame:
-    """Add ``position`` and ``split`` ('train' for the first ``ceil(fraction n)`` positions, else 'test')."""
-    ordered = split_order(df, id_col, seed)
-    n = ordered.count()
-    cut = train_count(n, fraction, rounding)
-    return ordered.withColumn("split", F.when(F.col("position") < cut, F.lit("train")).otherwise(F.lit("test")))
+def holdout_split(df: DataFrame, id_col: str, seed: int = 42, fraction: float = 0.8, rounding: str = "ceil") -> DataFrame:
+    """Add ``split``: 'train' for the first ``ceil(fraction n)`` rows in the order of a hash of the id, else 'test'.
+
+    Rows that repeat an id stay together.
+    """
+    cut = cut_hashes(df, id_col, seed, lambda n: [train_count(n, fraction, rounding)])[0]
+    return df.withColumn("split", F.when(is_before(id_col, seed, cut), F.lit("train")).otherwise(F.lit("test")))
+
+
+def kfold_split(df: DataFrame, id_col: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Add ``fold``: in the order of a hash of the id, ``n // k`` rows each for folds 0 to k - 1, and null for the rest."""
+    cuts = cut_hashes(df, id_col, seed, lambda n: [(fold + 1) * (n // k) for fold in range(k)])
+    fold = F.lit(None).cast("int")
+    for number in reversed(range(k)):
+        fold = F.when(is_before(id_col, seed, cuts[number]), F.lit(number)).otherwise(fold)
+    return df.withColumn("fold", fold)
 
 
 def kfold_assign(ordered: DataFrame, n: int, k: int = 5, position: str = "position") -> DataFrame:

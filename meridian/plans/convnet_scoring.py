@@ -101,8 +101,7 @@ def train_network(images: DataFrame, features: Network, max_iter: int = 100) ->
 
 def held_out_images(embeddings: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """(training images, held-out images): four fifths, rounded down, and the rest, by a hash of the id."""
-    split = holdout_split(embeddings.select("vec_id"), "vec_id", seed, rounding="floor").select("vec_id", "split")
-    images = image_tensor_prep(embeddings).join(split, "vec_id")
+    images = holdout_split(image_tensor_prep(embeddings), "vec_id", seed, rounding="floor")
     return images.where("split = 'train'").drop("split"), images.where("split = 'test'").drop("split")
 
 

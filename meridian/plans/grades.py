@@ -20,7 +20,7 @@ from meridian.operators.features import (
     assemble,
     collect_levels,
     holdout_split,
-    kfold_assign,
+    kfold_split,
     one_hot_columns,
 )
 from meridian.operators.linear import (
@@ -52,7 +52,7 @@ CV_ALPHAS = (2.0, 1.0, 0.8, 0.1, 0.5)
 class GradeDesign:
     """Encoded, standardised students with the statistics used to build them."""
 
-    frame: DataFrame  # student_id, split, position, features, target, g3
+    frame: DataFrame  # student_id, split, features, target, g3
     names: list[str]
     target_mean: float
     target_std: float
@@ -64,9 +64,9 @@ class GradeDesign:
 
 
 def split_students(students: DataFrame, seed: int = SEED) -> DataFrame:
-    """(student_id, split, position) for labeled students (g3 not null)."""
+    """(student_id, split) for labeled students (g3 not null)."""
     labeled = students.where(F.col(TARGET).isNotNull()).select("student_id")
-    return holdout_split(labeled, "student_id", seed).select("student_id", "split", "position")
+    return holdout_split(labeled, "student_id", seed)
 
 
 def raw_features(df: DataFrame, levels: dict[str, list[str]]) -> tuple[DataFrame, list[str]]:
@@ -97,7 +97,7 @@ def design(students: DataFrame, seed: int = SEED) -> GradeDesign:
     mean, std, my, sy = moment_statistics(moments[0])
     feats = F.array(*[standardise(c, mean[i], std[i]) for i, c in enumerate(cols)])
     frame = raw.select(
-        "student_id", "split", "position", feats.alias("features"),
+        "student_id", "split", feats.alias("features"),
         F.when(F.col(TARGET).isNotNull(), standardise(TARGET, my, sy)).cast("double").alias("target"),
         F.col(TARGET).alias("g3"),
     )
@@ -207,10 +207,7 @@ def ridge_alpha_cv(students: DataFrame, k: int = 5, alphas=CV_ALPHAS, seed: int
     error are derived without touching the rows again.
     """
     labeled = students.where(F.col(TARGET).isNotNull())
-    ordered = split_students(students, seed)
-    n = ordered.count()
-    folds = kfold_assign(ordered, n, k)
-    rows = labeled.join(folds.select("student_id", "fold"), "student_id")
+    rows = kfold_split(labeled, "student_id", k, seed)
     levels = collect_levels(rows, CATEGORICAL)
     raw, names = raw_features(rows, levels)
     dim = len(names)
@@ -235,9 +232,7 @@ def ridge_alpha_cv(students: DataFrame, k: int = 5, alphas=CV_ALPHAS, seed: int
 
 
 def student_kfold_assignment(students: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
-    ordered = split_students(students, seed)
-    n = ordered.count()
-    return kfold_assign(ordered, n, k).select("student_id", "fold")
+    return kfold_split(students.where(F.col(TARGET).isNotNull()).select("student_id"), "student_id", k, seed)
 
 
 def run_student_holdout_split(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:

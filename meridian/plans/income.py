@@ -59,8 +59,7 @@ def income_design(census: DataFrame, seed: int = SEED):
     standardised moments {0: train, 1: test}; label mean; label deviation).
     """
     labeled = census_income_rows(census).where(F.col("label").isNotNull())
-    split = holdout_split(labeled.select("record_id"), "record_id", seed).select("record_id", "split")
-    rows = labeled.join(split, "record_id")
+    rows = holdout_split(labeled, "record_id", seed)
     levels = collect_levels(rows, CATEGORICAL)
     raw = [(c, F.col(c).cast("double")) for c in NUMERIC] + one_hot_columns(levels)
     staged = assemble(rows, [(f"__f{i}", e) for i, (_, e) in enumerate(raw)])

@@ -10,7 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meridian.operators.features import Standardizer, holdout_split, kfold_assign, train_count
+from meridian.operators import features
+from meridian.operators.features import Standardizer, holdout_split, kfold_split, train_count
 from meridian.operators.linear import gram_moments, restore_score, solve_min_norm, solve_ridge
 from meridian.operators.metrics import classification_report, confusion_counts, pr_curve, roc_auc, roc_curve
 from meridian.plans import grades, income
@@ -53,10 +54,24 @@ def test_split_sizes_and_folds(spark):
     df = spark.range(11).withColumnRenamed("id", "k")
     assert holdout_split(df, "k").where("split = 'train'").count() == 9
     assert train_count(11, 0.8, "floor") == 8
-    ordered = holdout_split(spark.range(12).withColumnRenamed("id", "k"), "k")
-    folds = kfold_assign(ordered, 12, 5).toPandas().sort_values("position")
-    assert list(folds["fold"].iloc[:10]) == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
-    assert folds["fold"].iloc[10:].isna().all()
+    folds = {r["k"]: r["fold"] for r in kfold_split(spark.range(12).withColumnRenamed("id", "k"), "k", 5).collect()}
+    assert [folds[k] for k in sorted(range(12), key=_place)] == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4, None, None]
+
+
+def _place(k: int, seed: int = 42) -> str:
+    return hashlib.md5(f"{seed}:{k}".encode()).hexdigest()
+
+
+@pytest.mark.parametrize("n, counted", [(0, 9), (1, 9), (4, 9), (5000, 9), (5000, 50_000)])
+def test_split_is_the_beginning_of_the_sorted_hashes(spark, monkeypatch, n, counted):
+    monkeypatch.setattr(features, "COUNTED_HASHES", counted)
+    rows = holdout_split(spark.range(n).withColumnRenamed("id", "k"), "k", rounding="floor").collect()
+    assert {r["k"] for r in rows if r["split"] == "train"} == set(sorted(range(n), key=_place)[: train_count(n, 0.8, "floor")])
+
+
+def test_split_keeps_repeated_and_missing_ids_together(spark):
+    rows = holdout_split(spark.createDataFrame([(7,)] * 50 + [(k,) for k in range(50)] + [(None,)] * 5, "k long"), "k").collect()
+    assert len({r["split"] for r in rows if r["k"] == 7}) == 1 and {r["split"] for r in rows if r["k"] is None} == {"train"}
 
 
 def test_split_membership_survives_repartitioning(spark):
