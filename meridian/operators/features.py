@@ -166,6 +166,21 @@ def assemble(df: DataFrame, raw: Sequence[tuple[str, Column]]) -> DataFrame:
     return df.withColumns({name: expr for name, expr in raw})
 
 
+def rescaled(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Shift and scale columns to a mean of 0 and a deviation of 1 over all rows; constant ones become 0.
+
+    Sums of squares lose a spread that is small beside the values.  Spark's own deviation does not, as it
+    merges sums around the mean.  Whatever is standardised afterwards comes out the same.
+    """
+    stats = df.agg(*[f(F.col(c).cast("double")).alias(f"{f.__name__}_{c}") for c in cols for f in (F.avg, F.stddev_samp)]).first()
+
+    def scaled(c: str) -> Column:
+        mean, deviation = stats[f"avg_{c}"], stats[f"stddev_samp_{c}"]
+        return (F.col(c).cast("double") - mean) / deviation if deviation else F.when(F.col(c).isNotNull(), F.lit(0.0))
+
+    return df.withColumns({c: scaled(c) for c in cols})
+
+
 def stratified_folds(df: DataFrame, label: str, id_col: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold``: within each class, rows in md5 order are dealt to folds 0..k-1 in turn.
 

@@ -22,6 +22,7 @@ from meridian.operators.features import (
     holdout_split,
     kfold_split,
     one_hot_columns,
+    rescaled,
 )
 from meridian.operators.linear import (
     gram_moments,
@@ -73,7 +74,7 @@ def raw_features(df: DataFrame, levels: dict[str, list[str]]) -> tuple[DataFrame
     raw = [(c, F.col(c).cast("double")) for c in NUMERIC] + one_hot_columns(levels)
     names = [n for n, _ in raw]
     renamed = [(f"__f{i}", e) for i, (_, e) in enumerate(raw)]
-    return assemble(df, renamed), names
+    return rescaled(assemble(df, renamed), [name for name, _ in renamed[: len(NUMERIC)]]), names
 
 
 def design(students: DataFrame, seed: int = SEED) -> GradeDesign:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.operators.features import assemble, collect_levels, holdout_split, one_hot_columns
+from meridian.operators.features import assemble, collect_levels, holdout_split, one_hot_columns, rescaled
 from meridian.operators.linear import moment_statistics, standardise, standardised_moments
 from meridian.operators.linear import gram_moments, linear_score, residual_sse, solve_min_norm, solve_ridge, without_bias
 from meridian.operators.metrics import (
@@ -62,7 +62,7 @@ def income_design(census: DataFrame, seed: int = SEED):
     rows = holdout_split(labeled, "record_id", seed)
     levels = collect_levels(rows, CATEGORICAL)
     raw = [(c, F.col(c).cast("double")) for c in NUMERIC] + one_hot_columns(levels)
-    staged = assemble(rows, [(f"__f{i}", e) for i, (_, e) in enumerate(raw)])
+    staged = rescaled(assemble(rows, [(f"__f{i}", e) for i, (_, e) in enumerate(raw)]), [f"__f{i}" for i in range(len(NUMERIC))])
     cols = [f"__f{i}" for i in range(len(raw))]
     coded = staged.select(
         F.when(F.col("split") == "train", F.lit(0)).otherwise(F.lit(1)).alias("__g"), F.array(*cols).alias("__z"), "label"

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.context import job_dir
+from meridian.context import job_dir, report_path
 from meridian.operators.numbering import freeze, segmented_index, segmented_running_sum
 from meridian.sources.sinks import report_overwrite
 from meridian.sources.tables import read_table
@@ -203,8 +203,12 @@ def load_state(spark: SparkSession, base_dir: str) -> LedgerState:
     return LedgerState(read_table(spark, base_dir, "companies"), read_table(spark, base_dir, "ledger_calls"))
 
 
-def run_authorize_calls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return authorize_calls(read_table(spark, base_dir, "companies"), read_table(spark, base_dir, "ledger_calls"))
+def run_authorize_calls(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """All calls with their authorization; those of unknown companies or actions replace the quarantine table as well."""
+    tables = read_table(spark, base_dir, "companies"), read_table(spark, base_dir, "ledger_calls")
+    _, unknown = authorize_calls_with_quarantine(*tables)
+    report_overwrite(unknown, quarantine_path or report_path(spark, "call-quarantine"))
+    return authorize_calls(*tables)
 
 
 def run_proposal_register(spark: SparkSession, base_dir: str) -> DataFrame:

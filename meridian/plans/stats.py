@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.context import job_dir
+from meridian.context import job_dir, report_path
 from meridian.sources.payloads import unwrap_rows
-from meridian.sources.sinks import publish_table
+from meridian.sources.sinks import publish_table, read_version, write_version
 from meridian.sources.tables import read_table
 
 # Keys of one element of the statistics query's rows array.
@@ -100,12 +100,17 @@ def run_goal_stats_history(spark: SparkSession, base_dir: str, out_path: str | N
     return publish_table(history, out_path or job_dir(spark, "goal-stats-history"))
 
 
-def run_stat_payload_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stat_payload_rows(read_table(spark, base_dir, "goal_stat_payloads"))
+def run_stat_payload_rows(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed rows of all payloads; unusable payloads replace the quarantine table, with their reason."""
+    rows, unusable = stat_payload_rows_with_quarantine(read_table(spark, base_dir, "goal_stat_payloads"))
+    publish_table(unusable, quarantine_path or report_path(spark, "payload-quarantine"))
+    return rows.select("payload_id", "period_year", "fetched_at", "user_id", "weight", "percentage")
 
 
-def run_latest_goal_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_goal_stats(read_table(spark, base_dir, "goal_stat_payloads"))
+def run_latest_goal_stats(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Merge all payloads into the statistics table at ``out_path``, by default a new one, and return it."""
+    merged = publish_goal_stats(spark, read_table(spark, base_dir, "goal_stat_payloads"), out_path or job_dir(spark, "goal-stats"))
+    return merged.select("period_year", "user_id", "weight", "percentage", "fetched_at")
 
 
 # DuckDB statement of the payload unwrap (numbers or numeric strings convert).
@@ -156,19 +161,15 @@ FROM g
 
 
 def publish_goal_stats(
-    spark: SparkSession, payloads: DataFrame, current_path: str | None, out_path: str, quarantine_path: str
+    spark: SparkSession, payloads: DataFrame, path: str
 ) -> DataFrame:
-    """Merge newly fetched payloads into the keyed statistics table and quarantine unusable fetches.
+    """Merge newly fetched payloads into the keyed statistics table at ``path`` and return its new version.
 
-    The merged table (newest fetch per (period_year, user_id), with its
-    tie-breakers) is written to ``out_path`` as a new version, so the stored
-    table being merged is never overwritten while read; rerunning with the
-    same inputs yields the same table.  Unusable payloads go to
-    ``quarantine_path`` with their reason.
+    The table holds the newest fetch per (period_year, user_id) with its
+    tie-breakers.  A run that stops halfway leaves the version before in force, and
+    merging the same payloads again yields the same table.
     """
-    rows, quarantine = stat_payload_rows_with_quarantine(payloads)
+    rows, _ = stat_payload_rows_with_quarantine(payloads)
     incoming = newest_per_user_year(rows)
-    merged = merge_goal_stats(spark.read.parquet(current_path), incoming) if current_path else incoming
-    merged.write.mode("errorifexists").parquet(out_path)
-    quarantine.write.mode("errorifexists").parquet(quarantine_path)
-    return spark.read.parquet(out_path)
+    number, current = read_version(spark, path)
+    return write_version(incoming if current is None else merge_goal_stats(current, incoming), path, number + 1)

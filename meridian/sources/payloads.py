@@ -15,16 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Declared envelope: only the path to the rows array is needed; it is kept as raw JSON text.
-ENVELOPE = T.StructType(
-    [
-        T.StructField(
-            "query_result",
-            T.StructType([T.StructField("data", T.StructType([T.StructField("rows", T.StringType())]))]),
-        )
-    ]
-)
-ROW_ARRAY = T.ArrayType(T.StringType())
+# Declared envelope: only the path to the rows array is needed; its elements are kept as raw JSON text.
+ENVELOPE = "query_result struct<data: struct<rows: array<string>>>"
+# The same path, whatever lies there.
+ANY_ROWS = "query_result struct<data: struct<rows: string>>"
 ROW_OBJECT = T.MapType(T.StringType(), T.StringType())
 
 # A decimal number as text (a JSON number, or a string holding one): optional sign,
@@ -59,11 +53,8 @@ def unwrap_rows(
     0-based ``element_index``); the others are returned once each with a
     ``reason``.
     """
-    env = F.from_json(F.col(payload_col), ENVELOPE)
-    rows_text = env.getField("query_result").getField("data").getField("rows")
-    staged = payloads.withColumn("__rows_text", rows_text).withColumn(
-        "__rows", F.when(F.ltrim(F.col("__rows_text")).startswith("["), F.from_json("__rows_text", ROW_ARRAY))
-    )
+    at_path = lambda schema: F.from_json(F.col(payload_col), schema).getField("query_result").getField("data").getField("rows")
+    staged = payloads.withColumn("__rows", at_path(ENVELOPE))
     healthy = F.col("__rows").isNotNull()
     if ok is not None:
         healthy = healthy & F.coalesce(ok, F.lit(False))
@@ -71,7 +62,7 @@ def unwrap_rows(
     reason = F.coalesce(
         failed,
         F.when(F.col(payload_col).isNull(), F.lit("missing payload")),
-        F.when(F.col("__rows_text").isNull(), F.lit("no rows array")),
+        F.when(at_path(ANY_ROWS).isNull(), F.lit("no rows array")),
         F.when(F.col("__rows").isNull(), F.lit("rows is not an array")),
     )
     quarantine = staged.where(~healthy).select(*keep, payload_col, reason.alias("reason"))

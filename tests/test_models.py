@@ -50,6 +50,18 @@ def test_standardize_uses_training_statistics(spark):
     assert [r[0] for r in test.select(std.column(0)).collect()] == [-1.0, 0.0, 1.0, 2.0]
 
 
+def test_a_small_spread_beside_large_values_is_kept(spark, small_dir):
+    students = spark.read.parquet(f"{small_dir}/student_records.parquet")
+    narrow = students.withColumn("absences", 5 + F.col("absences") * 1e-8).withColumn("age", F.lit(17))
+    place = grades.NUMERIC.index("absences")
+    features = {}
+    for name, frame in (("wide", students), ("narrow", narrow)):
+        features[name] = {r["student_id"]: r["features"] for r in grades.student_grade_features(frame).collect()}
+    wide, kept = ([found[k][place] for k in sorted(found)] for found in (features["wide"], features["narrow"]))
+    assert np.allclose(wide, kept, atol=1e-5) and np.std(kept) > 0.5
+    assert {row[grades.NUMERIC.index("age")] for row in features["narrow"].values()} == {0.0}
+
+
 def test_split_sizes_and_folds(spark):
     df = spark.range(11).withColumnRenamed("id", "k")
     assert holdout_split(df, "k").where("split = 'train'").count() == 9

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from meridian.plans import activity, coaching, feedback, goals, posts, progress, reviews, roster
+from meridian.plans import activity, coaching, feedback, goals, ledger, posts, progress, reviews, roster, stats
 from meridian.sources.sinks import read_version
 
 REPORTS = [
@@ -46,3 +46,23 @@ def test_post_jobs_keep_other_months(spark, small_dir, tmp_out):
     number, rows = read_version(spark, summary)
     assert number == 3 and set(rows.columns) == {"content_label", "Actual No Post in May", "Actual No Post in June"}
     assert {r.content_label: r["Actual No Post in June"] for r in rows.collect()} == {r.content_label: r.posts for r in counts.collect()}
+
+
+def test_statistics_are_merged_and_unusable_rows_kept_apart(spark, odd_dir, tmp_out):
+    first = stats.run_latest_goal_stats(spark, odd_dir, out_path=f"{tmp_out}/stats").toPandas()
+    assert_same_rows(stats.run_latest_goal_stats(spark, odd_dir, out_path=f"{tmp_out}/stats").toPandas(), first)
+    assert read_version(spark, f"{tmp_out}/stats")[0] == 2
+    stats.run_stat_payload_rows(spark, odd_dir, quarantine_path=f"{tmp_out}/payloads")
+    assert spark.read.parquet(f"{tmp_out}/payloads").where("reason is not null").count() > 0
+    ledger.run_authorize_calls(spark, odd_dir, quarantine_path=f"{tmp_out}/calls")
+    assert spark.read.parquet(f"{tmp_out}/calls").where("reason is null").count() == 0
+
+
+def test_text_that_looks_like_an_array_is_no_array(spark):
+    """Made-up payloads: the rows as an array, and the same array as text."""
+    payload = '{"query_result": {"data": {"rows": %s}}}'
+    rows = [(1, 3, payload % '[{"User ID": 7}, 5]'), (2, 3, payload % '"[{\\"User ID\\": 7}]"'), (3, 3, payload % "[]"), (4, 3, payload % "null")]
+    frame = spark.createDataFrame(rows, "payload_id long, job_status int, payload string").selectExpr("*", "2022 as period_year", "timestamp_ntz'2022-01-01' as fetched_at")
+    good, bad = stats.stat_payload_rows_with_quarantine(frame)
+    assert sorted((r.payload_id, r.user_id or 0) for r in good.collect()) == [(1, 0), (1, 7)]
+    assert {r.payload_id: r.reason for r in bad.collect()} == {2: "rows is not an array", 4: "no rows array"}

@@ -242,11 +242,10 @@ def test_goal_stats_publish_merges_and_is_repeatable(spark, odd_dir, tmp_out):
     cut = ids[len(ids) // 2]
     # the later fetch wave is merged into the table built from the earlier one
     old, new = payloads.where(F.col("payload_id") < cut), payloads.where(F.col("payload_id") >= cut)
-    v1 = publish_goal_stats(spark, old, None, os.path.join(tmp_out, "v1"), os.path.join(tmp_out, "q1"))
-    v2 = publish_goal_stats(spark, new, os.path.join(tmp_out, "v1"), os.path.join(tmp_out, "v2"), os.path.join(tmp_out, "q2"))
-    again = publish_goal_stats(spark, new, os.path.join(tmp_out, "v1"), os.path.join(tmp_out, "v3"), os.path.join(tmp_out, "q3"))
+    v1 = publish_goal_stats(spark, old, os.path.join(tmp_out, "stats"))
+    v2 = publish_goal_stats(spark, new, os.path.join(tmp_out, "stats"))
+    again = publish_goal_stats(spark, new, os.path.join(tmp_out, "stats"))
     whole, _ = stat_payload_rows_with_quarantine(payloads)
     assert_same_rows(v2.toPandas(), newest_per_user_year(whole).toPandas())
     assert_same_rows(again.toPandas(), v2.toPandas())
     assert v1.count() > 0
-    assert spark.read.parquet(os.path.join(tmp_out, "q1")).count() + spark.read.parquet(os.path.join(tmp_out, "q2")).count() >= 1
