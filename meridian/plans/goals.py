@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.calendar import parse_as_of, ts_literal, whole_days
-from meridian.functions.goals import capped_ratio, goal_progress, goal_status, with_expected_completion
+from meridian.functions.goals import AT_RISK, capped_ratio, goal_progress, goal_status, with_expected_completion
 from meridian.functions.numeric import finite_or_null, ieee_div
 from meridian.operators.relational import eligible_users
 from meridian.plans import DEFAULT_AS_OF
@@ -118,6 +118,28 @@ def goal_owner_load(goals: DataFrame) -> DataFrame:
     )
 
 
+def goal_risk_forecast(goals: DataFrame, as_of=DEFAULT_AS_OF, horizon: int = 90) -> DataFrame:
+    """(owner_id, goal_id, days, at_risk_on): when running goals fall to 'At Risk' if nobody updates them.
+
+    Only goals that are at risk today or within ``horizon`` days have a row.  Equal rows, such as those of
+    several followers, are reduced to one before they are scored for each day.
+    """
+    moment = parse_as_of(as_of)
+    running = goals.where("goal_state = 'running'").select(
+        "owner_id", "goal_id", goal_progress("calculation_type", "start_value", "current_value", "target").alias("progress"),
+        whole_days("start_date", ts_literal(moment)).alias("today"), whole_days("start_date", "due_date").alias("total"),
+    )
+    daily = running.distinct().select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("days"))
+    scored = with_expected_completion(daily.withColumn("elapsed", F.col("today") + F.col("days")), "elapsed", "total", "expected")
+    at_risk = scored.where(goal_status(capped_ratio(ieee_div("progress", "expected"), 1.1)) == AT_RISK)
+    first = at_risk.groupBy("owner_id", "goal_id").agg(F.min("days").alias("days"))
+    return first.withColumn("at_risk_on", F.date_add(F.lit(moment.date()), F.col("days")))
+
+
+def run_goal_risk_forecast(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, horizon: int = 90) -> DataFrame:
+    return goal_risk_forecast(read_table(spark, base_dir, "goals"), as_of, horizon)
+
+
 def run_goal_status_scoring(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return goal_status_scoring(read_table(spark, base_dir, "goals"), as_of)
 
@@ -181,6 +203,14 @@ SELECT goal_id, owner_id,
 FROM s
 """
 
+# The scoring statement over each running goal and each of the next 90 days.
+GOAL_RISK_FORECAST_SQL = GOAL_SCORING_SQL.replace(
+    "/ 86400000000.0) AS el,", "/ 86400000000.0) + days AS el,"
+).replace("  FROM goals\n", "  FROM goals, (SELECT unnest(range(91)) AS days) WHERE goal_state = 'running'\n") + """
+SELECT owner_id, goal_id, CAST(min(days) AS INTEGER) AS days, CAST(DATE '2022-06-15' + CAST(min(days) AS INTEGER) AS DATE) AS at_risk_on
+FROM s WHERE status_cap11 = 'At Risk' GROUP BY 1, 2
+"""
+
 OBJECTIVE_STATUS_REPORT_SQL = GOAL_SCORING_SQL + """
 SELECT DISTINCT goal_id, goal_type, owner_name, owner_id, directorate, due_date, status_cap1 AS status, goal_state
 FROM s

@@ -53,6 +53,7 @@ CASES = [
     (streams.run_activity_daily_stream, streams.ACTIVITY_DAILY_SQL),
     (reviews.run_reviewer_backlog, reviews.REVIEWER_BACKLOG_SQL),
     (goals.run_directorate_progress_trend, goals.DIRECTORATE_PROGRESS_TREND_SQL),
+    (goals.run_goal_risk_forecast, goals.GOAL_RISK_FORECAST_SQL),
     (stats.run_goal_stats_history, stats.GOAL_STATS_HISTORY_SQL),
     (ledger.run_shareholder_register, ledger.SHAREHOLDER_REGISTER_SQL),
     (posts.run_post_archive_rebuild, posts.POST_ARCHIVE_SQL),
