@@ -15,7 +15,7 @@ from meridian.llm.joins import read_table
 
 #: Speakers that give instructions and are never taken as the assistant.
 INSTRUCTORS = ("system",)
-#: A dialogue is rendered in parts of so many turn numbers, which bounds the size of a row.
+#: A dialogue of more turn numbers than this is rendered in parts, which bounds the size of a row.
 PART_TURNS = 256
 
 
@@ -25,7 +25,7 @@ def _name(speaker: Column) -> Column:
 
 
 def rotate_turns(turns: DataFrame, speaker: str = "role") -> DataFrame:
-    """(conv_id, perspective, turn, header, content, learnt): each turn once for each participant.
+    """(conv_id, perspective, first_turn, turn, header, content, learnt): each turn once for each participant.
 
     ``turns`` has conv_id, turn, text and the column named by ``speaker``.
     Turns of the perspective's speaker are learnt.  Turns without a speaker are
@@ -34,7 +34,9 @@ def rotate_turns(turns: DataFrame, speaker: str = "role") -> DataFrame:
     which nobody but instructors speaks.
     """
     own = turns.where("conv_id is not null").select("conv_id", "turn", F.col(speaker).alias("speaker"), F.coalesce("text", F.lit("")).alias("content"))
-    participants = own.where(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*INSTRUCTORS)).select("conv_id", F.col("speaker").alias("perspective")).distinct()
+    speakers = F.collect_set(F.when(~F.col("speaker").isin(*INSTRUCTORS), F.col("speaker")))
+    dialogues = own.groupBy("conv_id").agg(F.min("turn").alias("first_turn"), speakers.alias("speakers"))
+    participants = dialogues.select("conv_id", "first_turn", F.explode("speakers").alias("perspective"))
     learnt = F.coalesce(F.col("speaker") == F.col("perspective"), F.lit(False))
     header = (
         F.when(learnt, F.lit("assistant"))
@@ -42,7 +44,7 @@ def rotate_turns(turns: DataFrame, speaker: str = "role") -> DataFrame:
         .when(F.col("speaker").isNull(), F.lit("user"))
         .otherwise(F.concat(F.lit("user name="), _name(F.col("speaker"))))
     )
-    return own.join(participants, "conv_id").select("conv_id", "perspective", "turn", header.alias("header"), "content", learnt.alias("learnt"))
+    return own.join(participants, "conv_id").select("conv_id", "perspective", "first_turn", "turn", header.alias("header"), "content", learnt.alias("learnt"))
 
 
 def render_dialogues(rotated: DataFrame) -> DataFrame:
@@ -52,11 +54,12 @@ def render_dialogues(rotated: DataFrame) -> DataFrame:
     ``<|im_end|>`` and a line break.  The mask arrays hold the character ranges
     to learn: contents and end marks of the assistant.  Turns come in order of
     their number, those without one first, and equal numbers in order of header
-    and content.  Longer dialogues continue in further parts.
+    and content.  Dialogues of more than ``PART_TURNS`` turn numbers continue in further
+    parts, counted from their first turn.
     """
     before, after = F.concat(F.lit("<|im_start|>"), "header", F.lit("\n")), F.lit("<|im_end|>\n")
     turn = F.struct("turn", "header", "content", "learnt", F.length(before).alias("lead"), F.concat(before, "content", after).alias("line"))
-    part = F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS).cast("long")
+    part = F.coalesce(F.floor((F.col("turn") - F.col("first_turn")) / PART_TURNS), F.lit(0)).cast("long")
     grouped = rotated.groupBy("conv_id", "perspective", part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"), F.array().cast("array<int>").alias("ends"))
 

@@ -39,3 +39,11 @@ def test_no_python_in_the_plan(spark, small_dir):
 
     plan = run_perspectives(spark, small_dir)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_a_dialogue_is_cut_only_if_it_is_long(spark):
+    """Made-up turns whose numbers start anywhere."""
+    rows = [("short", turn, "system" if turn == 254 else "ann", "hi") for turn in range(254, 258)]
+    rows += [("long", turn, "ann", "hi") for turn in range(100, 400)]
+    parts = render_dialogues(rotate_turns(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string"))).collect()
+    assert sorted((r.conv_id, r.part, r.n_turns) for r in parts) == [("long", 0, 256), ("long", 1, 44), ("short", 0, 4)]
