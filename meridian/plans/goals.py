@@ -131,9 +131,10 @@ def goal_risk_forecast(goals: DataFrame, as_of=DEFAULT_AS_OF, horizon: int = 90)
     )
     daily = running.distinct().select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("days"))
     scored = with_expected_completion(daily.withColumn("elapsed", F.col("today") + F.col("days")), "elapsed", "total", "expected")
-    at_risk = scored.where(goal_status(capped_ratio(ieee_div("progress", "expected"), 1.1)) == AT_RISK)
-    first = at_risk.groupBy("owner_id", "goal_id").agg(F.min("days").alias("days"))
-    return first.withColumn("at_risk_on", F.date_add(F.lit(moment.date()), F.col("days")))
+    scored = scored.withColumn("ratio", ieee_div("progress", "expected")).withColumn("status", goal_status(capped_ratio("ratio", 1.1)))
+    # a filter on the status would repeat the whole formula at each of its uses, so other days are left out of the minimum
+    first = scored.groupBy("owner_id", "goal_id").agg(F.min(F.when(F.col("status") == AT_RISK, F.col("days"))).alias("days"))
+    return first.where("days is not null").withColumn("at_risk_on", F.date_add(F.lit(moment.date()), F.col("days")))
 
 
 def run_goal_risk_forecast(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, horizon: int = 90) -> DataFrame:
