@@ -181,7 +181,7 @@ WITH d AS (
   SELECT *, CASE WHEN NOT isnan(e) AND e < 1 AND e - 24 * floor(e / 24) < 0.01
                  THEN e - (e - 24 * floor(e / 24)) ELSE e END * 100 AS x FROM e2
 ), r AS (
-  SELECT *, p / x AS ratio FROM e3
+  SELECT *, p / CASE WHEN x = 0 THEN 0.0 ELSE x END AS ratio FROM e3 -- the sign of a zero does not count
 ), s AS (
   SELECT *,
     CASE WHEN ratio IS NULL OR isnan(ratio) THEN 'No Measurement Unit Found'
