@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +30,43 @@ def test_network_learns_what_no_line_separates():
     assert ((p > 0.5) == (y == 1.0)).all()
 
 
+def test_training_equals_plain_steps():
+    """One epoch of Adam, written out with slopes from small differences of the loss."""
+    draw = np.random.default_rng(7)
+    x, sizes = draw.normal(size=(5, 3)), [3, 4, 4, 1]
+    y = (x[:, 0] > 0).astype(float)
+    runs = [list(map(np.copy, train_network(x, y, sizes[1:-1], size, 1, 0.01, seed=2)))[-1].astype(float) for size in (5, 2)]
+    draw = np.random.default_rng(2)
+    theta = np.zeros(len(runs[0]))
+    for w in layers_of(theta, sizes):
+        limit = np.sqrt(6.0 / (w.shape[0] - 1 + w.shape[1]))
+        w[:-1] = draw.uniform(-limit, limit, (w.shape[0] - 1, w.shape[1]))
+    order = draw.permutation(5)
+
+    def loss(theta, rows):
+        p = activations(layers_of(theta, sizes), x[rows])[-1][:, 0]
+        return -np.log(np.where(y[rows] == 1.0, p, 1.0 - p)).mean()
+
+    for size, got in zip((5, 2), runs):
+        own, mean, square = theta.copy(), 0.0, 0.0
+        for step, start in enumerate(range(0, 5, size), start=1):
+            rows = order[start : start + size]
+            slope = np.array([(loss(own + d, rows) - loss(own - d, rows)) / 2e-6 for d in np.eye(len(own)) * 1e-6])
+            mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
+            own -= 0.01 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-7)
+        assert np.allclose(got, own, atol=2e-4)
+
+
+def test_network_trains_beside_the_trees(separable, monkeypatch):
+    """Each waits until the other has begun, which would time out if they ran one after the other."""
+    both = threading.Barrier(2, timeout=60)
+    for name in ("network_curve", "tree_curves"):
+        job = getattr(classifiers, name)
+        monkeypatch.setattr(classifiers, name, lambda *a, job=job, **k: both.wait() >= 0 and job(*a, **k))
+    curves = classifiers.classifier_learning_curves(separable, epochs=1, depth=1, trees=1)
+    assert {tuple(r) for r in curves.select("model", "step").collect()} == {("mlp", 1), ("decision_tree", 1), ("random_forest", 1)}
+
+
 def test_search_tries_all_candidates_and_learns(separable):
     found = classifiers.classifier_grid_search(separable, epochs=(2, 40)).toPandas()
     assert found.groupby("stage").size().to_dict() == {1: 10, 2: 16}
