@@ -79,10 +79,11 @@ OBJECTIVE_DETAIL = (
 def objective_extract(goals: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per goal identity and capped status with the descriptive columns of one of its rows.
 
-    ``first`` inside a grouped aggregate combines map-side, so the follower
-    fan-out of a hot goal or owner never lands in a single task.
+    Few rows share a group, so rows are dealt out by group first and sorted only
+    once, in small parts: an aggregate of whole rows would otherwise sort, and
+    spill, all of them before the shuffle as well.
     """
-    scored = score_goals(goals, as_of).withColumnRenamed("status_cap1", "status")
+    scored = score_goals(goals, as_of).withColumnRenamed("status_cap1", "status").repartition(*OBJECTIVE_KEYS)
     row = F.first(F.struct(*[F.col(c) for c in OBJECTIVE_DETAIL])).alias("__row")
     picked = scored.groupBy(*OBJECTIVE_KEYS).agg(row)
     return picked.select(*OBJECTIVE_KEYS, *[F.col(f"__row.{c}").alias(c) for c in OBJECTIVE_DETAIL])

@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meridian.plans.goals import score_goals
+from meridian.plans.goals import objective_extract, score_goals
 
 AS_OF = dt.datetime(2022, 6, 15)
 DAY_US = 86_400_000_000
@@ -98,3 +98,10 @@ def test_scoring_matches_numpy(spark, goals):
         assert (math.isnan(x) and math.isnan(r["_expected"])) or abs(r["_expected"] - x) <= 1e-9 * max(1.0, abs(x))
         assert r["status_cap1"] == _status(ratio, 1.0), (rows[i], ratio)
         assert r["status_cap11"] == _status(ratio, 1.1), (rows[i], ratio)
+
+
+def test_extract_sorts_whole_rows_only_after_the_shuffle(spark, data_root):
+    found = objective_extract(spark.read.parquet(f"{data_root}/sf0.001/goals.parquet"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    before, below = plan.split("Exchange")
+    assert "Sort" in before and "Sort" not in below
