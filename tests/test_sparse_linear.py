@@ -28,8 +28,10 @@ def _terms(post) -> set[tuple]:
     return {("bias", None), *((c, post[c]) for c in SINGLE if post[c] is not None), *(("hashtag", t) for t in tags)}
 
 
+@pytest.mark.parametrize("dense_terms", [0, sparse_linear.DENSE_TERMS])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_reach_equals_a_dense_fit(spark, data_root, folder):
+def test_reach_equals_a_dense_fit(spark, data_root, folder, dense_terms, monkeypatch):
+    monkeypatch.setattr(sparse_linear, "DENSE_TERMS", dense_terms)
     posts = spark.read.parquet(f"{data_root}/{folder}/posts.parquet").collect()
     terms = sorted(set().union(*map(_terms, posts)), key=str)
     place = {term: k for k, term in enumerate(terms)}
@@ -60,5 +62,17 @@ def test_more_values_than_a_dense_fit_could_hold(spark):
     assert len(got) == 10_001 and all(abs(w - 2 * v / 3) < 1e-8 for v, w in got.items())
 
 
+def test_many_authors_need_no_steps_on_spark(spark, monkeypatch):
+    """Authors with and without a label; a row may also lack the author."""
+    monkeypatch.setattr(sparse_linear, "_multiplier", None)
+    found = [[("author", f"a{i % 40}")] * (i % 9 > 0) + [("label", f"l{i % 3}")] * (i % 2) + [("bias", None)] for i in range(200)]
+    y = np.random.default_rng(5).normal(size=200)
+    terms = sorted({t for own in found for t in own}, key=str)
+    x = np.array([[t in own for t in terms] for own in found], dtype=float)
+    expected = np.linalg.solve(x.T @ x + np.eye(len(terms)), x.T @ y)
+    got = {(r.feature, r.value): (r.n, r.weight) for r in sparse_ridge(spark.createDataFrame(list(zip(found, y.tolist())), SCHEMA), 1.0).collect()}
+    assert [got[t][0] for t in terms] == x.sum(axis=0).tolist() and np.allclose([got[t][1] for t in terms], expected)
+
+
 def test_no_rows(spark):
     assert sparse_ridge(spark.createDataFrame([], SCHEMA)).collect() == []
