@@ -9,6 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from meridian.plans.daily import goal_review_report_tables
 from meridian.plans.goals import objective_extract, score_goals
 
 AS_OF = dt.datetime(2022, 6, 15)
@@ -100,8 +101,15 @@ def test_scoring_matches_numpy(spark, goals):
         assert r["status_cap11"] == _status(ratio, 1.1), (rows[i], ratio)
 
 
+def _sorts_whole_rows_only_after_the_shuffle(extract) -> bool:
+    before, below = extract._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    return "Sort" in before and "Sort" not in below
+
+
 def test_extract_sorts_whole_rows_only_after_the_shuffle(spark, data_root):
-    found = objective_extract(spark.read.parquet(f"{data_root}/sf0.001/goals.parquet"))
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    before, below = plan.split("Exchange")
-    assert "Sort" in before and "Sort" not in below
+    assert _sorts_whole_rows_only_after_the_shuffle(objective_extract(spark.read.parquet(f"{data_root}/sf0.001/goals.parquet")))
+
+
+def test_daily_extract_sorts_whole_rows_only_after_the_shuffle(spark, data_root):
+    tables = goal_review_report_tables(spark, f"{data_root}/sf0.001")
+    assert _sorts_whole_rows_only_after_the_shuffle(tables["objective_extract"])
