@@ -96,6 +96,14 @@ def test_learning_curves_have_every_step(separable):
     assert network.loss.iloc[-1] < network.loss.iloc[0] and network.accuracy.iloc[-1] > 0.8
 
 
+def test_forest_remembers_where_rows_are_and_grows_the_same_trees(separable):
+    train = classifiers.fitting_rows(classifiers.binary_split(separable))
+    forest = classifiers.forest_estimator(trees=5)
+    assert forest.getCacheNodeIds()
+    grown = [[tree.toDebugString.split("\n", 1)[1] for tree in f.fit(train).trees] for f in (forest, forest.copy().setCacheNodeIds(False))]
+    assert grown[0] == grown[1]
+
+
 def test_report_and_curves_follow_from_the_scored_rows(spark, separable, tmp_out, monkeypatch):
     monkeypatch.setattr(classifiers, "CLASSIFIERS", {"decision_tree": classifiers.tree_estimator})
     rows = classifiers.decision_tree_classifier_eval(separable).toPandas()
