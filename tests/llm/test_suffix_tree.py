@@ -123,3 +123,22 @@ def test_blocks_stay_small_beside_many_small_files_and_after_a_shuffle(spark, tm
         monkeypatch.setattr(suffix_tree, "in_blocks", place)
         sizes = [r["count"] * 10 for r in blocks[0].groupBy("block").count().collect()]
         assert sum(sizes) == 10_400 and max(sizes) < 2000
+
+
+def test_frequent_words_are_counted_over_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BUCKET_TOKENS", 200)
+    learnt = [f"see item{k} now and then see item{k % 7} again" for k in range(60)] * 3 + ["then see nothing"] * 9
+    held = ["see item7 now", "and then see item3 again", "then see nothing", "now see nothing", "see other now"]
+    rows = [(i, t, False, 1) for i, t in enumerate(learnt)] + [(1000 + i, t, True, 1) for i, t in enumerate(held)]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, text in enumerate(held):
+        assert math.isclose(got[1000 + i], _tree_score(learnt, text), abs_tol=0.01), text
+
+
+def test_questions_about_contexts_are_small(spark, data_root, monkeypatch):
+    """Contexts of all lengths together take about as much room as the text (6 bytes a token)."""
+    asked, ask = [], suffix_tree._ask
+    monkeypatch.setattr(suffix_tree, "_ask", lambda *a: asked.append(ask(*a)) or asked[-1])
+    tokens = run_suffix_tree_scores(spark, f"{data_root}/sf0.01").agg({"n_tokens": "sum"}).first()[0]
+    columns = [f"coalesce(length({name}), 0)" for name, kind in asked[0].dtypes if kind == "binary"]
+    assert asked[0].selectExpr(f"sum({' + '.join(columns)}) as size").first().size < 12 * tokens
