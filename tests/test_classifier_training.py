@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meridian.operators.networks import activations, layers_of, train_network
+from meridian.operators.networks import activations, layers_of, train_network, train_networks
 from meridian.plans import classifiers
 
 
@@ -57,6 +57,25 @@ def test_training_equals_plain_steps():
         assert np.allclose(got, own, atol=2e-4)
 
 
+def test_networks_trained_together_equal_those_trained_alone():
+    """Rows, last batches and step sizes differ; the made-up third network has no rows at all."""
+    x = np.random.default_rng(5).normal(size=(50, 3))
+    y = (x[:, 0] > 0).astype(float)
+    members, step_sizes = [np.arange(0, 50, 3), np.arange(41), np.arange(0), np.arange(9, 50)], [0.01, 0.001, 0.01, 0.1]
+    together = list(train_networks(x, y, members, [6, 4], 8, 3, step_sizes, seed=4))[-1]
+    for rows, step_size, got in zip(members, step_sizes, together):
+        alone = list(map(np.copy, train_network(x[rows], y[rows], [6, 4], 8, 3, step_size, seed=4)))[-1]
+        assert np.allclose(got, alone, atol=1e-6)
+
+
+def test_search_trains_alike_networks_together():
+    networks = [(20, depth, step_size, width) for depth in (1, 2) for step_size in (0.1, 0.2) for width in (30, 60) for _ in range(5)]
+    tasks = classifiers.training_tasks(networks, slots=4)
+    assert sorted(i for task in tasks for i in task) == list(range(40)) and len(tasks) == 12
+    shapes = [{(networks[i][1], networks[i][3]) for i in task} for task in tasks]
+    assert all(len(shape) == 1 for shape in shapes) and shapes[0] == {(2, 60)}
+
+
 def test_network_trains_beside_the_trees(separable, monkeypatch):
     """Each waits until the other has begun, which would time out if they ran one after the other."""
     both = threading.Barrier(2, timeout=60)
