@@ -86,6 +86,33 @@ def test_network_trains_beside_the_trees(separable, monkeypatch):
     assert {tuple(r) for r in curves.select("model", "step").collect()} == {("mlp", 1), ("decision_tree", 1), ("random_forest", 1)}
 
 
+def test_rows_are_dealt_out_alike_for_each_fit(separable, monkeypatch):
+    monkeypatch.setattr(classifiers, "ROWS_PER_TASK", 20)
+    rows = classifiers.binary_split(separable)
+    dealt = []
+    for _ in range(3):
+        train = classifiers.fitting_rows(rows)
+        dealt.append(train.select("vec_id", F.spark_partition_id()).collect())
+        train.unpersist(blocking=True)
+    assert dealt[0] == dealt[1] == dealt[2] and len({part for _, part in dealt[0]}) > 1
+
+
+def test_classifiers_are_fitted_side_by_side(separable, monkeypatch):
+    """Each fit waits until the other has begun, which would time out if they ran one after the other."""
+    both = threading.Barrier(2, timeout=60)
+
+    def waiting():
+        tree = classifiers.tree_estimator(max_depth=2)
+        fit = tree.fit
+        tree.fit = lambda rows: both.wait() >= 0 and fit(rows)
+        return tree
+
+    monkeypatch.setattr(classifiers, "CLASSIFIERS", {"one": waiting, "other": waiting})
+    curves = classifiers.classifier_threshold_curves(separable).toPandas()
+    one, other = (curves[curves.model == name].drop(columns="model").reset_index(drop=True) for name in ("one", "other"))
+    assert len(one) and one.equals(other)
+
+
 def test_search_tries_all_candidates_and_learns(separable):
     found = classifiers.classifier_grid_search(separable, epochs=(2, 40)).toPandas()
     assert found.groupby("stage").size().to_dict() == {1: 10, 2: 16}
