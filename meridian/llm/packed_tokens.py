@@ -16,13 +16,16 @@ it.  Spark's own writer commits the files, so a lost executor leaves no trace.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,10 +34,12 @@ from tokenizers import Tokenizer
 from meridian.context import job_dir
 from meridian.llm.batches import text_slices
 from meridian.llm.joins import read_table
-from meridian.llm.pretokens import ChunkEncoder
+from meridian.llm.pretokens import encode_together
 
 #: A block is closed after the document that brings it to so many ids.
 BLOCK_IDS = 1 << 16
+#: Bytes of text that are encoded together; the more, the more of their words recur.
+TOGETHER_BYTES = 16 << 20
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -59,11 +64,18 @@ def unpack(packed: bytes, width: int, first: int, count: int) -> np.ndarray:
     return wide.view(">u4").ravel().astype(np.uint32)
 
 
-def _byte_characters() -> dict[int, int]:
+def _byte_characters() -> str:
     """The character that byte-level vocabularies write for each byte: itself if printable, else the next free one from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [b for b in range(256) if b not in printable]
-    return {b: b for b in printable} | {b: 256 + k for k, b in enumerate(others)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
+
+
+def as_characters(words: list[str]) -> list[str]:
+    """Each word as byte-level vocabularies write it, one character for each of its bytes."""
+    characters = _byte_characters()
+    raw = b"\xff".join(map(str.encode, words))  # a byte that is in no text
+    return codecs.charmap_decode(raw, "strict", characters)[0].split(characters[0xFF]) if words else []
 
 
 def write_packed(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:
@@ -84,20 +96,17 @@ def write_packed(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        whole, characters = Tokenizer.from_str(tokenizer), _byte_characters()
+        whole = Tokenizer.from_str(tokenizer)
         merge = whole.model.tokenize
 
-        blank = chr(characters[ord(" ")])
-
-        def as_characters(word: str) -> str:
-            if word.isascii() and word.isprintable():
-                return word.replace(" ", blank)
-            return word.encode("utf-8", "replace").decode("latin-1").translate(characters)
-
-        def encode_words(words: list[str]) -> list[list[int]]:
-            return [[token.id for token in merge(as_characters(word))] for word in words]
+        def encode_words(words: list[str]) -> tuple[array, list[int]]:
+            ids, sizes = array("I"), []
+            for word in as_characters(words):
+                found = merge(word)
+                ids.extend([token.id for token in found])
+                sizes.append(len(found))
+            return ids, sizes
 
-        encoder = ChunkEncoder(f"tokenizer {zlib.crc32(tokenizer.encode())}", encode_words)
         shard, first, held, end = TaskContext.get().partitionId(), 0, [], np.array([end_id], dtype=np.uint32)
 
         def block() -> pa.RecordBatch:
@@ -106,14 +115,16 @@ def write_packed(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
             return pa.RecordBatch.from_pylist([dict(zip(layout.names, row))], layout)
 
         waiting = 0
-        for part in text_slices(batches):
-            texts = part.column("text").to_pylist()
-            # the encoder knows no added tokens, so the few texts with one go through the whole tokenizer
-            special = [bool(text) and any(token in text for token in added) for text in texts]
-            plain = encoder.encode_all(None if s else text for text, s in zip(texts, special))
-            for doc_id, text, s, ids in zip(part.column("doc_id").to_pylist(), texts, special, plain):
-                if s:
-                    ids = np.array(whole.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        for part in text_slices(batches, limit=TOGETHER_BYTES):
+            texts = part.column("text")
+            # merges know no added tokens, so the few texts with one go through the whole tokenizer
+            special = np.zeros(len(texts), dtype=bool)
+            for token in added:
+                special |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+            plain = encode_together(texts, encode_words)
+            for k, (doc_id, ids) in enumerate(zip(part.column("doc_id").to_pylist(), plain)):
+                if special[k]:
+                    ids = np.array(whole.encode(texts[k].as_py(), add_special_tokens=False).ids, dtype=np.uint32)
                 held.append((doc_id, np.concatenate([ids, end])))
                 waiting += len(held[-1][1])
                 if waiting >= BLOCK_IDS:

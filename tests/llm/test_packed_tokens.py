@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from meridian.llm.packed_tokens import pack, read_documents, read_window, run_packed_tokens, unpack, write_packed
+from meridian.llm.pretokens import SPLIT_PATTERN, encode_together
 
 
 @pytest.mark.parametrize("width", [1, 7, 8, 11, 16, 17, 24, 32])
@@ -49,3 +53,18 @@ def test_odd_rows(spark, tmp_out):
     assert sorted((r.doc_id or 0, r.start) for r in read_documents(spark, f"{tmp_out}/null").collect()) == [(0, 0), (2, 2), (2, 4)]
     write_packed(docs.limit(0), model, f"{tmp_out}/none")
     assert read_documents(spark, f"{tmp_out}/none").collect() == []
+
+
+def test_texts_encoded_together_ask_once_for_each_word():
+    asked = []
+
+    def first_letters(words):
+        asked.extend(words)
+        return array("I", [ord(word.strip()[:1] or "_") for word in words]), [1] * len(words)
+
+    # made up for the test: white space of all kinds between few words
+    texts = ["a b a", None, "", " a  b\n\n a  b ", "b, a", "a b a"]
+    got = encode_together(pa.array(texts), first_letters)
+    usual = regex.compile(SPLIT_PATTERN)
+    assert ["".join(map(chr, ids)) for ids in got] == ["".join(word.strip()[:1] or "_" for word in usual.findall(text or "")) for text in texts]
+    assert len(asked) == len(set(asked)) and list(encode_together(pa.array([], pa.string()), first_letters)) == []
